@@ -1,8 +1,9 @@
 """Avro reading and writing, with the data source resolved once per session.
 
 Spark ships Avro support as a separate module. Where it is registered, the
-short name ``avro`` works; some packagings only expose the implementing class,
-which Spark also accepts as a format name. The check runs once per session.
+short name ``avro`` works; some packagings only put the implementing class on
+the classpath, and Spark accepts that class name as a format name too. The
+choice is made once per session.
 """
 
 from __future__ import annotations
@@ -16,19 +17,21 @@ _resolved: dict[str, str] = {}
 
 
 def avro_format(spark: SparkSession) -> str:
-    """The format name under which this session reads and writes Avro."""
+    """The format name under which this session reads and writes Avro.
+
+    The implementing class name is accepted whenever the module is on the
+    classpath, registered or not; otherwise the short name is used.
+    """
     key = spark.sparkContext.applicationId
-    if key in _resolved:
-        return _resolved[key]
-    chosen = AVRO_CLASS_NAME
-    try:
-        spark.read.format(AVRO_SHORT_NAME).load("/nonexistent-hirelake-avro-probe")
-    except Exception as exc:
-        message = str(exc)
-        if "PATH_NOT_FOUND" in message or "Path does not exist" in message:
+    if key not in _resolved:
+        chosen = AVRO_SHORT_NAME
+        try:
+            spark.sparkContext._jvm.java.lang.Class.forName(AVRO_CLASS_NAME)
+            chosen = AVRO_CLASS_NAME
+        except Exception:
             chosen = AVRO_SHORT_NAME
-    _resolved[key] = chosen
-    return chosen
+        _resolved[key] = chosen
+    return _resolved[key]
 
 
 def write_avro(df: DataFrame, path: str, avro_schema: str | None = None, mode: str = "errorifexists") -> None:

@@ -11,7 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.plans import report_docs, reports
+from hirelake.operators import audit, diagnostics, snapshot
+from hirelake.plans import backup, report_docs, reports
+from hirelake.plans.load import (
+    FAIL,
+    LOAD_ORDER,
+    REJECT,
+    Zones,
+    load_lines,
+    load_tables,
+    results_frame,
+)
+from hirelake.session import scratch_path
+from hirelake.sources.avro import read_avro
+from hirelake.sources.snapshots import SnapshotStore
+from hirelake.sources.warehouse import fresh_warehouse
+from hirelake.sources.zones import read_zone
+from hirelake.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +87,249 @@ def mean_hires_per_department(spark: SparkSession, folder: str) -> DataFrame:
 def hires_per_department_year(spark: SparkSession, folder: str) -> DataFrame:
     """Hires per calendar year and department id."""
     return reports.hires_per_department_year(read_table(spark, folder, "hired_employees"))
+
+
+# Loads -----------------------------------------------------------------------
+
+
+def _fresh_run(spark: SparkSession):
+    root = scratch_path(spark, "runs")
+    return fresh_warehouse(spark, f"{root}/warehouse"), Zones(f"{root}/landing"), root
+
+
+def _raw_sources(spark: SparkSession, folder: str, names=LOAD_ORDER) -> dict[str, DataFrame]:
+    raw = {"jobs": "raw_jobs", "departments": "raw_departments", "hired_employees": "raw_hired_employees"}
+    return {n: read_table(spark, folder, raw[n]) for n in names}
+
+
+def load_hires_file(spark: SparkSession, folder: str) -> DataFrame:
+    """hired_employees after loading the raw hires lines with the default (fail on bad values) policy."""
+    wh, zones, _ = _fresh_run(spark)
+    load_lines(spark, wh, HIRED_EMPLOYEES, read_table(spark, folder, "raw_hired_employees"), zones, FAIL)
+    return wh.table("hired_employees")
+
+
+def load_hires_reject_bad_values(spark: SparkSession, folder: str) -> DataFrame:
+    """hired_employees after loading the raw hires lines, quarantining bad lines too."""
+    wh, zones, _ = _fresh_run(spark)
+    load_lines(spark, wh, HIRED_EMPLOYEES, read_table(spark, folder, "raw_hired_employees"), zones, REJECT)
+    return wh.table("hired_employees")
+
+
+def quarantine_hire_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The reject zone a default hires load writes, read back."""
+    wh, zones, _ = _fresh_run(spark)
+    load_lines(spark, wh, HIRED_EMPLOYEES, read_table(spark, folder, "raw_hired_employees"), zones, FAIL)
+    return read_zone(spark, zones.rejects("hired_employees"), HIRED_EMPLOYEES.file_names)
+
+
+def stage_clean_hires(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean zone a hires load writes (bad lines quarantined), read back."""
+    wh, zones, _ = _fresh_run(spark)
+    load_lines(spark, wh, HIRED_EMPLOYEES, read_table(spark, folder, "raw_hired_employees"), zones, REJECT)
+    return read_zone(spark, zones.clean("hired_employees"), HIRED_EMPLOYEES.file_names)
+
+
+def load_departments_file(spark: SparkSession, folder: str) -> DataFrame:
+    """departments after loading the raw departments lines (fail on bad ids)."""
+    wh, zones, _ = _fresh_run(spark)
+    load_lines(spark, wh, DEPARTMENTS, read_table(spark, folder, "raw_departments"), zones, FAIL)
+    return wh.table("departments")
+
+
+def load_jobs_file(spark: SparkSession, folder: str) -> DataFrame:
+    """jobs after loading the raw jobs lines (fail on bad ids)."""
+    wh, zones, _ = _fresh_run(spark)
+    load_lines(spark, wh, JOBS, read_table(spark, folder, "raw_jobs"), zones, FAIL)
+    return wh.table("jobs")
+
+
+def quarantine_department_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The reject zone of the departments load, read back."""
+    wh, zones, _ = _fresh_run(spark)
+    load_lines(spark, wh, DEPARTMENTS, read_table(spark, folder, "raw_departments"), zones, FAIL)
+    return read_zone(spark, zones.rejects("departments"), DEPARTMENTS.file_names)
+
+
+def quarantine_job_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The reject zone of the jobs load, read back."""
+    wh, zones, _ = _fresh_run(spark)
+    load_lines(spark, wh, JOBS, read_table(spark, folder, "raw_jobs"), zones, FAIL)
+    return read_zone(spark, zones.rejects("jobs"), JOBS.file_names)
+
+
+def load_hiring_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The load action over the three raw files: a status and counts per table."""
+    wh, zones, _ = _fresh_run(spark)
+    results = load_tables(spark, wh, _raw_sources(spark, folder), zones, FAIL)
+    return results_frame(spark, results)
+
+
+def raw_to_quarterly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the three raw files into empty tables, quarantining bad lines, then the quarterly report."""
+    wh, zones, _ = _fresh_run(spark)
+    load_tables(spark, wh, _raw_sources(spark, folder), zones, REJECT)
+    return reports.hires_by_quarter(wh.table("hired_employees"), wh.table("departments"), wh.table("jobs"))
+
+
+def raw_to_above_mean_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw hires and departments files into empty tables, quarantining bad lines, then the above-mean report."""
+    wh, zones, _ = _fresh_run(spark)
+    load_tables(spark, wh, _raw_sources(spark, folder, ("departments", "hired_employees")), zones, REJECT)
+    return reports.departments_above_mean(wh.table("hired_employees"), wh.table("departments"))
+
+
+# Diagnostics and audits ------------------------------------------------------
+
+
+def reject_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed hires file: lines read, rejected, bad and valid."""
+    return diagnostics.reject_counts_by_file(read_table(spark, folder, "raw_hired_employees"), HIRED_EMPLOYEES)
+
+
+def reject_reasons_by_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hires file field: lines missing it and lines where it does not convert."""
+    return diagnostics.reject_reasons_by_column(read_table(spark, folder, "raw_hired_employees"), HIRED_EMPLOYEES)
+
+
+def bad_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete hires line and field that would fail the default load."""
+    return diagnostics.bad_value_report(read_table(spark, folder, "raw_hired_employees"), HIRED_EMPLOYEES)
+
+
+def duplicate_hire_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Hire ids present on more than one row of hired_employees."""
+    return diagnostics.duplicate_ids(read_table(spark, folder, "hired_employees"), "id")
+
+
+def orphan_hires(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires pointing at unknown department or job ids."""
+    return diagnostics.orphan_hires(*_star(spark, folder))
+
+
+def department_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Department names held by more than one id."""
+    return diagnostics.name_collisions(read_table(spark, folder, "departments"), "departament", "id")
+
+
+def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Breaches of the declared rules of the three live tables."""
+    return audit.constraint_audit(
+        [(read_table(spark, folder, spec.name), spec) for spec in (JOBS, DEPARTMENTS, HIRED_EMPLOYEES)]
+    )
+
+
+def audit_hires_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The hires snapshot checked against hired_employees' rules."""
+    return audit.table_rule_counts(read_table(spark, folder, "hires_snapshot"), HIRED_EMPLOYEES, snapshot=True)
+
+
+# Backup, restore and export ----------------------------------------------------
+
+SNAPSHOT_TABLES = {"jobs": "jobs_snapshot", "departments": "departments_snapshot", "hired_employees": "hires_snapshot"}
+
+
+def _live_warehouse(spark: SparkSession, folder: str, tables=LOAD_ORDER):
+    """A fresh warehouse whose tables are the folder's live tables, registered in place (read only)."""
+    wh, _, root = _fresh_run(spark)
+    for t in tables:
+        wh.attach(t, f"{folder.rstrip('/')}/{t}.parquet")
+    return wh, SnapshotStore(spark, f"{root}/backup"), root
+
+
+def backup_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The backup action over the three live tables: a status and record count per table."""
+    wh, store, _ = _live_warehouse(spark, folder)
+    return backup.backup_results_frame(spark, backup.backup_tables(wh, store))
+
+
+def _snapshot_of(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    wh, store, _ = _live_warehouse(spark, folder, (table,))
+    backup.backup_tables(wh, store, (table,))
+    return store.read(table)
+
+
+def backup_hires_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot records a backup writes for hired_employees, read back."""
+    return _snapshot_of(spark, folder, "hired_employees")
+
+
+def backup_departments_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot records a backup writes for departments, read back."""
+    return _snapshot_of(spark, folder, "departments")
+
+
+def backup_jobs_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot records a backup writes for jobs, read back."""
+    return _snapshot_of(spark, folder, "jobs")
+
+
+def _given_snapshots(spark: SparkSession, folder: str, tables) -> dict[str, DataFrame]:
+    return {t: read_table(spark, folder, SNAPSHOT_TABLES[t]) for t in tables}
+
+
+def restore_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The restore action for jobs, departments and hired_employees from the folder's snapshot tables."""
+    wh, _, _ = _live_warehouse(spark, folder)
+    results = backup.restore_tables(wh, _given_snapshots(spark, folder, LOAD_ORDER), list(LOAD_ORDER))
+    return backup.restore_results_frame(spark, results)
+
+
+def _restored(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    wh, _, _ = _live_warehouse(spark, folder, (table,))
+    backup.restore_tables(wh, _given_snapshots(spark, folder, (table,)), [table])
+    return wh.table(table)
+
+
+def restore_hires_table(spark: SparkSession, folder: str) -> DataFrame:
+    """hired_employees after restoring it from the hires snapshot."""
+    return _restored(spark, folder, "hired_employees")
+
+
+def restore_departments_table(spark: SparkSession, folder: str) -> DataFrame:
+    """departments after restoring it from its snapshot."""
+    return _restored(spark, folder, "departments")
+
+
+def restore_jobs_table(spark: SparkSession, folder: str) -> DataFrame:
+    """jobs after restoring it from its snapshot."""
+    return _restored(spark, folder, "jobs")
+
+
+def backup_restore_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Back hired_employees up and restore it straight away; what a snapshot keeps."""
+    wh, store, _ = _live_warehouse(spark, folder, ("hired_employees",))
+    backup.backup_tables(wh, store, ("hired_employees",))
+    backup.restore_from_store(wh, store, ["hired_employees"])
+    return wh.table("hired_employees")
+
+
+def _unloaded(spark: SparkSession, folder: str, fmt: str) -> DataFrame:
+    rows = read_table(spark, folder, "hired_employees")
+    path = backup.unload(rows, scratch_path(spark, "unload"), "hired_employees", fmt)
+    return read_avro(spark, path) if fmt == "avro" else spark.read.parquet(path)
+
+
+def unload_hires_avro(spark: SparkSession, folder: str) -> DataFrame:
+    """hired_employees exported to an Avro folder without rewrites, read back."""
+    return _unloaded(spark, folder, "avro")
+
+
+def unload_hires_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """hired_employees exported to a Parquet folder, read back."""
+    return _unloaded(spark, folder, "parquet")
+
+
+def snapshot_record_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The record schema a backup derives for each live table."""
+    rows = []
+    for t in LOAD_ORDER:
+        rows += snapshot.record_schema_rows(read_table(spark, folder, t).schema, t)
+    return spark.createDataFrame(
+        rows, "table_name string, position int, field string, avro_type string, nullable boolean"
+    )
+
+
+def normalize_date_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The backup's date rewrite applied to the raw hires lines."""
+    return snapshot.normalize_dates(read_table(spark, folder, "raw_hired_employees"))
