@@ -5,13 +5,21 @@ from __future__ import annotations
 from importlib import resources
 
 
+def _files() -> list[str]:
+    return [p.name[: -len(".sql")] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
+
+
 def statement(name: str) -> str:
-    """The text of ``<name>.sql`` in this package."""
+    """The statement for ``name``: a ``<name>.sql`` file here, or one built in :mod:`.landed`."""
+    from hirelake.plans.sql.landed import STATEMENTS
+
+    if name in STATEMENTS:
+        return STATEMENTS[name]
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
     """Names of the shipped statements."""
-    return sorted(
-        p.name[: -len(".sql")] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
-    )
+    from hirelake.plans.sql.landed import STATEMENTS
+
+    return sorted(set(_files()) | set(STATEMENTS))
