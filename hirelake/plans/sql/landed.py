@@ -170,7 +170,14 @@ GROUP BY d.id, d.departament
 HAVING sum(p.n) > (SELECT avg(n) FROM per_id)
 ORDER BY hired DESC, id, department"""
 
+READ_RAW_HIRES_CSV = """SELECT src_file, line_no, NULLIF(id, '') AS id, NULLIF(name, '') AS name,
+    NULLIF(datetime, '') AS datetime, NULLIF(deparment_id, '') AS deparment_id, NULLIF(job_id, '') AS job_id, overflow
+FROM raw_hired_employees"""
+
 STATEMENTS = {
+    "read_raw_hires_csv": READ_RAW_HIRES_CSV,
+    "load_staged_hires": LOAD_HIRES_REJECT_BAD_VALUES,
+    "stream_load_hires": LOAD_HIRES_REJECT_BAD_VALUES,
     "load_hires_file": LOAD_HIRES_FILE,
     "load_hires_reject_bad_values": LOAD_HIRES_REJECT_BAD_VALUES,
     "quarantine_hire_rejects": QUARANTINE_HIRE_REJECTS,

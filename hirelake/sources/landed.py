@@ -20,11 +20,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# One CSV field: a quoted field with doubled quotes inside, or plain text up to a comma.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field: a quoted field with doubled quotes inside, or plain text up to a comma
+# that does not start with a quote (so a quoted field is never re-read as plain text).
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?:[^,"][^,]*+)?)'
 
 # Options for Spark's CSV parser on landed lines: quotes escape themselves, spaces are kept.
+# The parser sets up an input buffer for every line it is given; a small one keeps
+# that cheap (longer lines are simply read in several chunks).
 LANDED_CSV_OPTIONS = {
+    "inputBufferSize": "4096",
     "sep": ",",
     "quote": '"',
     "escape": '"',
