@@ -218,3 +218,76 @@ def load_staged(spark: SparkSession, warehouse: Warehouse, spec: TableSpec, zone
     staged = spark.read.schema(classified.schema).parquet(stage)
     warehouse.append(spec, staged.where(status == VALID).select("typed.*"))
     return LoadResult(spec.name, LOADED, counts["n_read"], 0, 0, counts["n_read"])
+
+
+# Resuming a load that stopped part way ---------------------------------------
+
+JOURNAL_SCHEMA = "table_name string, source string, status string, n_loaded bigint, run string"
+
+
+class LoadJournal:
+    """Which sources each table has already loaded, kept as a small Parquet folder.
+
+    A completed table load adds one row. A later run of the same load skips
+    tables whose source is already recorded as loaded, so running the whole
+    load again after a failure appends only what is still missing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def loaded(self) -> set[tuple[str, str]]:
+        """``(table_name, source)`` pairs recorded as loaded."""
+        if not path_exists(self.spark, self.path):
+            return set()
+        rows = (
+            self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.path)
+            .where(F.col("status") == LOADED)
+            .select("table_name", "source")
+            .distinct()
+            .collect()
+        )
+        return {(r["table_name"], r["source"]) for r in rows}
+
+    def record(self, result: LoadResult, source: str, run: str) -> None:
+        self.spark.createDataFrame(
+            [(result.table_name, source, result.status, result.n_loaded, run)], JOURNAL_SCHEMA
+        ).write.mode("append").parquet(self.path)
+
+
+def load_tables_resumable(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    sources: Mapping[str, tuple[str, DataFrame]],
+    zones: Zones,
+    journal: LoadJournal,
+    on_bad_value: str | Mapping[str, str] = FAIL,
+    order: Sequence[str] = LOAD_ORDER,
+) -> list[LoadResult]:
+    """Like :func:`load_tables`, skipping tables whose source the journal records as loaded.
+
+    ``sources`` maps a table to ``(source id, lines)``; the source id names the
+    input (for example its path), so new files are loaded while files already
+    loaded are not. Skipped tables get status ``skipped``.
+    """
+    done = journal.loaded()
+    run = run_id()
+    results: list[LoadResult] = []
+    failed = False
+    for name in order:
+        if name not in sources:
+            continue
+        source, lines = sources[name]
+        if (name, source) in done:
+            results.append(LoadResult(name, SKIPPED))
+            continue
+        if failed:
+            results.append(LoadResult(name, NOT_RUN))
+            continue
+        policy = on_bad_value if isinstance(on_bad_value, str) else on_bad_value.get(name, FAIL)
+        result = load_lines(spark, warehouse, PRESETS[name], lines, zones, policy)
+        journal.record(result, source, run)
+        results.append(result)
+        failed = result.status == FAILED
+    return results

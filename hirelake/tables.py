@@ -9,6 +9,8 @@ touch the input folder and several runs never collide.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import audit, diagnostics, snapshot
@@ -16,14 +18,18 @@ from hirelake.plans import backup, report_docs, reports
 from hirelake.plans.load import (
     FAIL,
     LOAD_ORDER,
+    LOAD_RESULT_SCHEMA,
     REJECT,
+    LoadJournal,
     Zones,
     load_lines,
     load_tables,
+    load_tables_resumable,
     results_frame,
 )
 from hirelake.session import scratch_path
 from hirelake.sources.avro import read_avro
+from hirelake.sources.json_docs import read_json_document, write_json_document
 from hirelake.sources.snapshots import SnapshotStore
 from hirelake.sources.warehouse import fresh_warehouse
 from hirelake.sources.zones import read_zone
@@ -57,15 +63,21 @@ def departments_above_mean(spark: SparkSession, folder: str) -> DataFrame:
     return reports.departments_above_mean(hires, departments)
 
 
+def _as_document(spark: SparkSession, doc: DataFrame) -> DataFrame:
+    path = scratch_path(spark, "reports")
+    write_json_document(doc, path)
+    return read_json_document(spark, path)
+
+
 def hires_by_quarter_json(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarterly report as one JSON array."""
-    return report_docs.hires_by_quarter_json(*_star(spark, folder))
+    """The quarterly report as one JSON array, written as a document and read back."""
+    return _as_document(spark, report_docs.hires_by_quarter_json(*_star(spark, folder)))
 
 
 def departments_above_mean_json(spark: SparkSession, folder: str) -> DataFrame:
-    """The above-mean report as one JSON array."""
+    """The above-mean report as one JSON array, written as a document and read back."""
     hires, departments, _ = _star(spark, folder)
-    return report_docs.departments_above_mean_json(hires, departments)
+    return _as_document(spark, report_docs.departments_above_mean_json(hires, departments))
 
 
 def hires_by_quarter_all_years(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,3 +345,22 @@ def snapshot_record_schema(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_date_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The backup's date rewrite applied to the raw hires lines."""
     return snapshot.normalize_dates(read_table(spark, folder, "raw_hired_employees"))
+
+
+def resume_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole load, which stops at the hires file's bad values, then run it again.
+
+    The second run resumes: jobs and departments, already loaded, are skipped
+    rather than appended twice, and the hires file is loaded with its bad lines
+    quarantined. Returns the second run's status per table with the rows each
+    table then holds.
+    """
+    wh, zones, root = _fresh_run(spark)
+    journal = LoadJournal(spark, f"{root}/load_journal")
+    raw = {"jobs": "raw_jobs", "departments": "raw_departments", "hired_employees": "raw_hired_employees"}
+    sources = {t: (f"{folder.rstrip('/')}/{r}.parquet", read_table(spark, folder, r)) for t, r in raw.items()}
+    load_tables_resumable(spark, wh, sources, zones, journal, FAIL)
+    second = load_tables_resumable(spark, wh, sources, zones, journal, REJECT)
+    counts = {t: wh.table(t).count() for t in LOAD_ORDER if wh.exists(t)}
+    rows = [(*asdict(r).values(), counts.get(r.table_name)) for r in second]
+    return spark.createDataFrame(rows, LOAD_RESULT_SCHEMA + ", n_rows bigint")
