@@ -27,6 +27,7 @@ from hirelake.functions import (
     truncate_bytes,
     truncate_chars,
 )
+from hirelake.operators.partitioning import spread_small_input
 from hirelake.specs import NULL_MARKERS, TableSpec
 
 REJECTED = "rejected"
@@ -95,16 +96,33 @@ def classify_lines(
     """Add ``status`` and a ``typed`` struct (table columns) to landed lines.
 
     ``lines`` holds the file columns of ``spec`` as text and, optionally,
-    ``overflow`` and any other columns, which are kept.
+    ``overflow`` and any other columns, which are kept. Every field is
+    converted once; the status reads those conversions, so each line costs
+    one pass over its fields.
     """
+    lines = spread_small_input(lines)
     has_overflow = OVERFLOW in lines.columns
+    missing = missing_flags(spec, markers)
     values = converted_values(spec, width_unit)
-    typed = F.struct(*[values[c.name].alias(c.name) for c in spec.columns])
-    return lines.select(
+    kept = lines.columns
+    step = lines.select(
         "*",
-        line_status(spec, has_overflow, markers).alias("status"),
-        typed.alias("typed"),
+        *[missing[c.file_name].alias(f"_m{i}") for i, c in enumerate(spec.columns)],
+        *[values[c.name].alias(f"_v{i}") for i, c in enumerate(spec.columns)],
     )
+    required = set(spec.required_columns)
+    any_missing = reduce(or_, [F.col(f"_m{i}") for i, c in enumerate(spec.columns) if c.name in required])
+    bad = [
+        ~F.col(f"_m{i}") & F.col(f"_v{i}").isNull()
+        for i, c in enumerate(spec.columns)
+        if not isinstance(c.dtype, StringType)
+    ]
+    if has_overflow:
+        bad.append(F.col(OVERFLOW).isNotNull())
+    any_bad = reduce(or_, bad) if bad else F.lit(False)
+    status = F.when(any_missing, F.lit(REJECTED)).when(any_bad, F.lit(BAD)).otherwise(F.lit(VALID))
+    typed = F.struct(*[F.col(f"_v{i}").alias(c.name) for i, c in enumerate(spec.columns)])
+    return step.select(*kept, status.alias("status"), typed.alias("typed"))
 
 
 def quarantine_columns(spec: TableSpec, markers=NULL_MARKERS) -> list[Column]:

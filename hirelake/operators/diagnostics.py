@@ -18,6 +18,7 @@ from hirelake.operators.cleaning import (
     line_status,
     missing_flags,
 )
+from hirelake.operators.partitioning import spread_small_input
 from hirelake.specs import NULL_MARKERS, TableSpec
 
 
@@ -25,7 +26,7 @@ def reject_counts_by_file(lines: DataFrame, spec: TableSpec, markers=NULL_MARKER
     """Per ``src_file``: its ``landed_at``, lines read, rejected, bad and valid."""
     status = line_status(spec, OVERFLOW in lines.columns, markers)
     return (
-        lines.select("src_file", "landed_at", status.alias("status"))
+        spread_small_input(lines).select("src_file", "landed_at", status.alias("status"))
         .groupBy("src_file")
         .agg(
             F.max("landed_at").alias("landed_at"),
@@ -47,7 +48,7 @@ def reject_reasons_by_column(lines: DataFrame, spec: TableSpec, markers=NULL_MAR
     for i, f in enumerate(fields):
         m = F.count_if(missing[f]) if f in missing else F.lit(0).cast("bigint")
         aggs += [m.alias(f"m{i}"), F.count_if(bad[f]).alias(f"b{i}")]
-    totals = lines.agg(*aggs)
+    totals = spread_small_input(lines).agg(*aggs)
     rows = F.array(
         *[
             F.struct(F.lit(f).alias("column_name"), F.col(f"m{i}").alias("n_missing"), F.col(f"b{i}").alias("n_bad"))
@@ -71,7 +72,7 @@ def bad_value_report(lines: DataFrame, spec: TableSpec, markers=NULL_MARKERS) ->
     )
     found = F.filter(candidates, lambda e: e["is_bad"])
     return (
-        lines.where(complete)
+        spread_small_input(lines).where(complete)
         .select("src_file", "line_no", F.explode(found).alias("e"))
         .select("src_file", "line_no", "e.column_name", "e.value")
     )

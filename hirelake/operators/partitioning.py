@@ -1,0 +1,24 @@
+"""Keeping every core busy on inputs with few file splits.
+
+Classifying landed lines costs several regular expressions per field, so a
+small input stored as one Parquet row group or one file would run in a single
+task. When an input has fewer partitions than the session's default
+parallelism, it is spread round-robin over that many partitions first. Large
+inputs already have more splits than cores and are left as they are, so no
+shuffle is added where the data is big. Streams are left alone: each micro-batch
+already spans the files it took.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned round-robin to the default parallelism when it has fewer partitions."""
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
