@@ -29,6 +29,11 @@ def in_year(df: DataFrame, ts: str, year: int) -> DataFrame:
     return df.where((F.col(ts) >= year_start(year)) & (F.col(ts) < year_start(year + 1)))
 
 
+def with_year_quarter(df: DataFrame, ts: str) -> DataFrame:
+    """Add the calendar ``year`` and ``quarter`` (1 to 4) of ``ts``."""
+    return df.withColumn("year", F.year(ts)).withColumn("quarter", F.quarter(ts))
+
+
 def count_by_quarter(df: DataFrame, keys: Sequence[str], ts: str, extra: Sequence[Column] = ()) -> DataFrame:
     """Per ``keys``, the number of rows whose ``ts`` falls in each calendar quarter.
 
@@ -66,3 +71,26 @@ def having_above(groups: DataFrame, metric: str, threshold: Column) -> DataFrame
 def join_dimension(fact: DataFrame, dim: DataFrame, fk: str, pk: str) -> DataFrame:
     """Inner equi-join of a fact to a dimension; orphan facts drop out, repeated dimension rows repeat."""
     return fact.join(dim, fact[fk] == dim[pk], "inner")
+
+
+def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Inner equi-joins of a fact to several dimensions ``(dim, fk, pk)``; a fact must match all of them."""
+    out = fact
+    for dim, fk, pk in dims:
+        out = join_dimension(out, dim, fk, pk)
+    return out
+
+
+def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select columns under new names, in ``mapping`` order (``{source: target}``)."""
+    return df.select(*[F.col(a).alias(b) for a, b in mapping.items()])
+
+
+def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ascending sort on text or number keys; text compares by code point."""
+    return df.orderBy(*[F.asc(k) for k in keys])
+
+
+def sort_by_metric(df: DataFrame, metric: str, tie_break: Sequence[str] = ()) -> DataFrame:
+    """Descending sort on ``metric``, ties broken by ``tie_break`` ascending."""
+    return df.orderBy(F.desc(metric), *[F.asc(k) for k in tie_break])

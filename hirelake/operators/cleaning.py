@@ -125,6 +125,36 @@ def classify_lines(
     return step.select(*kept, status.alias("status"), typed.alias("typed"))
 
 
+def normalize_nulls(df: DataFrame, columns=None, markers=NULL_MARKERS) -> DataFrame:
+    """Replace null markers by null in ``columns`` (default: every text column)."""
+    names = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.select(
+        *[F.when(~is_missing(F.col(c), markers), F.col(c)).alias(c) if c in names else F.col(c) for c in df.columns]
+    )
+
+
+def complete_rows(df: DataFrame, required, markers=NULL_MARKERS) -> DataFrame:
+    """Rows where no required column is missing."""
+    return df.where(~reduce(or_, [is_missing(F.col(c), markers) for c in required]))
+
+
+def rejected_rows(df: DataFrame, required, markers=NULL_MARKERS) -> DataFrame:
+    """Rows where some required column is missing; with :func:`complete_rows` it splits the input exactly."""
+    return df.where(reduce(or_, [is_missing(F.col(c), markers) for c in required]))
+
+
+def conform(df: DataFrame, spec: TableSpec, width_unit: str = "chars") -> DataFrame:
+    """Bind the i-th column of ``df`` to the i-th table column and convert it to the declared type.
+
+    Values that do not convert become null; use :func:`classify_lines` to tell them apart.
+    """
+    if len(df.columns) < len(spec.columns):
+        raise ValueError(f"{spec.name} needs {len(spec.columns)} columns, got {len(df.columns)}")
+    bound = df.select(*df.columns[: len(spec.columns)]).toDF(*spec.file_names)
+    values = converted_values(spec, width_unit)
+    return bound.select(*[values[c.name].alias(c.name) for c in spec.columns])
+
+
 def quarantine_columns(spec: TableSpec, markers=NULL_MARKERS) -> list[Column]:
     """File columns as a reject zone keeps them: original text, missing fields null."""
     missing = missing_flags(spec, markers)

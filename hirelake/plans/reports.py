@@ -26,7 +26,11 @@ from hirelake.operators.aggregates import (
     group_count,
     having_above,
     in_year,
+    join_star,
     mean_group_size,
+    project,
+    sort_by_keys,
+    sort_by_metric,
     sum_quarters,
 )
 
@@ -44,9 +48,8 @@ def hires_by_quarter(
 ) -> DataFrame:
     """``departament, job, Q1..Q4`` for one year, sorted by both names (code point order)."""
     per_ids = count_by_quarter(in_year(hires, "fecha", year), ["departament_id", "job_id"], "fecha")
-    d, j = _dims(departments, jobs)
-    named = per_ids.join(d, "departament_id").join(j, "job_id")
-    return sum_quarters(named, ["departament", "job"]).orderBy("departament", "job")
+    named = join_star(per_ids, [(departments, "departament_id", "id"), (jobs, "job_id", "id")])
+    return sort_by_keys(sum_quarters(named, ["departament", "job"]), ["departament", "job"])
 
 
 def hires_by_quarter_all_years(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -72,11 +75,8 @@ def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int =
     named = per_id.join(d, per_id["departament_id"] == d["id"]).groupBy("id", "departament").agg(
         F.sum("n").cast("bigint").alias("hired")
     )
-    return (
-        having_above(named, "hired", mean)
-        .select(F.col("id").cast("int").alias("id"), F.col("departament").alias("department"), "hired")
-        .orderBy(F.desc("hired"), F.asc("id"), F.asc("department"))
-    )
+    above = project(having_above(named, "hired", mean), {"id": "id", "departament": "department", "hired": "hired"})
+    return sort_by_metric(above.withColumn("id", F.col("id").cast("int")), "hired", ["id", "department"])
 
 
 def hires_per_department_year(hires: DataFrame) -> DataFrame:

@@ -31,6 +31,17 @@ def json_array(df: DataFrame, fields: Sequence[str], sort_keys: Sequence[Column]
     return keyed.agg(F.to_json(ordered, {"ignoreNullFields": "false"}).alias("json"))
 
 
+def json_records(df: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """One JSON object per row, keys in ``fields`` order (default: all columns), nulls kept."""
+    names = list(fields or df.columns)
+    return df.select(F.to_json(F.struct(*[F.col(f) for f in names]), {"ignoreNullFields": "false"}).alias("json"))
+
+
+def write_json_records(df: DataFrame, path: str) -> None:
+    """Write rows as JSON lines under ``path`` (a folder of part files), replacing it."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
 def write_json_document(doc: DataFrame, path: str) -> None:
     """Write the one-row ``json`` column as a text document at ``path`` (a folder), replacing it."""
     doc.select("json").write.mode("overwrite").text(path)
