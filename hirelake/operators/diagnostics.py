@@ -7,8 +7,12 @@ loaded many times) cost no more than others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
+from hirelake.functions import parse_time_text
 from hirelake.operators.cleaning import (
     BAD,
     OVERFLOW,
@@ -117,3 +121,63 @@ def name_collisions(dim: DataFrame, name_col: str, key: str = "id") -> DataFrame
         .agg(F.count(F.col(key)).alias("n_ids"))
         .where(F.col("n_ids") > 1)
     )
+
+
+def resent_files(lines: DataFrame, fields) -> DataFrame:
+    """Landed files whose lines exactly repeat those of an earlier landed file.
+
+    Each file gets an order-free fingerprint (line count and the sum of 64-bit
+    line hashes, line numbers included). Files sharing a fingerprint are
+    candidate copies of the earliest of them; every candidate is then checked
+    line by line against that one original only, so a file sent many times
+    costs one comparison per copy, never one per pair.
+    Columns: ``src_file, landed_at, n_lines, original_file, original_landed_at``.
+    """
+    line_hash = F.xxhash64("line_no", *fields).cast("decimal(38,0)")
+    per_file = lines.groupBy("src_file").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(line_hash).alias("fingerprint"),
+    )
+    group = Window.partitionBy("n_lines", "fingerprint").orderBy("landed_at", "src_file")
+    candidates = (
+        per_file.withColumn("original_file", F.first("src_file").over(group))
+        .withColumn("original_landed_at", F.first("landed_at").over(group))
+        .where(F.col("src_file") != F.col("original_file"))
+        .select("src_file", "landed_at", "n_lines", "original_file", "original_landed_at")
+    )
+    copy_lines = lines.join(candidates.select("src_file", "original_file"), "src_file")
+    original = lines.select(
+        F.col("src_file").alias("original_file"), "line_no", *[F.col(f).alias(f"o_{f}") for f in fields]
+    )
+    same = reduce(lambda a, b: a & b, [F.col(f).eqNullSafe(F.col(f"o_{f}")) for f in fields])
+    matched = (
+        copy_lines.join(original, ["original_file", "line_no"])
+        .where(same)
+        .groupBy("src_file")
+        .agg(F.count(F.lit(1)).alias("n_matched"))
+    )
+    return (
+        candidates.join(matched, "src_file")
+        .where(F.col("n_matched") == F.col("n_lines"))
+        .select("src_file", "landed_at", "n_lines", "original_file", "original_landed_at")
+    )
+
+
+def hire_time_lag_by_file(lines: DataFrame, late_days: int = 90) -> DataFrame:
+    """Per landed file: lines with a readable hire time, how many are late or future-dated, and the largest lag.
+
+    A hire time is late when it lies more than ``late_days`` days before the
+    file's ``landed_at`` and future-dated when it lies after it.
+    Columns: ``src_file, landed_at, n_timed, n_late, n_future, max_lag_days``.
+    """
+    t = parse_time_text(F.col("datetime"))
+    lag_days = F.datediff(F.col("landed_at"), t)
+    timed = spread_small_input(lines).select("src_file", "landed_at", t.alias("t"), lag_days.alias("lag"))
+    return timed.groupBy("src_file").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count("t").alias("n_timed"),
+        F.count_if(F.col("t") < F.col("landed_at") - F.expr(f"INTERVAL {int(late_days)} DAYS")).alias("n_late"),
+        F.count_if(F.col("t") > F.col("landed_at")).alias("n_future"),
+        F.max("lag").alias("max_lag_days"),
+    )

@@ -174,7 +174,44 @@ READ_RAW_HIRES_CSV = """SELECT src_file, line_no, NULLIF(id, '') AS id, NULLIF(n
     NULLIF(datetime, '') AS datetime, NULLIF(deparment_id, '') AS deparment_id, NULLIF(job_id, '') AS job_id, overflow
 FROM raw_hired_employees"""
 
+RESENT_HIRE_FILES = """WITH files AS (
+    SELECT src_file, max(landed_at) AS landed_at, count(*) AS n_lines FROM raw_hired_employees GROUP BY src_file
+), pairs AS (
+    SELECT c.src_file, c.landed_at, c.n_lines, o.src_file AS original_file, o.landed_at AS original_landed_at
+    FROM files c JOIN files o ON c.n_lines = o.n_lines AND (o.landed_at, o.src_file) < (c.landed_at, c.src_file)
+), same AS (
+    SELECT p.src_file, p.original_file, count(*) AS n_matched
+    FROM pairs p
+    JOIN raw_hired_employees a ON a.src_file = p.src_file
+    JOIN raw_hired_employees b ON b.src_file = p.original_file AND b.line_no = a.line_no
+        AND a.id IS NOT DISTINCT FROM b.id AND a.name IS NOT DISTINCT FROM b.name
+        AND a.datetime IS NOT DISTINCT FROM b.datetime AND a.deparment_id IS NOT DISTINCT FROM b.deparment_id
+        AND a.job_id IS NOT DISTINCT FROM b.job_id AND a.overflow IS NOT DISTINCT FROM b.overflow
+    GROUP BY p.src_file, p.original_file
+), copies AS (
+    SELECT p.*, row_number() OVER (PARTITION BY p.src_file ORDER BY p.original_landed_at, p.original_file) AS k
+    FROM pairs p JOIN same s ON s.src_file = p.src_file AND s.original_file = p.original_file
+    WHERE s.n_matched = p.n_lines
+)
+SELECT src_file, landed_at, CAST(n_lines AS BIGINT) AS n_lines, original_file, original_landed_at
+FROM copies c
+WHERE k = 1 AND NOT EXISTS (
+    SELECT 1 FROM copies e WHERE e.src_file = c.original_file
+)"""
+
+HIRE_TIME_LAG_BY_FILE = f"""WITH timed AS (
+    SELECT src_file, landed_at, {_time('datetime')} AS t FROM raw_hired_employees
+)
+SELECT src_file, max(landed_at) AS landed_at,
+    CAST(count(t) AS BIGINT) AS n_timed,
+    CAST(count(*) FILTER (WHERE t < landed_at - INTERVAL 90 DAY) AS BIGINT) AS n_late,
+    CAST(count(*) FILTER (WHERE t > landed_at) AS BIGINT) AS n_future,
+    CAST(max(date_diff('day', CAST(t AS DATE), CAST(landed_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM timed GROUP BY src_file"""
+
 STATEMENTS = {
+    "resent_hire_files": RESENT_HIRE_FILES,
+    "hire_time_lag_by_file": HIRE_TIME_LAG_BY_FILE,
     "read_raw_hires_csv": READ_RAW_HIRES_CSV,
     "load_staged_hires": LOAD_HIRES_REJECT_BAD_VALUES,
     "stream_load_hires": LOAD_HIRES_REJECT_BAD_VALUES,

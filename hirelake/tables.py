@@ -209,6 +209,16 @@ def bad_value_report(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.bad_value_report(read_table(spark, folder, "raw_hired_employees"), HIRED_EMPLOYEES)
 
 
+def resent_hire_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed hires files that exactly repeat an earlier landed file."""
+    return diagnostics.resent_files(read_table(spark, folder, "raw_hired_employees"), HIRED_EMPLOYEES.file_names + ["overflow"])
+
+
+def hire_time_lag_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed hires file: late and future-dated hire times."""
+    return diagnostics.hire_time_lag_by_file(read_table(spark, folder, "raw_hired_employees"))
+
+
 def duplicate_hire_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Hire ids present on more than one row of hired_employees."""
     return diagnostics.duplicate_ids(read_table(spark, folder, "hired_employees"), "id")

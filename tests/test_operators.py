@@ -60,3 +60,19 @@ def test_year_and_quarter(spark):
         F.col("t").cast("timestamp_ntz").alias("t")
     )
     assert [(r["year"], r["quarter"]) for r in with_year_quarter(df, "t").collect()] == [(2021, 1), (2021, 2)]
+
+
+def test_resent_files_are_found_without_pairing_every_copy(spark):
+    from hirelake.operators.diagnostics import resent_files
+
+    base = [(1, "1", "Ana"), (2, "2", None)]
+    rows = []
+    for i, name in enumerate(["a.csv", "a_resend.csv", "a_again.csv", "b.csv"]):
+        for line_no, hid, nm in base:
+            changed = "Bo" if name == "b.csv" and line_no == 2 else nm
+            rows.append((name, line_no, f"2024-01-0{i + 1} 00:00:00", hid, changed))
+    lines = spark.createDataFrame(rows, "src_file string, line_no bigint, landed_at string, id string, name string").withColumn(
+        "landed_at", F.col("landed_at").cast("timestamp_ntz")
+    )
+    got = sorted((r["src_file"], r["original_file"]) for r in resent_files(lines, ["id", "name"]).collect())
+    assert got == [("a_again.csv", "a.csv"), ("a_resend.csv", "a.csv")]
