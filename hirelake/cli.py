@@ -28,6 +28,7 @@ from hirelake.plans import backup as backup_plan
 from hirelake.plans import load as load_plan
 from hirelake.plans import report_docs
 from hirelake.plans.reports import DEFAULT_YEAR
+from hirelake.sources.files import glob_files, path_exists
 from hirelake.sources.json_docs import write_json_document
 from hirelake.sources.snapshots import SnapshotStore
 from hirelake.sources.warehouse import Warehouse
@@ -63,17 +64,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if not args.landing or not args.zones:
             raise SystemExit("LOAD needs --landing and --zones")
         zones = load_plan.Zones(args.zones)
-        if args.resume:
-            from hirelake.sources.files import list_children
-
+        if not path_exists(spark, args.landing):
+            results = [load_plan.LoadResult(t, load_plan.NOT_RUN) for t in load_plan.LOAD_ORDER]
+        else:
             sources = {}
             for table, lines in load_plan.landed_sources(spark, args.landing).items():
-                files = sorted(n for n, d in list_children(spark, args.landing) if not d)
-                sources[table] = (f"{args.landing}:{','.join(files)}", lines)
+                pattern = f"{args.landing.rstrip('/')}/{load_plan.LANDED_FILES[table]}"
+                files = glob_files(spark, pattern)
+                sources[table] = (";".join(f"{p}:{n}:{t}" for p, n, t in files), lines)
             journal = load_plan.LoadJournal(spark, f"{args.location.rstrip('/')}/_load_journal")
-            results = load_plan.load_tables_resumable(spark, wh, sources, zones, journal, args.on_bad_value)
-        else:
-            results = load_plan.load_landing(spark, wh, args.landing, zones, args.on_bad_value)
+            results = load_plan.load_tables_resumable(
+                spark, wh, sources, zones, journal, args.on_bad_value, skip_loaded=args.resume
+            )
         _emit(results)
         return 1 if any(r.status == load_plan.FAILED for r in results) else 0
     if args.action in ("BACKUP", "RESTORE"):

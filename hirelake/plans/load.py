@@ -264,14 +264,15 @@ def load_tables_resumable(
     journal: LoadJournal,
     on_bad_value: str | Mapping[str, str] = FAIL,
     order: Sequence[str] = LOAD_ORDER,
+    skip_loaded: bool = True,
 ) -> list[LoadResult]:
-    """Like :func:`load_tables`, skipping tables whose source the journal records as loaded.
+    """Like :func:`load_tables`, recording each load and skipping tables whose source the journal records as loaded.
 
     ``sources`` maps a table to ``(source id, lines)``; the source id names the
     input (for example its path), so new files are loaded while files already
     loaded are not. Skipped tables get status ``skipped``.
     """
-    done = journal.loaded()
+    done = journal.loaded() if skip_loaded else set()
     run = run_id()
     results: list[LoadResult] = []
     failed = False
