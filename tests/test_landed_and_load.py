@@ -148,3 +148,23 @@ def test_staged_clean_zone_loads_back(spark, scratch):
     assert sorted(map(tuple, wh2.table("hired_employees").select(cols).collect())) == sorted(
         map(tuple, wh.table("hired_employees").select(cols).collect())
     )
+
+
+def test_line_numbers_survive_file_splits(spark, scratch):
+    lines = [f"{i},Name {i},2021-01-01,1,1" for i in range(1, 3001)]
+    folder = _land(scratch, "hired_employees_big.csv", "\n".join(lines) + "\n")
+    _land(scratch, "hired_employees_small.csv", "1,a,2021-01-01,1,1\n2,b,2021-01-01,1,1\n")
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    old = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        df = read_landed(spark, f"{folder}/*.csv", HIRED_EMPLOYEES.file_names)
+        assert df.rdd.getNumPartitions() > 10
+        got = [(r["src_file"], r["line_no"], r["id"]) for r in df.collect()]
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    big = sorted((n, i) for f, n, i in got if f == "hired_employees_big.csv")
+    assert big == [(n, str(n)) for n in range(1, 3001)]
+    assert sorted((n, i) for f, n, i in got if f == "hired_employees_small.csv") == [(1, "1"), (2, "2")]
