@@ -28,6 +28,7 @@ from hirelake.plans import backup as backup_plan
 from hirelake.plans import load as load_plan
 from hirelake.plans import report_docs
 from hirelake.plans.reports import DEFAULT_YEAR
+from hirelake.session import apply_recommended_conf
 from hirelake.sources.files import glob_files, path_exists
 from hirelake.sources.json_docs import write_json_document
 from hirelake.sources.snapshots import SnapshotStore
@@ -58,7 +59,9 @@ def _emit(rows) -> None:
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = spark or SparkSession.builder.appName(f"hirelake-{args.action.lower()}").getOrCreate()
+    if spark is None:
+        spark = SparkSession.builder.appName(f"hirelake-{args.action.lower()}").getOrCreate()
+        apply_recommended_conf(spark)
     wh = Warehouse(spark, args.database, args.location)
     if args.action == "LOAD":
         if not args.landing or not args.zones:

@@ -43,3 +43,22 @@ def run_id() -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path under the work root, unique to this call."""
     return f"{work_root(spark)}/hirelake/{purpose}/{run_id()}"
+
+
+# SQL settings the command-line actions apply unless the submitter set them: adaptive
+# execution re-plans joins from runtime sizes, merges small shuffle partitions and
+# splits skewed ones, aiming at partitions of about 256 MB.
+RECOMMENDED_SQL_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+}
+
+
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set each recommended SQL setting that the application's configuration leaves unset."""
+    given = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SQL_CONF.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.operators.cleaning import BAD, REJECTED, VALID, classify_lines, quarantine_columns
 from hirelake.sources.landed import parse_landed_lines
+from hirelake.sources.warehouse import Warehouse
 from hirelake.sources.zones import ZONE_CSV_OPTIONS
 from hirelake.specs import HIRED_EMPLOYEES, TableSpec
 
@@ -69,6 +70,16 @@ def start_file_load(
     return [loaded, rejected]
 
 
+def register_streamed_table(warehouse: Warehouse, table_path: str, spec: TableSpec = HIRED_EMPLOYEES) -> None:
+    """Make the stream's output folder the warehouse table ``spec.name``.
+
+    Readers of the table see only batches the stream committed. The table is
+    written by its stream alone: batch appends would bypass the stream's
+    commit log and stay invisible.
+    """
+    warehouse.attach(spec.name, table_path)
+
+
 def run_file_load_until_caught_up(
     spark: SparkSession, landing_glob: str, table_path: str, rejects_path: str, checkpoint: str,
     spec: TableSpec = HIRED_EMPLOYEES, max_files_per_trigger: int | None = None,
