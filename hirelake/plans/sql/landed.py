@@ -209,7 +209,44 @@ SELECT src_file, max(landed_at) AS landed_at,
     CAST(max(date_diff('day', CAST(t AS DATE), CAST(landed_at AS DATE))) AS INTEGER) AS max_lag_days
 FROM timed GROUP BY src_file"""
 
+def _dim_counts(raw: str, name_col: str, table: str) -> str:
+    return f"""{table}_counts AS (
+    SELECT '{table}' AS table_name, count(*) AS n_read,
+        count(*) FILTER (WHERE {_missing('id')} OR {_missing(name_col)}) AS n_rejected,
+        count(*) FILTER (WHERE NOT ({_missing('id')} OR {_missing(name_col)}) AND ({_key('id', 'INTEGER')}) IS NULL) AS n_bad
+    FROM {raw}
+)"""
+
+
+LOAD_HIRING_FILES = (
+    HIRES_LINES.rstrip()
+    + """, hired_employees_counts AS (
+    SELECT 'hired_employees' AS table_name, count(*) AS n_read, count(*) FILTER (WHERE rejected) AS n_rejected,
+           count(*) FILTER (WHERE bad) AS n_bad
+    FROM classified
+), """
+    + _dim_counts("raw_jobs", "job", "jobs")
+    + ", "
+    + _dim_counts("raw_departments", "department", "departments")
+    + """, ordered AS (
+    SELECT 1 AS k, * FROM jobs_counts
+    UNION ALL SELECT 2, * FROM departments_counts
+    UNION ALL SELECT 3, * FROM hired_employees_counts
+), runs AS (
+    SELECT *, coalesce(sum(CASE WHEN n_bad > 0 THEN 1 ELSE 0 END) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS failed_before
+    FROM ordered
+)
+SELECT table_name,
+    CASE WHEN failed_before > 0 THEN 'not_run' WHEN n_bad > 0 THEN 'failed' ELSE 'loaded' END AS status,
+    CASE WHEN failed_before > 0 THEN NULL ELSE CAST(n_read AS BIGINT) END AS n_read,
+    CASE WHEN failed_before > 0 THEN NULL ELSE CAST(n_rejected AS BIGINT) END AS n_rejected,
+    CASE WHEN failed_before > 0 THEN NULL ELSE CAST(n_bad AS BIGINT) END AS n_bad,
+    CASE WHEN failed_before > 0 THEN NULL WHEN n_bad > 0 THEN CAST(0 AS BIGINT) ELSE CAST(n_read - n_rejected AS BIGINT) END AS n_loaded
+FROM runs ORDER BY k"""
+)
+
 STATEMENTS = {
+    "load_hiring_files": LOAD_HIRING_FILES,
     "resent_hire_files": RESENT_HIRE_FILES,
     "hire_time_lag_by_file": HIRE_TIME_LAG_BY_FILE,
     "read_raw_hires_csv": READ_RAW_HIRES_CSV,

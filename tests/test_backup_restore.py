@@ -17,6 +17,7 @@ from hirelake.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 
 @pytest.fixture()
 def loaded(spark, scratch):
+    # Made-up hires and departments, one hire loaded twice.
     wh = fresh_warehouse(spark, f"{scratch}/wh")
     hires = spark.createDataFrame(
         [
@@ -81,6 +82,7 @@ def test_corrupt_snapshot_raises_and_keeps_table(spark, loaded, scratch):
     wh, store = loaded
     folder = Path(store.table_root("departments").replace("file:", "")) / "snapshot-99999999T999999999-corrupt"
     folder.mkdir(parents=True)
+    # Deliberately corrupt snapshot bytes, made up for the test.
     (folder / "part-00000.avro").write_bytes(b"not avro at all")
     (folder / "_SUCCESS").write_bytes(b"")
     with pytest.raises(Exception):

@@ -13,6 +13,7 @@ def test_load_backup_restore_report(spark, scratch, capsys):
     root = Path(scratch.replace("file:", ""))
     landing = root / "landing"
     landing.mkdir(parents=True)
+    # Made-up landed files, one hire with an unreadable time.
     (landing / "jobs.csv").write_text("1,Analyst\n2,Clerk\n")
     (landing / "departments.csv").write_text("1,Sales\n2,Legal\n,Nobody\n")
     (landing / "hired_employees.csv").write_text(

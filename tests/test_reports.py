@@ -14,6 +14,7 @@ JOBS = [(1, "Analyst"), (2, "Clerk")]
 
 
 def _hires():
+    # Made-up hires: edges of quarters and years, an unknown job, six unknown departments.
     t = dt.datetime
     rows = [
         (1, t(2021, 1, 1, 0, 0, 0), 1, 1),
