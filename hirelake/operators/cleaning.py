@@ -7,8 +7,9 @@ number or does not fit its column, or a time that is no valid time. Every
 other line is **valid** and converts to one typed row, with text cut to its
 declared width.
 
-All tests are column expressions, so classification is one narrow pass that
-fuses into the scan's stage.
+All tests are built-in column expressions, so classification is one narrow
+pass inside whole-stage code generation (an input with fewer splits than
+cores is first spread over all of them).
 """
 
 from __future__ import annotations

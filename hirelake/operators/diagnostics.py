@@ -147,7 +147,8 @@ def resent_files(lines: DataFrame, fields) -> DataFrame:
         .select("src_file", "landed_at", "n_lines", "original_file", "original_landed_at")
     )
     copy_lines = lines.join(candidates.select("src_file", "original_file"), "src_file")
-    original = lines.select(
+    originals = candidates.select(F.col("original_file").alias("src_file")).distinct()
+    original = lines.join(originals, "src_file", "left_semi").select(
         F.col("src_file").alias("original_file"), "line_no", *[F.col(f).alias(f"o_{f}") for f in fields]
     )
     same = reduce(lambda a, b: a & b, [F.col(f).eqNullSafe(F.col(f"o_{f}")) for f in fields])
