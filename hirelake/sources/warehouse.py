@@ -57,20 +57,27 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet LOCATION '{path}'"
         )
 
+    @staticmethod
+    def _typed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        typed = rows.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
+        return typed.sortWithinPartitions(spec.cluster_by) if spec.cluster_by else typed
+
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Append rows, taken by column name and cast to the declared types."""
+        """Append rows, taken by column name and cast to the declared types.
+
+        With ``spec.cluster_by`` each task sorts its rows by that column before
+        writing (no shuffle), which keeps row-group ranges tight for range filters.
+        """
         self.create_if_absent(spec)
-        typed = rows.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
-        typed.write.insertInto(self.qualified(spec.name))
+        self._typed(spec, rows).write.insertInto(self.qualified(spec.name))
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> str:
         """Replace the table's rows by writing a new version and switching to it.
 
         Returns the new version's path. The old version is kept on storage.
         """
-        typed = rows.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
         path = self._new_version_path(spec.name)
-        typed.write.parquet(path)
+        self._typed(spec, rows).write.parquet(path)
         if self.exists(spec.name):
             self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")

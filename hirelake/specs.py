@@ -67,6 +67,9 @@ class TableSpec:
     columns: tuple[Column, ...]
     key: str = "id"
     required: tuple[str, ...] = field(default=())
+    # Column each written file is sorted by, so Parquet row-group statistics let range
+    # filters on it skip most of the table; None to write rows as they come.
+    cluster_by: str | None = None
 
     @property
     def names(self) -> list[str]:
@@ -119,6 +122,7 @@ HIRED_EMPLOYEES = TableSpec(
         Column("departament_id", IntegerType(), "deparment_id"),
         Column("job_id", IntegerType(), "job_id"),
     ),
+    cluster_by="fecha",
 )
 
 # The shipped tables, in the order the load and backup actions visit them.
