@@ -27,7 +27,6 @@ from pyspark.sql.types import (
     DoubleType,
     FloatType,
     IntegralType,
-    StringType,
     StructType,
     TimestampNTZType,
     TimestampType,

@@ -6,7 +6,6 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from hirelake.operators.cleaning import classify_lines
 from hirelake.plans.load import (
