@@ -16,7 +16,8 @@ For one table the load:
 
 Staging once means the landed text is parsed once however many outputs
 follow, and a lost executor recomputes from the staged files rather than from
-the raw input.
+the raw input. The staging folder is the job's own and is removed when the
+table's load ends.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ from hirelake.operators.cleaning import (
     quarantine_columns,
 )
 from hirelake.session import run_id, work_root
-from hirelake.sources.files import path_exists
+from hirelake.sources.files import path_exists, remove_own_folder
 from hirelake.sources.landed import read_landed
 from hirelake.sources.warehouse import Warehouse
 from hirelake.sources.zones import read_zone, write_zone
@@ -129,17 +130,20 @@ def load_lines(
         raise ValueError(f"on_bad_value must be {FAIL!r} or {REJECT!r}")
     warehouse.create_if_absent(spec)
     stage = f"{work_root(spark)}/hirelake/staging/{spec.name}-{run_id()}"
-    staged, counts = stage_lines(spark, spec, lines, stage)
-    status = F.col("status")
-    quarantined = [REJECTED, BAD] if on_bad_value == REJECT else [REJECTED]
-    write_zone(staged.where(status.isin(quarantined)).select(quarantine_columns(spec)), zones.rejects(spec.name))
-    n_read, n_rejected, n_bad = counts["n_read"], counts["n_rejected"], counts["n_bad"]
-    if n_bad and on_bad_value == FAIL:
-        return LoadResult(spec.name, FAILED, n_read, n_rejected, n_bad, 0)
-    valid = staged.where(status == VALID)
-    write_zone(valid.select(clean_columns(spec)), zones.clean(spec.name))
-    warehouse.append(spec, valid.select("typed.*"))
-    return LoadResult(spec.name, LOADED, n_read, n_rejected, n_bad, n_read - n_rejected - n_bad)
+    try:
+        staged, counts = stage_lines(spark, spec, lines, stage)
+        status = F.col("status")
+        quarantined = [REJECTED, BAD] if on_bad_value == REJECT else [REJECTED]
+        write_zone(staged.where(status.isin(quarantined)).select(quarantine_columns(spec)), zones.rejects(spec.name))
+        n_read, n_rejected, n_bad = counts["n_read"], counts["n_rejected"], counts["n_bad"]
+        if n_bad and on_bad_value == FAIL:
+            return LoadResult(spec.name, FAILED, n_read, n_rejected, n_bad, 0)
+        valid = staged.where(status == VALID)
+        write_zone(valid.select(clean_columns(spec)), zones.clean(spec.name))
+        warehouse.append(spec, valid.select("typed.*"))
+        return LoadResult(spec.name, LOADED, n_read, n_rejected, n_bad, n_read - n_rejected - n_bad)
+    finally:
+        remove_own_folder(spark, stage)
 
 
 def load_tables(
@@ -212,12 +216,15 @@ def load_staged(spark: SparkSession, warehouse: Warehouse, spec: TableSpec, zone
         F.count_if(status == REJECTED).alias("n_rejected"),
         F.count_if(status == BAD).alias("n_bad"),
     ).write.partitionBy("status").parquet(stage)
-    counts = {k: int(v) for k, v in obs.get.items()}
-    if counts["n_rejected"] or counts["n_bad"]:
-        return LoadResult(spec.name, FAILED, counts["n_read"], counts["n_rejected"], counts["n_bad"], 0)
-    staged = spark.read.schema(classified.schema).parquet(stage)
-    warehouse.append(spec, staged.where(status == VALID).select("typed.*"))
-    return LoadResult(spec.name, LOADED, counts["n_read"], 0, 0, counts["n_read"])
+    try:
+        counts = {k: int(v) for k, v in obs.get.items()}
+        if counts["n_rejected"] or counts["n_bad"]:
+            return LoadResult(spec.name, FAILED, counts["n_read"], counts["n_rejected"], counts["n_bad"], 0)
+        staged = spark.read.schema(classified.schema).parquet(stage)
+        warehouse.append(spec, staged.where(status == VALID).select("typed.*"))
+        return LoadResult(spec.name, LOADED, counts["n_read"], 0, 0, counts["n_read"])
+    finally:
+        remove_own_folder(spark, stage)
 
 
 # Resuming a load that stopped part way ---------------------------------------

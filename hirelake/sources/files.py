@@ -68,3 +68,14 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run.
+
+    Only for a job's own scratch output (such as staging), never for a path
+    that came from an argument, a setting or the data.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
