@@ -1,4 +1,4 @@
-"""Command-line entry point: ``python -m hirelake ACTION ...`` or ``spark-submit -m``-style runs.
+"""Command-line entry point: ``python -m hirelake ACTION ...``, or ``hirelake/cli.py`` under spark-submit.
 
 Actions:
 
