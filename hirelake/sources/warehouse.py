@@ -87,12 +87,6 @@ class Warehouse:
             )
         return path
 
-    def table_location(self, table: str) -> str:
-        row = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").where(
-            F.col("col_name") == "Location"
-        ).first()
-        return row["data_type"] if row else ""
-
 
 def fresh_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """A new, empty warehouse database with a unique name under ``root``."""
