@@ -22,6 +22,7 @@ table's load ends.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -124,8 +125,13 @@ def load_lines(
     lines: DataFrame,
     zones: Zones,
     on_bad_value: str = FAIL,
+    batch: str | None = None,
 ) -> LoadResult:
-    """Load one table's landed lines (its file columns as text, ``overflow`` optional)."""
+    """Load one table's landed lines (its file columns as text, ``overflow`` optional).
+
+    ``batch`` names the table batch the rows are appended as; loading the same
+    batch again replaces it rather than appending twice.
+    """
     if on_bad_value not in (FAIL, REJECT):
         raise ValueError(f"on_bad_value must be {FAIL!r} or {REJECT!r}")
     warehouse.create_if_absent(spec)
@@ -140,7 +146,7 @@ def load_lines(
             return LoadResult(spec.name, FAILED, n_read, n_rejected, n_bad, 0)
         valid = staged.where(status == VALID)
         write_zone(valid.select(clean_columns(spec)), zones.clean(spec.name))
-        warehouse.append(spec, valid.select("typed.*"))
+        warehouse.append(spec, valid.select("typed.*"), batch)
         return LoadResult(spec.name, LOADED, n_read, n_rejected, n_bad, n_read - n_rejected - n_bad)
     finally:
         remove_own_folder(spark, stage)
@@ -229,37 +235,51 @@ def load_staged(spark: SparkSession, warehouse: Warehouse, spec: TableSpec, zone
 
 # Resuming a load that stopped part way ---------------------------------------
 
-JOURNAL_SCHEMA = "table_name string, source string, status string, n_loaded bigint, run string"
+JOURNAL_SCHEMA = (
+    "table_name string, source string, status string, n_loaded bigint, run string, batch string, recorded bigint"
+)
+STARTED = "started"
 
 
 class LoadJournal:
-    """Which sources each table has already loaded, kept as a small Parquet folder.
+    """What each table load did, kept as a small Parquet folder.
 
-    A completed table load adds one row. A later run of the same load skips
-    tables whose source is already recorded as loaded, so running the whole
-    load again after a failure appends only what is still missing.
+    A table load records ``started`` with its batch name before it appends and
+    ``loaded`` (or ``failed``) after. A later run skips tables whose source is
+    recorded as loaded; a table whose load started but never finished is
+    loaded again under the same batch name, which replaces the rows that
+    load may have appended instead of adding them twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def entries(self) -> dict[tuple[str, str], tuple[set[str], str | None]]:
+        """Per ``(table_name, source)``: the statuses recorded and the batch of an unfinished start."""
+        if not path_exists(self.spark, self.path):
+            return {}
+        rows = self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.path).select(
+            "table_name", "source", "status", "batch", "recorded"
+        ).collect()
+        out: dict[tuple[str, str], tuple[set[str], str | None]] = {}
+        for r in sorted(rows, key=lambda r: r["recorded"]):
+            statuses, batch = out.get((r["table_name"], r["source"]), (set(), None))
+            statuses.add(r["status"])
+            if r["status"] == STARTED:
+                batch = r["batch"]
+            elif r["status"] in (LOADED, FAILED):
+                batch = None
+            out[(r["table_name"], r["source"])] = (statuses, batch)
+        return out
+
     def loaded(self) -> set[tuple[str, str]]:
         """``(table_name, source)`` pairs recorded as loaded."""
-        if not path_exists(self.spark, self.path):
-            return set()
-        rows = (
-            self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.path)
-            .where(F.col("status") == LOADED)
-            .select("table_name", "source")
-            .distinct()
-            .collect()
-        )
-        return {(r["table_name"], r["source"]) for r in rows}
-
-    def record(self, result: LoadResult, source: str, run: str) -> None:
+        return {k for k, (statuses, _) in self.entries().items() if LOADED in statuses}
+
+    def record(self, table: str, source: str, status: str, run: str, batch: str, n_loaded: int | None = None) -> None:
         self.spark.createDataFrame(
-            [(result.table_name, source, result.status, result.n_loaded, run)], JOURNAL_SCHEMA
+            [(table, source, status, n_loaded, run, batch, time.time_ns())], JOURNAL_SCHEMA
         ).write.mode("append").parquet(self.path)
 
 
@@ -273,13 +293,14 @@ def load_tables_resumable(
     order: Sequence[str] = LOAD_ORDER,
     skip_loaded: bool = True,
 ) -> list[LoadResult]:
-    """Like :func:`load_tables`, recording each load and skipping tables whose source the journal records as loaded.
+    """Like :func:`load_tables`, journaling each table load; with ``skip_loaded`` it resumes.
 
     ``sources`` maps a table to ``(source id, lines)``; the source id names the
-    input (for example its path), so new files are loaded while files already
-    loaded are not. Skipped tables get status ``skipped``.
+    input (for example its files), so new files are loaded while files already
+    loaded are not. Skipped tables get status ``skipped``. A load that started
+    but never finished is redone under its batch name, so it lands exactly once.
     """
-    done = journal.loaded() if skip_loaded else set()
+    entries = journal.entries()
     run = run_id()
     results: list[LoadResult] = []
     failed = False
@@ -287,15 +308,18 @@ def load_tables_resumable(
         if name not in sources:
             continue
         source, lines = sources[name]
-        if (name, source) in done:
+        statuses, unfinished = entries.get((name, source), (set(), None))
+        if skip_loaded and LOADED in statuses:
             results.append(LoadResult(name, SKIPPED))
             continue
         if failed:
             results.append(LoadResult(name, NOT_RUN))
             continue
+        batch = unfinished or run_id()
+        journal.record(name, source, STARTED, run, batch)
         policy = on_bad_value if isinstance(on_bad_value, str) else on_bad_value.get(name, FAIL)
-        result = load_lines(spark, warehouse, PRESETS[name], lines, zones, policy)
-        journal.record(result, source, run)
+        result = load_lines(spark, warehouse, PRESETS[name], lines, zones, policy, batch)
+        journal.record(name, source, result.status, run, batch, result.n_loaded)
         results.append(result)
         failed = result.status == FAILED
     return results

@@ -1,12 +1,14 @@
 """Warehouse tables kept in a Spark catalog database.
 
 Every table is an external Parquet table whose data lives in a version
-folder ``<location>/<table>/<version>``. Appends add files to the current
-version. Replacing a table writes a complete new version first and then
-points the table at it with one ``ALTER TABLE ... SET LOCATION``, so a
-failure while writing leaves the old rows in place and readers never see a
-half-written table. Earlier versions stay on storage for recovery; the job
-never deletes them.
+folder ``<location>/<table>/<version>``, read recursively. Each append writes
+its rows into a batch sub-folder of the current version, replacing that
+sub-folder if it exists, so appending the same batch twice (say, when a load
+is resumed after a crash) never doubles its rows. Replacing a table writes a
+complete new version first and then points the table at it with one
+``ALTER TABLE ... SET LOCATION``, so a failure while writing leaves the old
+rows in place and readers never see a half-written table. Earlier versions
+stay on storage for recovery; the jobs never delete them.
 """
 
 from __future__ import annotations
@@ -47,14 +49,15 @@ class Warehouse:
         self.spark.createDataFrame([], spec.schema).write.parquet(path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({spec.ddl()}) "
-            f"USING parquet LOCATION '{path}'"
+            f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
         )
         return True
 
     def attach(self, table: str, path: str) -> None:
         """Register existing Parquet data at ``path`` as ``table`` (read as is, never written)."""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet LOCATION '{path}'"
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet "
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
         )
 
     @staticmethod
@@ -62,14 +65,29 @@ class Warehouse:
         typed = rows.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
         return typed.sortWithinPartitions(spec.cluster_by) if spec.cluster_by else typed
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Append rows, taken by column name and cast to the declared types.
+    def table_location(self, table: str) -> str:
+        """The folder the table currently reads."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
+        for r in rows:
+            if r["col_name"] == "Location":
+                return r["data_type"]
+        raise ValueError(f"{table} has no location")
 
+    def append(self, spec: TableSpec, rows: DataFrame, batch: str | None = None) -> str:
+        """Append rows, taken by column name and cast to the declared types; returns the batch name.
+
+        The rows go to the batch sub-folder ``batch-<batch>`` of the current
+        version, replacing it if present: appending a batch again is a no-op
+        for the table's contents. Without ``batch`` a fresh one is used.
         With ``spec.cluster_by`` each task sorts its rows by that column before
         writing (no shuffle), which keeps row-group ranges tight for range filters.
         """
         self.create_if_absent(spec)
-        self._typed(spec, rows).write.insertInto(self.qualified(spec.name))
+        batch = batch or run_id()
+        target = f"{self.table_location(spec.name).rstrip('/')}/batch-{batch}"
+        self._typed(spec, rows).write.mode("overwrite").parquet(target)
+        self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
+        return batch
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> str:
         """Replace the table's rows by writing a new version and switching to it.
@@ -83,7 +101,8 @@ class Warehouse:
             self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
         else:
             self.spark.sql(
-                f"CREATE TABLE {self.qualified(spec.name)} ({spec.ddl()}) USING parquet LOCATION '{path}'"
+                f"CREATE TABLE {self.qualified(spec.name)} ({spec.ddl()}) "
+                f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
             )
         return path
 

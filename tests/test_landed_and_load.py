@@ -167,3 +167,23 @@ def test_line_numbers_survive_file_splits(spark, scratch):
     big = sorted((n, i) for f, n, i in got if f == "hired_employees_big.csv")
     assert big == [(n, str(n)) for n in range(1, 3001)]
     assert sorted((n, i) for f, n, i in got if f == "hired_employees_small.csv") == [(1, "1"), (2, "2")]
+
+
+def test_resume_after_crash_between_append_and_journal_loads_once(spark, scratch):
+    folder = _land(scratch, "hired_employees.csv", DIRTY_HIRES)
+    lines = read_landed(spark, f"{folder}/*.csv", HIRED_EMPLOYEES.file_names, False)
+    wh = fresh_warehouse(spark, f"{scratch}/wh")
+    zones = Zones(f"{scratch}/zones")
+    journal = LoadJournal(spark, f"{scratch}/journal")
+    # A load that appended its rows but stopped before recording that it finished.
+    journal.record("hired_employees", "src-1", "started", "run-0", "b-0")
+    load_lines(spark, wh, HIRED_EMPLOYEES, lines, zones, FAIL, batch="b-0")
+    assert wh.table("hired_employees").count() == 4
+    results = load_tables_resumable(spark, wh, {"hired_employees": ("src-1", lines)}, zones, journal)
+    assert [r.status for r in results] == [LOADED]
+    assert wh.table("hired_employees").count() == 4
+    again = load_tables_resumable(spark, wh, {"hired_employees": ("src-1", lines)}, zones, journal)
+    assert [r.status for r in again] == [SKIPPED]
+    # Without resuming, a second run appends again.
+    load_tables_resumable(spark, wh, {"hired_employees": ("src-1", lines)}, zones, journal, skip_loaded=False)
+    assert wh.table("hired_employees").count() == 8
