@@ -38,8 +38,12 @@ def integer_value(col: Column, dtype: DataType = LongType()) -> Column:
         F.concat(sign, digits).try_cast("bigint")
     )
     scientific = F.trim(col).try_cast("decimal(38,18)").try_cast("bigint")
+    # Most keys are bare digits: removing the digits leaves nothing, and up to 18 of
+    # them always fit 64 bits, so the cast is exact and no pattern needs to run.
+    bare_digits = (F.translate(col, "0123456789", "") == "") & F.length(col).between(1, 18)
     as_long = (
-        F.when(col.rlike(_PLAIN_PATTERN), plain)
+        F.when(bare_digits, col.cast("bigint"))
+        .when(col.rlike(_PLAIN_PATTERN), plain)
         .when(col.rlike(DECIMAL_PATTERN), scientific)
         .otherwise(F.lit(None).cast("bigint"))
     )
