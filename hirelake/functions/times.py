@@ -32,8 +32,16 @@ WHOLE_SECOND = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _canonical(col: Column) -> Column:
+    # The two commonest forms are recognised without a pattern: with the digits
+    # removed only their separators remain, and the length fixes every position.
+    shape = F.translate(col, "0123456789", "")
+    length = F.length(col)
+    utc = (length == 20) & (shape == "--T::Z")
+    plain = (length == 19) & (shape == "-- ::")
     return (
-        F.when(col.rlike(ISO_DATETIME), F.regexp_replace(col, ISO_DATETIME, "$1 $2$3"))
+        F.when(utc, F.concat(F.substring(col, 1, 10), F.lit(" "), F.substring(col, 12, 8)))
+        .when(plain, col)
+        .when(col.rlike(ISO_DATETIME), F.regexp_replace(col, ISO_DATETIME, "$1 $2$3"))
         .when(col.rlike(ISO_DATE), F.concat(col, F.lit(" 00:00:00")))
         .when(col.rlike(US_DATE), F.regexp_replace(col, US_DATE, "$3-$1-$2 00:00:00"))
         .when(col.rlike(COMPACT_DATE), F.regexp_replace(col, COMPACT_DATE, "$1-$2-$3 00:00:00"))
