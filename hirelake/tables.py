@@ -109,9 +109,12 @@ def _fresh_run(spark: SparkSession):
     return fresh_warehouse(spark, f"{root}/warehouse"), Zones(f"{root}/landing"), root
 
 
+# Table of raw lines that each warehouse table is loaded from.
+RAW_TABLES = {"jobs": "raw_jobs", "departments": "raw_departments", "hired_employees": "raw_hired_employees"}
+
+
 def _raw_sources(spark: SparkSession, folder: str, names=LOAD_ORDER) -> dict[str, DataFrame]:
-    raw = {"jobs": "raw_jobs", "departments": "raw_departments", "hired_employees": "raw_hired_employees"}
-    return {n: read_table(spark, folder, raw[n]) for n in names}
+    return {n: read_table(spark, folder, RAW_TABLES[n]) for n in names}
 
 
 def load_hires_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,8 +370,7 @@ def resume_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """
     wh, zones, root = _fresh_run(spark)
     journal = LoadJournal(spark, f"{root}/load_journal")
-    raw = {"jobs": "raw_jobs", "departments": "raw_departments", "hired_employees": "raw_hired_employees"}
-    sources = {t: (f"{folder.rstrip('/')}/{r}.parquet", read_table(spark, folder, r)) for t, r in raw.items()}
+    sources = {t: (f"{folder.rstrip('/')}/{r}.parquet", read_table(spark, folder, r)) for t, r in RAW_TABLES.items()}
     load_tables_resumable(spark, wh, sources, zones, journal, FAIL)
     second = load_tables_resumable(spark, wh, sources, zones, journal, REJECT)
     counts = {t: wh.table(t).count() for t in LOAD_ORDER if wh.exists(t)}
