@@ -21,6 +21,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when the path names an existing file (not a folder)."""
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """Names of the entries directly under a folder, with a flag for sub-folders."""
     fs, hpath = _fs_and_path(spark, path)

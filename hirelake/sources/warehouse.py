@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.session import run_id
+from hirelake.sources.files import is_file
 from hirelake.specs import TableSpec
 
 
@@ -84,7 +85,13 @@ class Warehouse:
         """
         self.create_if_absent(spec)
         batch = batch or run_id()
-        target = f"{self.table_location(spec.name).rstrip('/')}/batch-{batch}"
+        location = self.table_location(spec.name).rstrip("/")
+        if is_file(self.spark, location):
+            raise ValueError(
+                f"{spec.name} is registered over the single file {location} and cannot take appends; "
+                "replace it first so it has a version folder"
+            )
+        target = f"{location}/batch-{batch}"
         self._typed(spec, rows).write.mode("overwrite").parquet(target)
         self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
         return batch

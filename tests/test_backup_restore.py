@@ -133,3 +133,14 @@ def test_record_schema_types(spark):
     assert [r[3] for r in got] == ["int", "string", "string", "int", "int"]
     odd = spark.createDataFrame([(1.5, True, "x", 1)], "score double, active boolean, birth_date string, n long").schema
     assert [r[3] for r in record_schema_rows(odd, "t")] == ["float", "boolean", "string", "int"]
+
+
+def test_table_over_a_single_file_takes_a_replace_then_appends(spark, scratch, data_root):
+    wh = fresh_warehouse(spark, f"{scratch}/wh")
+    wh.attach("jobs", str(data_root / "sf0.001" / "jobs.parquet"))
+    rows = spark.createDataFrame([(1, "Analyst")], JOBS.schema)
+    with pytest.raises(ValueError):
+        wh.append(JOBS, rows)
+    wh.replace(JOBS, rows)
+    wh.append(JOBS, rows)
+    assert _sorted(wh.table("jobs")) == [(1, "Analyst"), (1, "Analyst")]
