@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from hirelake.session import scratch_path
 
@@ -22,3 +23,8 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_fields(schema: StructType, **types: DataType) -> StructType:
+    """``schema`` with further nullable fields."""
+    return StructType([*schema.fields, *[StructField(name, kind) for name, kind in types.items()]])
