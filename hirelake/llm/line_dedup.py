@@ -83,16 +83,16 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         "distinct-lines",
     )
 
-    def sets_of(wanted: DataFrame) -> DataFrame:
+    def items_of(wanted: DataFrame) -> DataFrame:
         one = nodes.join(wanted, "node", "left_semi").select("node", "first.row", "first.at")
         return (
             filled.join(one, ["node", "row", "at"], "left_semi")
-            .select("node", _shingles(F.col("line")).alias("elements"))
+            .select("node", F.col("line").alias("item"))
             .dropDuplicates(["node"])
         )
 
     groups = similar_groups(
-        nodes.select("node", _bands(F.col("signature")).alias("bands")), sets_of, threshold, compare_rest=False
+        nodes.select("node", _bands(F.col("signature")).alias("bands")), items_of, _shingles, threshold, compare_rest=False
     )
     placed = nodes.join(groups, "node", "left").withColumn("class", F.coalesce("component", "node"))
     kept = placed.groupBy("class").agg(F.min("first").alias("kept"), F.sum("times").alias("all"))

@@ -135,7 +135,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, shingle, _ = shingles(words)
             offsets = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n))]).astype(np.int32)
             elements = pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingle.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("node").slice(done, n), elements], ["node", "elements"])
+            yield pa.RecordBatch.from_arrays([batch.column("node").slice(done, n), elements], ["node", "item"])
             done += n
 
 
@@ -157,13 +157,13 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BA
         signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "texts"
     )
 
-    def sets_of(wanted: DataFrame) -> DataFrame:
+    def items_of(wanted: DataFrame) -> DataFrame:
         one = nodes.join(wanted, "node", "left_semi").select("node", "first_id")
         same = (noted["node"] == one["node"]) & noted["doc_id"].eqNullSafe(one["first_id"])
         texts = noted.join(one, same, "left_semi").select("node", "text")
-        return texts.mapInArrow(_sets, "node long, elements array<long>").dropDuplicates(["node"])
+        return texts.mapInArrow(_sets, "node long, item array<long>").dropDuplicates(["node"])
 
-    groups = similar_groups(nodes.select("node", "bands"), sets_of, threshold)
+    groups = similar_groups(nodes.select("node", "bands"), items_of, lambda item: item, threshold)
     placed = nodes.join(groups, "node", "left").select(
         "node", "first_id", F.coalesce("component", "node").alias("class")
     )

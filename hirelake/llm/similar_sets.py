@@ -12,22 +12,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.components import connected_components
 from hirelake.llm.tables import staged
 
 
-def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _links(pairs: DataFrame, items: DataFrame, as_set: Callable[[Column], Column], threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` whose sets have at least the Jaccard similarity ``threshold``."""
-    left = sets.select(F.col("node").alias("a"), F.col("elements").alias("_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("elements").alias("_b"))
-    common = F.size(F.array_intersect("_a", "_b"))
+    left = items.select(F.col("node").alias("a"), F.col("item").alias("_a"))
+    right = items.select(F.col("node").alias("b"), F.col("item").alias("_b"))
     return (
         pairs.join(left, "a")
         .join(right, "b")
-        .withColumn("_common", common)
+        .select("a", "b", as_set(F.col("_a")).alias("_a"), as_set(F.col("_b")).alias("_b"))
+        .withColumn("_common", F.size(F.array_intersect("_a", "_b")))
         .where(F.col("_common") >= threshold * (F.size("_a") + F.size("_b") - F.col("_common")))
         .select("a", "b")
     )
@@ -38,19 +38,24 @@ def _pair(one: str, other: str) -> list:
 
 
 def similar_groups(
-    nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: float, compare_rest: bool = True
+    nodes: DataFrame,
+    items_of: Callable[[DataFrame], DataFrame],
+    as_set: Callable[[Column], Column],
+    threshold: float,
+    compare_rest: bool = True,
 ) -> DataFrame:
     """``(node, component)`` for every node that has a similar one; the component is its smallest node.
 
     ``nodes`` has ``(node, bands)``: a unique long and its band keys.
-    ``sets_of`` gets a table of ``node`` and returns ``(node, elements)``, the
-    distinct elements to compare. It is called once, for nodes that share a band.
+    ``items_of`` gets a table of ``node`` and returns ``(node, item)``, and
+    ``as_set`` turns an item into the array of distinct elements to compare.
+    ``items_of`` is called once, for nodes that share a band.
     """
     banded = nodes.select("node", F.explode(F.array_distinct("bands")).alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     members = staged(banded.join(shared, "band"), "shared-bands")
     reach = members.groupBy("node").agg(F.sum("members").alias("reach"))
-    sets = staged(sets_of(reach.select("node")), "shared-sets")
+    items = staged(items_of(reach.select("node")), "shared-items")
 
     leaders = (
         members.join(reach, "node").groupBy("band").agg(F.max(F.struct("reach", "node"))["node"].alias("leader"))
@@ -58,7 +63,7 @@ def similar_groups(
     led = staged(
         members.join(leaders, "band").where("node <> leader").select(*_pair("node", "leader")).distinct(), "leader-pairs"
     )
-    first = staged(_links(led, sets, threshold), "leader-links")
+    first = staged(_links(led, items, as_set, threshold), "leader-links")
     groups = connected_components(first)
     if not compare_rest:
         return groups
@@ -76,5 +81,5 @@ def similar_groups(
         .distinct()
         .join(led, ["a", "b"], "left_anti")
     )
-    second = _links(apart, sets, threshold)
+    second = _links(apart, items, as_set, threshold)
     return connected_components(first.union(second))
