@@ -27,9 +27,9 @@ from hirelake.llm.tables import read, staged
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
-# At the similarity 0.8, 15 bands of 5 registers miss 3 pairs in 1,000; at 0.3 they propose 4 in 100.
-BANDS = 15
-BAND_ROWS = 5
+# At the similarity 0.8, 30 bands of 8 registers miss 4 pairs in 1,000; at 0.3 they propose 2 in 1,000.
+BANDS = 30
+BAND_ROWS = 8
 
 # Words handled at once within a task; bounds its memory.
 CHUNK_WORDS = 400_000
