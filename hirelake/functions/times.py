@@ -22,22 +22,20 @@ from pyspark.sql import functions as F
 # Accepted timestamp text forms and their rewrite to yyyy-MM-dd HH:mm:ss[.ffffff].
 ISO_DATETIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(?:(\.[0-9]{1,6})[0-9]*)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:(\.[0-9]{1,6})[0-9]*)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-ISO_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})$"
-US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
+ISO_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})\z"
+US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})\z"
 # Whole-second text as a snapshot stores it.
-WHOLE_SECOND = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WHOLE_SECOND = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _canonical(col: Column) -> Column:
-    # The two commonest forms are recognised without a pattern: with the digits
-    # removed only their separators remain, and the length fixes every position.
-    shape = F.translate(col, "0123456789", "")
-    length = F.length(col)
-    utc = (length == 20) & (shape == "--T::Z")
-    plain = (length == 19) & (shape == "-- ::")
+    # The two commonest forms are recognised by their separators, without a pattern.
+    shape = F.translate(col, "0123456789", "0000000000")
+    utc = shape == "0000-00-00T00:00:00Z"
+    plain = shape == "0000-00-00 00:00:00"
     return (
         F.when(utc, F.concat(F.substring(col, 1, 10), F.lit(" "), F.substring(col, 12, 8)))
         .when(plain, col)

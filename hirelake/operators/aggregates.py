@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
@@ -55,12 +55,13 @@ def group_count(df: DataFrame, keys: Sequence[str], name: str = "n", column: str
     return df.groupBy(*keys).agg(counted.alias(name))
 
 
-def mean_group_size(counts: DataFrame, count_col: str = "n") -> Column:
-    """The mean of per-group counts, as an uncorrelated scalar subquery.
+def mean_group_size(count_col: str = "n") -> Column:
+    """The mean of per-group counts, beside each group, so the counted rows are read once.
 
-    Only groups that have rows take part, because ``counts`` holds only those.
+    Only groups that have rows take part. All groups meet in one task; they are
+    as many as the keys, not the rows.
     """
-    return counts.agg(F.avg(F.col(count_col).cast("double"))).scalar()
+    return F.avg(F.col(count_col).cast("double")).over(Window.partitionBy())
 
 
 def having_above(groups: DataFrame, metric: str, threshold: Column) -> DataFrame:

@@ -28,7 +28,6 @@ from hirelake.functions import (
     truncate_bytes,
     truncate_chars,
 )
-from hirelake.operators.partitioning import spread_small_input
 from hirelake.specs import NULL_MARKERS, TableSpec
 
 REJECTED = "rejected"
@@ -101,7 +100,6 @@ def classify_lines(
     converted once; the status reads those conversions, so each line costs
     one pass over its fields.
     """
-    lines = spread_small_input(lines)
     has_overflow = OVERFLOW in lines.columns
     missing = missing_flags(spec, markers)
     values = converted_values(spec, width_unit)

@@ -22,7 +22,6 @@ from hirelake.operators.cleaning import (
     line_status,
     missing_flags,
 )
-from hirelake.operators.partitioning import spread_small_input
 from hirelake.specs import NULL_MARKERS, TableSpec
 
 
@@ -30,7 +29,7 @@ def reject_counts_by_file(lines: DataFrame, spec: TableSpec, markers=NULL_MARKER
     """Per ``src_file``: its ``landed_at``, lines read, rejected, bad and valid."""
     status = line_status(spec, OVERFLOW in lines.columns, markers)
     return (
-        spread_small_input(lines).select("src_file", "landed_at", status.alias("status"))
+        lines.select("src_file", "landed_at", status.alias("status"))
         .groupBy("src_file")
         .agg(
             F.max("landed_at").alias("landed_at"),
@@ -52,7 +51,7 @@ def reject_reasons_by_column(lines: DataFrame, spec: TableSpec, markers=NULL_MAR
     for i, f in enumerate(fields):
         m = F.count_if(missing[f]) if f in missing else F.lit(0).cast("bigint")
         aggs += [m.alias(f"m{i}"), F.count_if(bad[f]).alias(f"b{i}")]
-    totals = spread_small_input(lines).agg(*aggs)
+    totals = lines.agg(*aggs)
     rows = F.array(
         *[
             F.struct(F.lit(f).alias("column_name"), F.col(f"m{i}").alias("n_missing"), F.col(f"b{i}").alias("n_bad"))
@@ -76,7 +75,7 @@ def bad_value_report(lines: DataFrame, spec: TableSpec, markers=NULL_MARKERS) ->
     )
     found = F.filter(candidates, lambda e: e["is_bad"])
     return (
-        spread_small_input(lines).where(complete)
+        lines.where(complete)
         .select("src_file", "line_no", F.explode(found).alias("e"))
         .select("src_file", "line_no", "e.column_name", "e.value")
     )
@@ -96,19 +95,17 @@ def duplicate_ids(table: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
-def orphan_keys(fact: DataFrame, fk: str, dim: DataFrame, pk: str, kind: str) -> DataFrame:
-    """Foreign key values of ``fact`` with no match in ``dim``: ``kind, missing_id, n_hires``."""
-    per_key = fact.groupBy(fk).agg(F.count(F.lit(1)).alias("n_hires"))
-    known = dim.select(F.col(pk).alias(fk)).distinct()
-    return per_key.join(known, fk, "left_anti").select(
-        F.lit(kind).alias("kind"), F.col(fk).cast("int").alias("missing_id"), "n_hires"
-    )
-
-
 def orphan_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Hires whose department or job id is unknown, counted per kind and id."""
-    return orphan_keys(hires, "departament_id", departments, "id", "department").unionByName(
-        orphan_keys(hires, "job_id", jobs, "id", "job")
+    """Hires whose department or job id is unknown: ``kind, missing_id, n_hires``.
+
+    Hires are counted once per pair of ids; each pair then counts for both of its ids.
+    """
+    pairs = hires.groupBy("departament_id", "job_id").agg(F.count(F.lit(1)).alias("n"))
+    ids = F.create_map(F.lit("department"), F.col("departament_id"), F.lit("job"), F.col("job_id"))
+    per_id = pairs.select("n", F.explode(ids).alias("kind", "id")).groupBy("kind", "id").agg(F.sum("n").alias("n_hires"))
+    known = departments.select(F.lit("department").alias("kind"), "id").union(jobs.select(F.lit("job"), "id"))
+    return per_id.join(known, ["kind", "id"], "left_anti").select(
+        "kind", F.col("id").cast("int").alias("missing_id"), "n_hires"
     )
 
 
@@ -174,7 +171,7 @@ def hire_time_lag_by_file(lines: DataFrame, late_days: int = 90) -> DataFrame:
     """
     t = parse_time_text(F.col("datetime"))
     lag_days = F.datediff(F.col("landed_at"), t)
-    timed = spread_small_input(lines).select("src_file", "landed_at", t.alias("t"), lag_days.alias("lag"))
+    timed = lines.select("src_file", "landed_at", t.alias("t"), lag_days.alias("lag"))
     return timed.groupBy("src_file").agg(
         F.max("landed_at").alias("landed_at"),
         F.count("t").alias("n_timed"),

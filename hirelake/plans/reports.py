@@ -52,6 +52,13 @@ def hires_by_quarter(
     return sort_by_keys(sum_quarters(named, ["departament", "job"]), ["departament", "job"])
 
 
+def hires_by_job_quarter(
+    hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """``job, Q1..Q4`` for one year over all departments: the quarterly report added up per job name."""
+    return sort_by_keys(sum_quarters(hires_by_quarter(hires, departments, jobs, year), ["job"]), ["job"])
+
+
 def hires_by_quarter_all_years(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """``year, departament, job, Q1..Q4``: the quarterly report of every year at once."""
     per_ids = count_by_quarter(
@@ -69,13 +76,12 @@ def hires_by_quarter_all_years(hires: DataFrame, departments: DataFrame, jobs: D
 
 def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """``id, department, hired``: departments above the year's mean, largest first, then by id."""
-    per_id = group_count(in_year(hires, "fecha", year), ["departament_id"], "n")
-    mean = mean_group_size(per_id, "n")
+    per_id = group_count(in_year(hires, "fecha", year), ["departament_id"], "n").withColumn("mean", mean_group_size("n"))
     d = departments.select("id", "departament")
-    named = per_id.join(d, per_id["departament_id"] == d["id"]).groupBy("id", "departament").agg(
+    named = per_id.join(d, per_id["departament_id"] == d["id"]).groupBy("id", "departament", "mean").agg(
         F.sum("n").cast("bigint").alias("hired")
     )
-    above = project(having_above(named, "hired", mean), {"id": "id", "departament": "department", "hired": "hired"})
+    above = project(having_above(named, "hired", F.col("mean")), {"id": "id", "departament": "department", "hired": "hired"})
     return sort_by_metric(above.withColumn("id", F.col("id").cast("int")), "hired", ["id", "department"])
 
 

@@ -9,8 +9,8 @@ fields can be quarantined instead of silently shifting columns.
 
 Line numbers come from the scan itself: within one file split, lines keep
 their order, so a line's number is its position in the split plus the number
-of lines in the earlier splits of the same file. The per-split counts are a
-small table (one row per split) joined back without shuffling the lines.
+of lines in the earlier splits of the same file. The per-split counts are
+written first, so Spark knows their size when it joins them back.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirelake.session import scratch_path
+
 # One CSV field: a quoted field with doubled quotes inside, or plain text up to a comma
 # that does not start with a quote (so a quoted field is never re-read as plain text).
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?:[^,"][^,]*+)?)'
@@ -36,14 +38,11 @@ LANDED_CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Split tables larger than this many rows are joined back with a shuffle instead of a broadcast.
-SPLIT_TABLE_BROADCAST_ROWS = 2_000_000
-
 
 def overflow_text(line, n_fields: int):
     """Text after the comma that ends field ``n_fields``; null when the line has no more fields."""
     prefix = f"^(?:{_FIELD},){{{n_fields}}}"
-    return F.when(line.rlike(prefix), F.regexp_extract(line, prefix + "(.*)$", 1))
+    return F.when(line.rlike(prefix), F.regexp_extract(line, "(?s)" + prefix + r"(.*)\z", 1))
 
 
 def parse_landed_lines(lines: DataFrame, names: Sequence[str], line_col: str = "value") -> DataFrame:
@@ -76,10 +75,10 @@ def _numbered(spark: SparkSession, text: DataFrame) -> DataFrame:
     before = Window.partitionBy("_path").orderBy("_split")
     splits = splits.select(
         "_path", "_split", "_first", (F.sum("_n").over(before) - F.col("_n")).alias("_offset")
-    ).persist()
-    n_splits = splits.count()
-    side = F.broadcast(splits) if n_splits <= SPLIT_TABLE_BROADCAST_ROWS else splits
-    return pos.join(side, ["_path", "_split"]).select(
+    )
+    path = scratch_path(spark, "landed-splits")
+    splits.write.parquet(path)
+    return pos.join(spark.read.schema(splits.schema).parquet(path), ["_path", "_split"]).select(
         "src_file",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("line_no"),
         "value",

@@ -21,6 +21,10 @@ from hirelake.sources.files import is_file
 from hirelake.specs import TableSpec
 
 
+# Table property of tables registered over data that the warehouse doesn't own.
+_ATTACHED = "hirelake.attached"
+
+
 class Warehouse:
     """A catalog database holding the declared tables."""
 
@@ -58,7 +62,7 @@ class Warehouse:
         """Register existing Parquet data at ``path`` as ``table`` (read as is, never written)."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
+            f"OPTIONS (recursiveFileLookup 'true') TBLPROPERTIES ('{_ATTACHED}' = 'true') LOCATION '{path}'"
         )
 
     @staticmethod
@@ -85,6 +89,8 @@ class Warehouse:
         """
         self.create_if_absent(spec)
         batch = batch or run_id()
+        if self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(spec.name)}").where(F.col("key") == _ATTACHED).count():
+            raise ValueError(f"{spec.name} reads attached data, which is never written; replace the table first")
         location = self.table_location(spec.name).rstrip("/")
         if is_file(self.spark, location):
             raise ValueError(
@@ -105,6 +111,7 @@ class Warehouse:
         self._typed(spec, rows).write.parquet(path)
         if self.exists(spec.name):
             self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} UNSET TBLPROPERTIES IF EXISTS ('{_ATTACHED}')")
             self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
         else:
             self.spark.sql(

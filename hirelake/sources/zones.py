@@ -34,7 +34,8 @@ def write_zone(df: DataFrame, path: str) -> None:
 def read_zone(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Read a zone, skipping each file's header and binding fields by position to ``names``."""
     schema = ", ".join(f"`{n}` string" for n in names)
-    read_options = {k: v for k, v in ZONE_CSV_OPTIONS.items() if k != "emptyValue"}
+    # Quoted fields may hold line breaks; each part file is then read by one task.
+    read_options = {"multiLine": "true"} | {k: v for k, v in ZONE_CSV_OPTIONS.items() if k != "emptyValue"}
     return (
         spark.read.schema(schema)
         .options(**read_options)

@@ -57,6 +57,11 @@ def hires_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hires_by_quarter(*_star(spark, folder))
 
 
+def hires_by_job_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly hires per job name over all departments for the default year."""
+    return reports.hires_by_job_quarter(*_star(spark, folder))
+
+
 def departments_above_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Departments hiring above the mean per department id in the default year."""
     hires, departments, _ = _star(spark, folder)
