@@ -13,10 +13,11 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
@@ -29,9 +30,19 @@ _END = "\n"
 # Chunks of text whose tokens a worker remembers; it forgets all when full.
 REMEMBERED = 600_000
 
+# Stands between words that are searched together; words hold no ASCII white space.
+_BETWEEN = "\t"
+
 _NEVER = np.iinfo(np.int64).max
 
 
+def _per_word(ids: np.ndarray, owner: np.ndarray, words: int) -> list[tuple[int, ...]]:
+    """The ids of each word, given the word that each belongs to, in order."""
+    values = ids.tolist()
+    ends = np.cumsum(np.bincount(owner, minlength=words)).tolist()
+    return [tuple(values[start:end]) for start, end in zip([0, *ends], ends)]
+
+
 class Encoder:
     """Encodes text with a byte-level BPE definition in the JSON format of the tokenizers library.
 
@@ -64,7 +75,6 @@ class Encoder:
 
         self.tokens = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self._special.items()}
         self._ids = {inner(t): i for t, i in model["vocab"].items()}
-        self._longest = max(map(len, self._ids), default=1)
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self._ranks = {}
         parts = {}
@@ -73,9 +83,8 @@ class Encoder:
             self._ranks.setdefault((a, b), (rank, whole))
             parts.setdefault(whole, (a, b, rank))
         self._prepare_pairs(parts)
-        self._known: dict[str, tuple[list[int], ...]] = {}
-        self._words: dict[str, list[int]] = {}
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._known: dict[str, tuple[int, ...]] = {}
+        self._words: dict[str, tuple[int, ...]] = {}
 
     def _prepare_pairs(self, parts: dict[int, tuple[int, int, int]]) -> None:
         """Per token, the pieces at its right and left border, each with the merge that ends it."""
@@ -83,10 +92,8 @@ class Encoder:
         keys = np.fromiter((a * size + b for a, b in self._ranks), np.int64, len(self._ranks))
         order = np.argsort(keys)
         self._size = size
-        # Rank and result of each merge in one number, so that the smallest is the next merge.
-        self._merges = {pair: rank * size + whole for pair, (rank, whole) in self._ranks.items()}
         self._pair_keys = keys[order]
-        self._pair_ranks = np.fromiter((r for r, _ in self._ranks.values()), np.int64, len(self._ranks))[order]
+        self._pair_ranks, self._pair_wholes = np.array(list(self._ranks.values()), np.int64).reshape(-1, 2)[order].T
 
         def border(side: int) -> tuple[np.ndarray, np.ndarray]:
             chains = {}
@@ -117,7 +124,13 @@ class Encoder:
             clear = self._first_merge(a, b) >= rank
             for token, left, right, fine in zip(made, a.tolist(), b.tolist(), clear.tolist()):
                 sound[token] = fine and sound[left] and sound[right]
-        self._proposed = {t: i for t, i in self._ids.items() if sound[i]}
+        self._lengths = np.zeros(size, np.int64)
+        self._finder = Automaton()
+        for token, i in self._ids.items():
+            if sound[i] and token:
+                self._lengths[i] = len(token)
+                self._finder.add_word(token, i)
+        self._finder.make_automaton()
 
     def _first_merge(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The earliest merge across the border of each pair of tokens, while both pieces exist; else never."""
@@ -136,59 +149,73 @@ class Encoder:
                 first[rows[alive]] = np.minimum(first[rows[alive]], rank[alive])
         return first
 
-    def _propose(self, word: str) -> list[int] | None:
-        """Tokens by longest match; None when some character isn't in the vocabulary."""
-        ids, found, start, end = [], self._proposed, 0, len(word)
-        while start < end:
-            for stop in range(min(end, start + self._longest), start, -1):
-                token = found.get(word[start:stop])
-                if token is not None:
-                    break
-            else:
-                return None
-            ids.append(token)
-            start = stop
-        return ids
-
-    def _merge(self, word: str) -> list[int]:
-        """The tokens by the merges themselves, lowest rank and leftmost first."""
-        symbols = list(word)
-        if self._suffix and symbols:
-            symbols[-2:] = ["".join(symbols[-2:])]
-        ids = [self._ids[s] for s in symbols if s in self._ids]
-        merges, size = self._merges, self._size
-        while True:
-            found = list(map(merges.get, zip(ids, ids[1:]), repeat(_NEVER)))
-            best = min(found, default=_NEVER)
-            if best == _NEVER:
-                return ids
-            merged, start = [], 0
-            for _ in range(found.count(best)):
-                try:
-                    at = found.index(best, start)
-                except ValueError:  # the last occurrence overlapped one already merged
-                    break
-                merged += ids[start:at]
-                merged.append(best % size)
-                start = at + 2
-            ids = merged + ids[start:]
+    def _propose(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens by longest match, and the number of the word that each belongs to."""
+        found = self._finder.iter_long(_BETWEEN.join(words)) if len(self._finder) else ()
+        last, ids = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        return ids, np.searchsorted(ends, last, side="right")
+
+    def _merge(self, words: list[str]) -> list[tuple[int, ...]]:
+        """The tokens of each word by the merges themselves, lowest rank and leftmost first.
+
+        Each round does the next merge of every word that has one.
+        """
+        symbols = [[*w[:-2], w[-2:]] for w in words] if self._suffix else words
+        ids = np.fromiter(map(self._ids.get, chain.from_iterable(symbols), repeat(-1)), np.int64)
+        owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, symbols), np.int64, len(words)))
+        ids, owner = ids[ids >= 0], owner[ids >= 0]
+        finished = []
+        while len(ids) and len(self._pair_keys):
+            key = np.append(ids[:-1] * self._size + ids[1:], -1)
+            key[:-1][owner[:-1] != owner[1:]] = -1
+            at = np.minimum(np.searchsorted(self._pair_keys, key), len(self._pair_keys) - 1)
+            order = np.where(self._pair_keys[at] == key, self._pair_ranks[at] * len(ids) + np.arange(len(ids)), _NEVER)
+            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            following = np.minimum.reduceat(order, starts)
+            live = following < _NEVER
+            place = following[live] % len(ids)
+            ids[place] = self._pair_wholes[at[place]]
+            stays = np.repeat(live, np.diff(np.append(starts, len(ids))))
+            finished.append((ids[~stays], owner[~stays]))
+            stays[place + 1] = False
+            ids, owner = ids[stays], owner[stays]
+        finished.append((ids, owner))
+        ids, owner = (np.concatenate(x) for x in zip(*finished))
+        order = np.argsort(owner, kind="stable")
+        return _per_word(ids[order], owner[order], len(words))
 
     def _encode_words(self, words: list[str]) -> None:
         """Put the tokens of new words into the cache."""
-        proposals = {w: self._propose(w) for w in words}
-        pairs = {p for ids in proposals.values() if ids for p in zip(ids, ids[1:])} - self._compatible.keys()
-        if pairs:
-            a, b = np.array(list(pairs), np.int64).T
-            self._compatible.update(zip(pairs, (self._first_merge(a, b) == _NEVER).tolist()))
-        for word, ids in proposals.items():
-            fits = ids is not None and all(map(self._compatible.__getitem__, zip(ids, ids[1:])))
-            self._words[word] = ids if fits else self._merge(word)
+        ids, owner = self._propose(words)
+        left = np.flatnonzero(owner[1:] == owner[:-1])
+        pairs, which = np.unique(ids[left] * self._size + ids[left + 1], return_inverse=True)
+        clash = self._first_merge(pairs // self._size, pairs % self._size) < _NEVER
+        # A word with a character outside the vocabulary isn't covered by its tokens.
+        covered = np.bincount(owner, self._lengths[ids], len(words))
+        wrong = covered != np.fromiter(map(len, words), np.int64, len(words))
+        wrong[owner[left[clash[which]]]] = True
+        self._words.update(zip(words, _per_word(ids, owner, len(words))))
+        failing = [words[i] for i in np.flatnonzero(wrong)]
+        self._words.update(zip(failing, self._merge(failing)))
+
+    def _normalised(self, parts: list[str]) -> list[str]:
+        """Each part normalised, together where that leaves their borders intact."""
+        joined = " ".join(parts)
+        if len(parts) == 1:
+            return [self._normalise(joined)]
+        if not _OTHER_SPACES.search(joined):
+            normal = self._normalise(joined).split(" ")
+            if len(normal) == len(parts):
+                return normal
+        half = len(parts) // 2
+        return self._normalised(parts[:half]) + self._normalised(parts[half:])
 
     def _split_words(self, parts: list[str]) -> dict[str, list[str]]:
         """The words of each part, which holds no ASCII white space."""
-        normal = self._normalise(" ".join(parts)).split(" ")
-        if len(normal) != len(parts):  # some part holds other white space
-            normal = [self._normalise(p) for p in parts]
+        if not parts:
+            return {}
+        normal = self._normalised(parts)
         ends = np.cumsum([len(n) + 1 for n in normal])
         words: list[list[str]] = [[] for _ in parts]
         pieces = self._split(" ".join(normal))
@@ -199,29 +226,30 @@ class Encoder:
 
     def _encode_chunks(self, chunks: set[str]) -> None:
         """Put the tokens of new chunks (runs without white space) into the cache."""
-        special = self._special
-        split = {c: self._special_pattern.split(c) if self._special_pattern else [c] for c in chunks}
-        words = self._split_words(list({p for parts in split.values() for p in parts if p and p not in special}))
-        self._encode_words([w for w in {w for found in words.values() for w in found} if w not in self._words])
-        for chunk, parts in split.items():
-            ids: list[int] = []
-            for p in parts:
-                if p in special:
-                    ids.append(special[p])
-                elif p:
-                    for w in words[p]:
-                        ids += self._words[w]
-            self._known[chunk] = ids
+        special, pattern = self._special, self._special_pattern
+        mixed = {}
+        if pattern and pattern.search(" ".join(chunks)):
+            mixed = {c: [p for p in pattern.split(c) if p] for c in chunks if pattern.search(c)}
+        plain = chunks - mixed.keys()
+        words = self._split_words(list(plain.union(*mixed.values()) - special.keys() - {""}))
+        self._encode_words(list({w for found in words.values() for w in found} - self._words.keys()))
+        tokens = self._words
+
+        def joined(found: list[str]) -> tuple[int, ...]:
+            return tokens[found[0]] if len(found) == 1 else tuple(i for w in found for i in tokens[w])
+
+        self._known.update((c, joined(words[c]) if c else ()) for c in plain)
+        for chunk, parts in mixed.items():
+            self._known[chunk] = tuple(i for p in parts for i in ((special[p],) if p in special else joined(words[p])))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The token ids of each text."""
         split = [_SPACES.split(t) for t in texts]
         if len(self._known) > REMEMBERED:
-            for cache in (self._known, self._words, self._compatible):
-                cache.clear()
-        self._encode_chunks({c for chunks in split for c in chunks} - self._known.keys())
-        known = self._known
-        return [[i for c in chunks for i in known[c]] for chunks in split]
+            self._known.clear()
+            self._words.clear()
+        self._encode_chunks(set(chain.from_iterable(split)) - self._known.keys())
+        return [list(chain.from_iterable(map(self._known.__getitem__, chunks))) for chunks in split]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens joined by spaces, as the library joins them without a decoder."""
@@ -231,6 +259,9 @@ class Encoder:
 # Words never cross ASCII white space, so chunks between it can be encoded one by one.
 _SPACES = re.compile("[\t-\r ]+")
 
+# A normaliser may turn these into plain spaces or drop them.
+_OTHER_SPACES = re.compile(r"[^\S\t-\r ]")
+
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> Encoder:

@@ -132,7 +132,7 @@ def test_tokens_equal_the_library(spark, docs, nothing):
     library, rng = Tokenizer.from_file(path), random.Random(9)
     texts = ["".join(rng.choice("aabcdeehilnorst   's.,ÄéßΣ1\n") for _ in range(200)) for _ in range(60)]
     # Made up for the test: special tokens, joined and unspaced characters, odd white space and a very long word.
-    texts += ["İ ΣΑΣ áb x<|endoftext|>y 日本語 \x1c\xa0z 😀😀", "a" * 3001, "", None, "don't  we'll"]
+    texts += ["İ ΣΑΣ áb x<|endoftext|>y 日本語 \x1c\xa0z 😀😀", "a" * 3001, "", None, "don't  we'll", "a\x85b \x85 c\u3000d \u2003 e"]
     frame = spark.createDataFrame([(t, "old") for t in texts], "text string, ids string")
     for row in bpe.encode(frame, path).collect():
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
