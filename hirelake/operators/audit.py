@@ -14,7 +14,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import IntegralType, StringType, TimestampNTZType, TimestampType
 
 from hirelake.functions.times import parse_whole_second_text
 from hirelake.specs import TableSpec
@@ -89,11 +89,11 @@ def constraint_audit(tables: Iterable[tuple[DataFrame, TableSpec]]) -> DataFrame
 
 
 def record_violation(df: DataFrame, spec: TableSpec) -> Column:
-    """True for a snapshot record that breaks a rule: a null field, text over its width, a bad time text."""
+    """True for a snapshot record that breaks a rule: a null field, a number too large for its column, text over its width, a bad time text."""
     checks = []
     for c in spec.columns:
         v = _field(df, spec, c.name)
-        checks.append(v.isNull())
+        checks.append(v.try_cast(c.dtype).isNull() if isinstance(c.dtype, IntegralType) else v.isNull())
         if isinstance(c.dtype, StringType) and c.width is not None:
             checks.append(F.length(v) > c.width)
         if _is_time(c.dtype):

@@ -19,6 +19,7 @@ from hirelake.operators.cleaning import (
     REJECTED,
     VALID,
     bad_flags,
+    classify_lines,
     line_status,
     missing_flags,
 )
@@ -81,6 +82,23 @@ def bad_value_report(lines: DataFrame, spec: TableSpec, markers=NULL_MARKERS) ->
     )
 
 
+def quarterly_count_revisions(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """How each quarter's hire count grew: ``year, quarter, landed_month, n_new, n_total``.
+
+    Counts the loadable lines, repeats included, by the quarter of their hire
+    time and the month in which they landed; ``n_total`` adds up to that month.
+    """
+    valid = classify_lines(lines, spec).where(F.col("status") == VALID)
+    hired = F.col("typed.fecha")
+    counts = valid.groupBy(
+        F.year(hired).alias("year"),
+        F.quarter(hired).alias("quarter"),
+        F.trunc("landed_at", "month").alias("landed_month"),
+    ).agg(F.count(F.lit(1)).alias("n_new"))
+    so_far = Window.partitionBy("year", "quarter").orderBy("landed_month")
+    return counts.withColumn("n_total", F.sum("n_new").over(so_far))
+
+
 def duplicate_ids(table: DataFrame, key: str = "id") -> DataFrame:
     """Ids on two or more rows: ``n_rows`` rows carry it, ``n_versions`` of them are distinct rows.
 

@@ -15,11 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.audit import restore_check, snapshot_rows
+from hirelake.operators.history import snapshot_at
 from hirelake.operators.snapshot import DATE_HINTS, snapshot_records
 from hirelake.session import run_id
 from hirelake.sources.avro import write_avro
@@ -92,6 +94,18 @@ def restore_table(warehouse: Warehouse, spec: TableSpec, snapshot: DataFrame | N
     return RestoreResult(spec.name, RESTORED, n_records, n_violations, n_repeated)
 
 
+def restore_from_point(
+    warehouse: Warehouse, spec: TableSpec, log: DataFrame, records: DataFrame, point: datetime
+) -> RestoreResult:
+    """Restore a table from its latest complete snapshot taken at or before ``point``.
+
+    ``log`` lists the snapshots and ``records`` holds theirs, by ``backup_id``.
+    Without such a snapshot, or when a record fails, the table stays as it is.
+    """
+    found = snapshot_at(log, spec.name, point)
+    return restore_table(warehouse, spec, None if found is None else records.where(F.col("backup_id") == found))
+
+
 def restore_tables(
     warehouse: Warehouse,
     snapshots: Mapping[str, DataFrame | None],

@@ -43,7 +43,7 @@ from hirelake.sources.files import path_exists, remove_own_folder
 from hirelake.sources.landed import read_landed
 from hirelake.sources.warehouse import Warehouse
 from hirelake.sources.zones import read_zone, write_zone
-from hirelake.specs import PRESETS, TableSpec
+from hirelake.specs import NULL_MARKERS, PRESETS, TableSpec
 
 LOADED = "loaded"
 FAILED = "failed"
@@ -98,12 +98,19 @@ def results_frame(spark: SparkSession, results: Sequence[LoadResult]) -> DataFra
     return spark.createDataFrame([tuple(asdict(r).values()) for r in results], LOAD_RESULT_SCHEMA)
 
 
-def stage_lines(spark: SparkSession, spec: TableSpec, lines: DataFrame, stage_path: str) -> tuple[DataFrame, dict]:
+def stage_lines(
+    spark: SparkSession,
+    spec: TableSpec,
+    lines: DataFrame,
+    stage_path: str,
+    markers: Sequence[str] = NULL_MARKERS,
+    width_unit: str = "chars",
+) -> tuple[DataFrame, dict]:
     """Classify ``lines`` and write them to ``stage_path`` partitioned by status.
 
     Returns the staged lines and the observed counts ``n_read``, ``n_rejected``, ``n_bad``.
     """
-    classified = classify_lines(lines, spec)
+    classified = classify_lines(lines, spec, markers, width_unit)
     obs = Observation(f"load_{spec.name}_{run_id()}")
     status = F.col("status")
     classified.observe(
@@ -126,21 +133,25 @@ def load_lines(
     zones: Zones,
     on_bad_value: str = FAIL,
     batch: str | None = None,
+    markers: Sequence[str] = NULL_MARKERS,
+    width_unit: str = "chars",
 ) -> LoadResult:
     """Load one table's landed lines (its file columns as text, ``overflow`` optional).
 
     ``batch`` names the table batch the rows are appended as; loading the same
-    batch again replaces it rather than appending twice.
+    batch again replaces it rather than appending twice. A field is missing when
+    it is null or one of ``markers``. Text is cut to its column's width, counted
+    in ``chars`` or, as some warehouses do, in UTF-8 ``bytes``.
     """
     if on_bad_value not in (FAIL, REJECT):
         raise ValueError(f"on_bad_value must be {FAIL!r} or {REJECT!r}")
     warehouse.create_if_absent(spec)
     stage = f"{work_root(spark)}/hirelake/staging/{spec.name}-{run_id()}"
     try:
-        staged, counts = stage_lines(spark, spec, lines, stage)
+        staged, counts = stage_lines(spark, spec, lines, stage, markers, width_unit)
         status = F.col("status")
         quarantined = [REJECTED, BAD] if on_bad_value == REJECT else [REJECTED]
-        write_zone(staged.where(status.isin(quarantined)).select(quarantine_columns(spec)), zones.rejects(spec.name))
+        write_zone(staged.where(status.isin(quarantined)).select(quarantine_columns(spec, markers)), zones.rejects(spec.name))
         n_read, n_rejected, n_bad = counts["n_read"], counts["n_rejected"], counts["n_bad"]
         valid = staged.where(status == VALID)
         write_zone(valid.select(clean_columns(spec)), zones.clean(spec.name))
@@ -152,6 +163,48 @@ def load_lines(
         remove_own_folder(spark, stage)
 
 
+def merge_lines(spark: SparkSession, warehouse: Warehouse, spec: TableSpec, lines: DataFrame, zones: Zones) -> LoadResult:
+    """Merge landed lines into a table by key, so that a re-sent or corrected line replaces its row.
+
+    ``lines`` also names each line's ``landed_at``, ``src_file`` and ``line_no``.
+    The newest valid line of a key gives its one row, in place of all rows that
+    the table held under it. Other rows stay as they are. Incomplete and bad lines
+    are quarantined. The table switches to the merged rows once they are complete.
+    """
+    warehouse.create_if_absent(spec)
+    stage = f"{work_root(spark)}/hirelake/staging/{spec.name}-{run_id()}"
+    try:
+        staged, counts = stage_lines(spark, spec, lines, stage)
+        invalid = staged.where(F.col("status") != VALID)
+        write_zone(invalid.select(quarantine_columns(spec)), zones.rejects(spec.name))
+        newest = (
+            staged.where(F.col("status") == VALID)
+            .groupBy(F.col(f"typed.{spec.key}").alias("_key"))
+            .agg(F.max(F.struct("landed_at", "src_file", "line_no", "typed"))["typed"].alias("row"))
+        )
+        others = warehouse.table(spec.name).join(newest, F.col(spec.key) == F.col("_key"), "left_anti")
+        warehouse.replace(spec, others.select(*spec.names).union(newest.select("row.*")))
+        n_read, n_rejected, n_bad = counts["n_read"], counts["n_rejected"], counts["n_bad"]
+        return LoadResult(spec.name, LOADED, n_read, n_rejected, n_bad, n_read - n_rejected - n_bad)
+    finally:
+        remove_own_folder(spark, stage)
+
+
+def repair_duplicates(warehouse: Warehouse, spec: TableSpec, quarantine: str) -> None:
+    """Give a table its primary key back after loads that ran twice.
+
+    Equal rows of a key become one. A key with different rows can't be decided
+    from the table, so all its rows go to a new Parquet folder ``quarantine``,
+    which is written before the table changes.
+    """
+    rows = warehouse.table(spec.name)
+    whole = F.struct(*spec.names)
+    per_key = rows.groupBy(F.col(spec.key).alias("_key")).agg(F.min(whole).alias("low"), F.max(whole).alias("high"))
+    undecided = per_key.where("low <> high")
+    rows.join(undecided, F.col(spec.key).eqNullSafe(F.col("_key")), "left_semi").write.parquet(quarantine)
+    warehouse.replace(spec, per_key.where("low = high").select("low.*"))
+
+
 def load_tables(
     spark: SparkSession,
     warehouse: Warehouse,

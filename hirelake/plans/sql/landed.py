@@ -245,7 +245,24 @@ SELECT table_name,
 FROM runs ORDER BY k"""
 )
 
+MERGE_HIRES_FILES = HIRES_LINES + """, newest AS (
+    SELECT * FROM classified WHERE valid
+    QUALIFY row_number() OVER (PARTITION BY v_id ORDER BY landed_at DESC, src_file DESC, line_no DESC) = 1
+)
+SELECT v_id AS id, substr(name, 1, 255) AS name, v_dt AS fecha, v_dep AS departament_id, v_job AS job_id FROM newest
+UNION ALL
+SELECT id, name, fecha, departament_id, job_id FROM hired_employees WHERE id NOT IN (SELECT v_id FROM newest)"""
+
+QUARTERLY_COUNT_REVISIONS = HIRES_LINES + """, counts AS (
+    SELECT CAST(year(v_dt) AS INT) AS year, CAST(quarter(v_dt) AS INT) AS quarter,
+           CAST(date_trunc('month', landed_at) AS DATE) AS landed_month, count(*) AS n_new
+    FROM classified WHERE valid GROUP BY ALL
+)
+SELECT *, CAST(sum(n_new) OVER (PARTITION BY year, quarter ORDER BY landed_month) AS BIGINT) AS n_total FROM counts"""
+
 STATEMENTS = {
+    "merge_hires_files": MERGE_HIRES_FILES,
+    "quarterly_count_revisions": QUARTERLY_COUNT_REVISIONS,
     "load_hiring_files": LOAD_HIRING_FILES,
     "resent_hire_files": RESENT_HIRE_FILES,
     "hire_time_lag_by_file": HIRE_TIME_LAG_BY_FILE,

@@ -10,10 +10,11 @@ touch the input folder and several runs never collide.
 from __future__ import annotations
 
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators import audit, diagnostics, snapshot
+from hirelake.operators import audit, diagnostics, history, snapshot
 from hirelake.plans import backup, report_docs, reports
 from hirelake.plans.load import (
     FAIL,
@@ -25,6 +26,8 @@ from hirelake.plans.load import (
     load_lines,
     load_tables,
     load_tables_resumable,
+    merge_lines,
+    repair_duplicates,
     results_frame,
 )
 from hirelake.session import scratch_path
@@ -199,6 +202,32 @@ def raw_to_above_mean_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.departments_above_mean(wh.table("hired_employees"), wh.table("departments"))
 
 
+# Null markers of a feed in which NA and None are names of people.
+FEW_MARKERS = ("NULL", "N/A")
+
+
+def load_hires_with_options(spark: SparkSession, folder: str) -> DataFrame:
+    """hired_employees after a load with few null markers and names cut to 255 bytes, bad lines quarantined."""
+    wh, zones, _ = _fresh_run(spark)
+    lines = read_table(spark, folder, "raw_hired_employees")
+    load_lines(spark, wh, HIRED_EMPLOYEES, lines, zones, REJECT, markers=FEW_MARKERS, width_unit="bytes")
+    return wh.table("hired_employees")
+
+
+def merge_hires_files(spark: SparkSession, folder: str) -> DataFrame:
+    """hired_employees after merging the raw hires lines into it by id."""
+    wh, _, root = _live_warehouse(spark, folder, ("hired_employees",))
+    merge_lines(spark, wh, HIRED_EMPLOYEES, read_table(spark, folder, "raw_hired_employees"), Zones(f"{root}/landing"))
+    return wh.table("hired_employees")
+
+
+def repair_duplicate_hires(spark: SparkSession, folder: str) -> DataFrame:
+    """hired_employees with one row per id, ids with different rows quarantined."""
+    wh, _, root = _live_warehouse(spark, folder, ("hired_employees",))
+    repair_duplicates(wh, HIRED_EMPLOYEES, f"{root}/quarantine")
+    return wh.table("hired_employees")
+
+
 # Diagnostics and audits ------------------------------------------------------
 
 
@@ -217,6 +246,11 @@ def bad_value_report(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.bad_value_report(read_table(spark, folder, "raw_hired_employees"), HIRED_EMPLOYEES)
 
 
+def quarterly_count_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each quarter's hire count grew as files landed."""
+    return diagnostics.quarterly_count_revisions(read_table(spark, folder, "raw_hired_employees"), HIRED_EMPLOYEES)
+
+
 def resent_hire_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed hires files that exactly repeat an earlier landed file."""
     return diagnostics.resent_files(read_table(spark, folder, "raw_hired_employees"), HIRED_EMPLOYEES.file_names + ["overflow"])
@@ -326,6 +360,33 @@ def restore_jobs_table(spark: SparkSession, folder: str) -> DataFrame:
     return _restored(spark, folder, "jobs")
 
 
+# Records of the logged snapshots of each table.
+BACKUP_TABLES = {"jobs": "jobs_backups", "departments": "departments_backups", "hired_employees": "hires_backups"}
+
+# The moment to which a restore from an earlier snapshot goes back by default.
+RESTORE_POINT = datetime(2023, 1, 1)
+
+
+def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete snapshot of each table with its time and record count."""
+    records = {t: read_table(spark, folder, name) for t, name in BACKUP_TABLES.items()}
+    return history.snapshot_history(read_table(spark, folder, "backup_log"), records)
+
+
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires added, removed or changed from each snapshot to the next."""
+    log, records = (read_table(spark, folder, t) for t in ("backup_log", "hires_backups"))
+    return history.snapshot_changes(log, records, "hired_employees")
+
+
+def restore_from_point(spark: SparkSession, folder: str, point: datetime = RESTORE_POINT) -> DataFrame:
+    """hired_employees after restoring it from its latest complete snapshot up to ``point``."""
+    wh, _, _ = _live_warehouse(spark, folder, ("hired_employees",))
+    log, records = (read_table(spark, folder, t) for t in ("backup_log", "hires_backups"))
+    backup.restore_from_point(wh, HIRED_EMPLOYEES, log, records, point)
+    return wh.table("hired_employees")
+
+
 def backup_restore_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Back hired_employees up and restore it straight away; what a snapshot keeps."""
     wh, store, _ = _live_warehouse(spark, folder, ("hired_employees",))
