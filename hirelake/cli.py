@@ -4,8 +4,8 @@ Actions:
 
 * ``LOAD``: load landed ``jobs*.csv``, ``departments*.csv`` and
   ``hired_employees*.csv`` from ``--landing`` into the warehouse, writing
-  clean and reject zones under ``--zones``. With ``--resume``, tables already
-  loaded from the same files are skipped.
+  clean and reject zones under ``--zones``. With ``--resume``, files
+  that an earlier load took, by name, are left out.
 * ``BACKUP``: snapshot jobs, departments and hired_employees under ``--backup``.
 * ``RESTORE``: replace the tables named by ``--tables`` (a JSON list) from
   their latest snapshots under ``--backup``.
@@ -29,10 +29,11 @@ from hirelake.plans import load as load_plan
 from hirelake.plans import report_docs
 from hirelake.plans.reports import DEFAULT_YEAR
 from hirelake.session import apply_recommended_conf
-from hirelake.sources.files import glob_files, path_exists
+from hirelake.sources.files import path_exists
 from hirelake.sources.json_docs import write_json_document
 from hirelake.sources.snapshots import SnapshotStore
 from hirelake.sources.warehouse import Warehouse
+from hirelake.specs import NULL_MARKERS
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -43,7 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--landing", help="folder of landed CSV files (LOAD)")
     p.add_argument("--zones", help="folder for the clean and reject zones (LOAD)")
     p.add_argument("--on-bad-value", choices=[load_plan.FAIL, load_plan.REJECT], default=load_plan.FAIL)
-    p.add_argument("--resume", action="store_true", help="skip tables already loaded from the same files")
+    p.add_argument("--null-marker", action="append", help="text that means a missing field, instead of the usual ones; may repeat")
+    p.add_argument("--width-unit", choices=["chars", "bytes"], default="chars", help="how column widths are counted")
+    p.add_argument("--resume", action="store_true", help="load only files that no earlier load took")
     p.add_argument("--backup", help="snapshot root folder (BACKUP, RESTORE)")
     p.add_argument("--tables", default="[]", help="JSON list of tables to restore (RESTORE)")
     p.add_argument("--report", choices=["quarterly", "above-mean"], default="quarterly")
@@ -70,14 +73,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if not path_exists(spark, args.landing):
             results = [load_plan.LoadResult(t, load_plan.NOT_RUN) for t in load_plan.LOAD_ORDER]
         else:
-            sources = {}
-            for table, lines in load_plan.landed_sources(spark, args.landing).items():
-                pattern = f"{args.landing.rstrip('/')}/{load_plan.LANDED_FILES[table]}"
-                files = glob_files(spark, pattern)
-                sources[table] = (";".join(f"{p}:{n}:{t}" for p, n, t in files), lines)
+            sources = load_plan.landed_sources(spark, args.landing)
             journal = load_plan.LoadJournal(spark, f"{args.location.rstrip('/')}/_load_journal")
             results = load_plan.load_tables_resumable(
-                spark, wh, sources, zones, journal, args.on_bad_value, skip_loaded=args.resume
+                spark,
+                wh,
+                sources,
+                zones,
+                journal,
+                args.on_bad_value,
+                skip_loaded=args.resume,
+                markers=args.null_marker or NULL_MARKERS,
+                width_unit=args.width_unit,
             )
         _emit(results)
         return 1 if any(r.status == load_plan.FAILED for r in results) else 0

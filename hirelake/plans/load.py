@@ -22,7 +22,6 @@ table's load ends.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -135,13 +134,15 @@ def load_lines(
     batch: str | None = None,
     markers: Sequence[str] = NULL_MARKERS,
     width_unit: str = "chars",
+    file_counts: str | None = None,
 ) -> LoadResult:
     """Load one table's landed lines (its file columns as text, ``overflow`` optional).
 
     ``batch`` names the table batch the rows are appended as; loading the same
     batch again replaces it rather than appending twice. A field is missing when
     it is null or one of ``markers``. Text is cut to its column's width, counted
-    in ``chars`` or, as some warehouses do, in UTF-8 ``bytes``.
+    in ``chars`` or, as some warehouses do, in UTF-8 ``bytes``. ``file_counts`` is
+    a folder for the line counts of each ``src_file``, written once the rows are appended.
     """
     if on_bad_value not in (FAIL, REJECT):
         raise ValueError(f"on_bad_value must be {FAIL!r} or {REJECT!r}")
@@ -157,7 +158,13 @@ def load_lines(
         write_zone(valid.select(clean_columns(spec)), zones.clean(spec.name))
         if n_bad and on_bad_value == FAIL:
             return LoadResult(spec.name, FAILED, n_read, n_rejected, n_bad, 0)
-        warehouse.append(spec, valid.select("typed.*"), batch)
+        batch = warehouse.append(spec, valid.select("typed.*"), batch)
+        if file_counts:
+            staged.groupBy("src_file").agg(
+                F.count(F.lit(1)).alias("n_read"),
+                F.count_if(status != VALID).alias("n_quarantined"),
+                F.count_if(status == VALID).alias("n_appended"),
+            ).withColumn("batch", F.lit(batch)).write.mode("overwrite").parquet(file_counts)
         return LoadResult(spec.name, LOADED, n_read, n_rejected, n_bad, n_read - n_rejected - n_bad)
     finally:
         remove_own_folder(spark, stage)
@@ -288,91 +295,104 @@ def load_staged(spark: SparkSession, warehouse: Warehouse, spec: TableSpec, zone
 
 # Resuming a load that stopped part way ---------------------------------------
 
-JOURNAL_SCHEMA = (
-    "table_name string, source string, status string, n_loaded bigint, run string, batch string, recorded bigint"
-)
-STARTED = "started"
+BATCH_SCHEMA = "table_name string, run_no int, batch string, finished boolean"
+FILES_SCHEMA = "src_file string, n_read bigint, n_quarantined bigint, n_appended bigint, batch string"
 
 
 class LoadJournal:
-    """What each table load did, kept as a small Parquet folder.
+    """Which landed files each load took, kept as small Parquet folders.
 
-    A table load records ``started`` with its batch name before it appends and
-    ``loaded`` (or ``failed``) after. A later run skips tables whose source is
-    recorded as loaded; a table whose load started but never finished is
-    loaded again under the same batch name, which replaces the rows that
-    load may have appended instead of adding them twice.
+    A table load records its batch before it appends, then the counts of each
+    file, then that the batch is finished. Only files of finished batches count
+    as taken. A load that stopped in between is done again under its batch name,
+    which replaces the rows that it may have appended instead of adding them twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def entries(self) -> dict[tuple[str, str], tuple[set[str], str | None]]:
-        """Per ``(table_name, source)``: the statuses recorded and the batch of an unfinished start."""
-        if not path_exists(self.spark, self.path):
-            return {}
-        rows = self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.path).select(
-            "table_name", "source", "status", "batch", "recorded"
-        ).collect()
-        out: dict[tuple[str, str], tuple[set[str], str | None]] = {}
-        for r in sorted(rows, key=lambda r: r["recorded"]):
-            statuses, batch = out.get((r["table_name"], r["source"]), (set(), None))
-            statuses.add(r["status"])
-            if r["status"] == STARTED:
-                batch = r["batch"]
-            elif r["status"] in (LOADED, FAILED):
-                batch = None
-            out[(r["table_name"], r["source"])] = (statuses, batch)
-        return out
-
-    def loaded(self) -> set[tuple[str, str]]:
-        """``(table_name, source)`` pairs recorded as loaded."""
-        return {k for k, (statuses, _) in self.entries().items() if LOADED in statuses}
-
-    def record(self, table: str, source: str, status: str, run: str, batch: str, n_loaded: int | None = None) -> None:
-        self.spark.createDataFrame(
-            [(table, source, status, n_loaded, run, batch, time.time_ns())], JOURNAL_SCHEMA
-        ).write.mode("append").parquet(self.path)
+    def _batches(self) -> DataFrame:
+        path = f"{self.path}/batches"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], BATCH_SCHEMA)
+        return self.spark.read.schema(BATCH_SCHEMA).parquet(path)
+
+    def record(self, table: str, run_no: int, batch: str, finished: bool) -> None:
+        """Note that a batch of ``table`` starts or is finished."""
+        row = self.spark.createDataFrame([(table, run_no, batch, finished)], BATCH_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.path}/batches")
+
+    def next_run(self) -> int:
+        """The number of a new run, from 1."""
+        return (self._batches().agg(F.max("run_no")).first()[0] or 0) + 1
+
+    def unfinished(self, table: str) -> str | None:
+        """The batch of a load of ``table`` that started but never finished."""
+        per_batch = self._batches().where(F.col("table_name") == table).groupBy("batch").agg(F.bool_or("finished").alias("done"))
+        return per_batch.where("NOT done").agg(F.max("batch")).first()[0]
+
+    def files_path(self, batch: str) -> str:
+        """Where the file counts of a batch are kept."""
+        return f"{self.path}/files/{batch}"
+
+    def history(self) -> DataFrame:
+        """``run_no, table_name, src_file, n_read, n_quarantined, n_appended`` for each file taken."""
+        root = f"{self.path}/files"
+        files = self.spark.createDataFrame([], FILES_SCHEMA)
+        if path_exists(self.spark, root):
+            files = self.spark.read.schema(FILES_SCHEMA).option("recursiveFileLookup", "true").parquet(root)
+        return (
+            files.join(self._batches().where("finished"), "batch")
+            .select("run_no", "table_name", "src_file", "n_read", "n_quarantined", "n_appended")
+        )
 
 
 def load_tables_resumable(
     spark: SparkSession,
     warehouse: Warehouse,
-    sources: Mapping[str, tuple[str, DataFrame]],
+    sources: Mapping[str, DataFrame],
     zones: Zones,
     journal: LoadJournal,
     on_bad_value: str | Mapping[str, str] = FAIL,
     order: Sequence[str] = LOAD_ORDER,
     skip_loaded: bool = True,
+    markers: Sequence[str] = NULL_MARKERS,
+    width_unit: str = "chars",
 ) -> list[LoadResult]:
-    """Like :func:`load_tables`, journaling each table load; with ``skip_loaded`` it resumes.
+    """Like :func:`load_tables`, journaling each file; with ``skip_loaded`` only files not taken yet are loaded.
 
-    ``sources`` maps a table to ``(source id, lines)``; the source id names the
-    input (for example its files), so new files are loaded while files already
-    loaded are not. Skipped tables get status ``skipped``. A load that started
-    but never finished is redone under its batch name, so it lands exactly once.
+    Files are told apart by ``src_file``; lines without that column count as one
+    file named like their table. A table without new files gets status
+    ``skipped``. A load that started but never finished lands exactly once.
     """
-    entries = journal.entries()
-    run = run_id()
+    run_no = journal.next_run()
     results: list[LoadResult] = []
     failed = False
     for name in order:
         if name not in sources:
             continue
-        source, lines = sources[name]
-        statuses, unfinished = entries.get((name, source), (set(), None))
-        if skip_loaded and LOADED in statuses:
-            results.append(LoadResult(name, SKIPPED))
-            continue
+        lines = sources[name]
+        if "src_file" not in lines.columns:
+            lines = lines.withColumn("src_file", F.lit(name))
+        if skip_loaded:
+            taken = journal.history().where(F.col("table_name") == name).select("src_file")
+            lines = lines.join(taken, "src_file", "left_anti")
+            if lines.isEmpty():
+                warehouse.create_if_absent(PRESETS[name])
+                results.append(LoadResult(name, SKIPPED))
+                continue
         if failed:
             results.append(LoadResult(name, NOT_RUN))
             continue
-        batch = unfinished or run_id()
-        journal.record(name, source, STARTED, run, batch)
+        batch = journal.unfinished(name) or run_id()
+        journal.record(name, run_no, batch, finished=False)
         policy = on_bad_value if isinstance(on_bad_value, str) else on_bad_value.get(name, FAIL)
-        result = load_lines(spark, warehouse, PRESETS[name], lines, zones, policy, batch)
-        journal.record(name, source, result.status, run, batch, result.n_loaded)
-        results.append(result)
+        result = load_lines(
+            spark, warehouse, PRESETS[name], lines, zones, policy, batch, markers, width_unit, journal.files_path(batch)
+        )
         failed = result.status == FAILED
+        if not failed:
+            journal.record(name, run_no, batch, finished=True)
+        results.append(result)
     return results

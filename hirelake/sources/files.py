@@ -35,15 +35,6 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(hpath)]
 
 
-def glob_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
-    """``(path, size, modification time)`` of the files matching a glob, sorted by path."""
-    fs, hpath = _fs_and_path(spark, pattern)
-    found = fs.globStatus(hpath) or []
-    return sorted(
-        (st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())) for st in found if st.isFile()
-    )
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder; the target's parent is created first."""
     fs, src = _fs_and_path(spark, source)

@@ -436,7 +436,7 @@ def resume_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """
     wh, zones, root = _fresh_run(spark)
     journal = LoadJournal(spark, f"{root}/load_journal")
-    sources = {t: (f"{folder.rstrip('/')}/{r}.parquet", read_table(spark, folder, r)) for t, r in RAW_TABLES.items()}
+    sources = _raw_sources(spark, folder)
     load_tables_resumable(spark, wh, sources, zones, journal, FAIL)
     second = load_tables_resumable(spark, wh, sources, zones, journal, REJECT)
     counts = {t: wh.table(t).count() for t in LOAD_ORDER if wh.exists(t)}

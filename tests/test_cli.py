@@ -23,7 +23,7 @@ def test_load_backup_restore_report(spark, scratch, capsys):
     common = ["--database", db, "--location", str(root / "warehouse")]
     assert main(["LOAD", *common, "--landing", str(landing), "--zones", str(root / "zones")], spark) == 1
     assert main(["LOAD", *common, "--landing", str(landing), "--zones", str(root / "zones"),
-                 "--resume", "--on-bad-value", "reject"], spark) == 0
+                 "--resume", "--on-bad-value", "reject", "--null-marker", "NULL", "--width-unit", "bytes"], spark) == 0
     lines = [json.loads(x) for x in capsys.readouterr().out.splitlines()]
     assert [(x["table_name"], x["status"]) for x in lines[-3:]] == [
         ("jobs", "skipped"), ("departments", "skipped"), ("hired_employees", "loaded")

@@ -20,6 +20,8 @@ from hirelake.plans.load import (
     load_lines,
     load_staged,
     load_tables_resumable,
+    merge_lines,
+    repair_duplicates,
 )
 from hirelake.sources.landed import read_landed
 from hirelake.sources.warehouse import fresh_warehouse
@@ -125,7 +127,7 @@ def test_load_action_and_resume(spark, scratch):
     assert load_landing(spark, wh, f"{scratch}/nowhere", zones)[0].status == "not_run"
     # Resuming skips the tables already loaded from the same source.
     journal = LoadJournal(spark, f"{scratch}/journal")
-    sources = {t: (f"{landing}/{t}", read_landed(spark, f"{landing}/{t}*.csv", spec.file_names, False))
+    sources = {t: read_landed(spark, f"{landing}/{t}*.csv", spec.file_names, False)
                for t, spec in (("jobs", JOBS), ("departments", DEPARTMENTS), ("hired_employees", HIRED_EMPLOYEES))}
     wh2 = fresh_warehouse(spark, f"{scratch}/wh2")
     first = load_tables_resumable(spark, wh2, sources, zones, journal, FAIL)
@@ -176,14 +178,76 @@ def test_resume_after_crash_between_append_and_journal_loads_once(spark, scratch
     zones = Zones(f"{scratch}/zones")
     journal = LoadJournal(spark, f"{scratch}/journal")
     # A load that appended its rows but stopped before recording that it finished.
-    journal.record("hired_employees", "src-1", "started", "run-0", "b-0")
+    journal.record("hired_employees", 1, "b-0", finished=False)
     load_lines(spark, wh, HIRED_EMPLOYEES, lines, zones, FAIL, batch="b-0")
     assert wh.table("hired_employees").count() == 4
-    results = load_tables_resumable(spark, wh, {"hired_employees": ("src-1", lines)}, zones, journal)
+    results = load_tables_resumable(spark, wh, {"hired_employees": lines}, zones, journal)
     assert [r.status for r in results] == [LOADED]
     assert wh.table("hired_employees").count() == 4
-    again = load_tables_resumable(spark, wh, {"hired_employees": ("src-1", lines)}, zones, journal)
+    again = load_tables_resumable(spark, wh, {"hired_employees": lines}, zones, journal)
     assert [r.status for r in again] == [SKIPPED]
     # Without resuming, a second run appends again.
-    load_tables_resumable(spark, wh, {"hired_employees": ("src-1", lines)}, zones, journal, skip_loaded=False)
+    load_tables_resumable(spark, wh, {"hired_employees": lines}, zones, journal, skip_loaded=False)
     assert wh.table("hired_employees").count() == 8
+
+
+def test_resume_takes_only_new_files(spark, scratch):
+    folder = _land(scratch, "hired_employees_1.csv", "1,Ana,2021-01-15,1,1\n2,Bo,2021-05-01,1,2\n")
+    wh, zones = fresh_warehouse(spark, f"{scratch}/wh"), Zones(f"{scratch}/zones")
+    journal = LoadJournal(spark, f"{scratch}/journal")
+
+    def run():
+        lines = read_landed(spark, f"{folder}/*.csv", HIRED_EMPLOYEES.file_names, False)
+        return load_tables_resumable(spark, wh, {"hired_employees": lines}, zones, journal, REJECT)[0].status
+
+    assert run() == LOADED
+    _land(scratch, "hired_employees_2.csv", "3,Cy,2021-08-01,2,1\n4,Di,yesterday,2,1\n")
+    assert [run(), run()] == [LOADED, SKIPPED]
+    assert sorted(r["id"] for r in wh.table("hired_employees").collect()) == [1, 2, 3]
+    assert sorted(map(tuple, journal.history().collect())) == [
+        (1, "hired_employees", "hired_employees_1.csv", 2, 0, 2),
+        (2, "hired_employees", "hired_employees_2.csv", 2, 1, 1),
+    ]
+
+
+def test_merge_keeps_the_newest_line_of_an_id(spark, scratch):
+    # Made-up hires: id 1 is sent three times, id 2 isn't sent again, id 3 only as a bad line.
+    wh = fresh_warehouse(spark, f"{scratch}/wh")
+    old = [(1, "Old", "2020-01-01"), (1, "Older", "2020-01-01"), (2, "Bo", "2020-01-01"), (2, "Bo", "2020-01-01"), (3, "Cy", "2020-01-01")]
+    table = spark.createDataFrame(old, "id long, name string, day string")
+    wh.append(HIRED_EMPLOYEES, table.selectExpr("id", "name", "cast(day as timestamp_ntz) fecha", "1 departament_id", "1 job_id"))
+    sent = [
+        ("a.csv", 1, "2021-01-02", "1", "First"), ("b.csv", 1, "2021-01-02", "1.0", "Second"),
+        ("b.csv", 2, "2021-01-02", " 1 ", "Third"), ("z.csv", 9, "2021-01-01", "1", "Early"), ("b.csv", 3, "2021-01-02", "3x", "Bad"),
+    ]
+    lines = spark.createDataFrame(sent, "src_file string, line_no long, landed_at string, id string, name string").selectExpr(
+        "*", "'2021-01-01' datetime", "'1' deparment_id", "'1' job_id"
+    )
+    for _ in range(2):
+        merge_lines(spark, wh, HIRED_EMPLOYEES, lines, Zones(f"{scratch}/zones"))
+        got = sorted((r["id"], r["name"]) for r in wh.table("hired_employees").collect())
+        assert got == [(1, "Third"), (2, "Bo"), (2, "Bo"), (3, "Cy")]
+
+
+def test_repair_keeps_equal_rows_once_and_quarantines_the_rest(spark, scratch):
+    wh = fresh_warehouse(spark, f"{scratch}/wh")
+    rows = [(1, "Ana"), (1, "Ana"), (2, "Bo"), (3, "Cy"), (3, "Cy "), (3, "Cy")]
+    table = spark.createDataFrame(rows, "id long, name string")
+    wh.append(HIRED_EMPLOYEES, table.selectExpr("*", "timestamp_ntz'2020-01-01' fecha", "1 departament_id", "1 job_id"))
+    repair_duplicates(wh, HIRED_EMPLOYEES, f"{scratch}/quarantine")
+    assert sorted((r["id"], r["name"]) for r in wh.table("hired_employees").collect()) == [(1, "Ana"), (2, "Bo")]
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 3
+
+
+def test_load_options_change_missing_fields_and_width(spark, scratch):
+    # Made-up names: two look like null markers, one is longer in bytes than in characters.
+    rows = [("1", "None", "1"), ("2", "NA", "1"), ("3", "é" * 200, "1"), ("4", "NULL", "1"), ("5", "Ana", "None")]
+    lines = spark.createDataFrame(rows, "id string, name string, job_id string").selectExpr(
+        "*", "'2021-01-01' datetime", "'1' deparment_id"
+    )
+    wh = fresh_warehouse(spark, f"{scratch}/wh")
+    result = load_lines(
+        spark, wh, HIRED_EMPLOYEES, lines, Zones(f"{scratch}/zones"), REJECT, markers=("NULL", "N/A"), width_unit="bytes"
+    )
+    assert (result.n_rejected, result.n_bad, result.n_loaded) == (1, 1, 3)
+    assert {r["id"]: r["name"] for r in wh.table("hired_employees").collect()} == {1: "None", 2: "NA", 3: "é" * 127}
