@@ -29,6 +29,9 @@ SMALLEST = 4
 
 SIMILARITY = 0.8
 
+# Bands with more lines than this are searched by the lines' rarest shingles, not by all pairs.
+CROWD = 20
+
 # Scripts written without spaces; there every character starts a word.
 UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿]"
 
@@ -92,7 +95,7 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         )
 
     groups = similar_groups(
-        nodes.select("node", _bands(F.col("signature")).alias("bands")), items_of, _shingles, threshold, compare_rest=False
+        nodes.select("node", _bands(F.col("signature")).alias("bands")), items_of, _shingles, threshold, CROWD
     )
     placed = nodes.join(groups, "node", "left").withColumn("class", F.coalesce("component", "node"))
     kept = placed.groupBy("class").agg(F.min("first").alias("kept"), F.sum("times").alias("all"))

@@ -5,7 +5,10 @@ compared with one leader of each of its bands: the member that shares bands with
 the most others, which stands near the middle of its group. Links found that way
 join most members. Afterwards only pairs that share a band and are still in
 different groups are compared, all of them, so no link that the bands show is lost.
-Where bands are too coarse for that, the caller leaves out the second part.
+Where a passage common to many sets fills bands with unlike ones, the sets of such
+crowded bands are compared when they share an element of a sample that prefers rare
+ones. Common passages then hardly count, and similar sets share a sampled element
+almost surely.
 """
 
 from __future__ import annotations
@@ -18,6 +21,10 @@ from pyspark.sql import functions as F
 from hirelake.llm.components import connected_components
 from hirelake.llm.tables import staged
 
+# Elements sampled from each set of a crowded band. Sets that have half of their weight in common
+# share none of them in about 1 of 65,000 cases.
+SAMPLED = 16
+
 
 def _links(pairs: DataFrame, items: DataFrame, as_set: Callable[[Column], Column], threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` whose sets have at least the Jaccard similarity ``threshold``."""
@@ -37,19 +44,45 @@ def _pair(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
+def _rare_pairs(crowded: DataFrame, items: DataFrame, as_set: Callable[[Column], Column]) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that share an element of their samples.
+
+    An element that n sets hold is sampled with a weight of 1 / n, by the same
+    random number in each set. So few sets sample it, however many hold it.
+    """
+    elements = staged(
+        items.join(crowded, "node").select("node", "component", F.explode(as_set(F.col("item"))).alias("element")),
+        "crowded-elements",
+    )
+    times = elements.groupBy("element").agg(F.count("*").alias("times")).where("times > 1")
+    uniform = (F.shiftrightunsigned(F.xxhash64("element"), 11) + F.lit(0.5)) * F.lit(2.0**-53)
+    sampled = (
+        elements.join(times.withColumn("turn", -F.log(uniform) * F.col("times")), "element")
+        .groupBy("node", "component")
+        .agg(F.slice(F.sort_array(F.collect_list(F.struct("turn", "element"))), 1, SAMPLED).alias("sample"))
+    )
+    rare = staged(
+        sampled.select("node", "component", F.explode(F.transform("sample", lambda e: e["element"])).alias("element")),
+        "rare-elements",
+    )
+    other = rare.select("element", F.col("node").alias("_node"), F.col("component").alias("_component"))
+    return rare.join(other, "element").where("component < _component").select(*_pair("node", "_node")).distinct()
+
+
 def similar_groups(
     nodes: DataFrame,
     items_of: Callable[[DataFrame], DataFrame],
     as_set: Callable[[Column], Column],
     threshold: float,
-    compare_rest: bool = True,
+    crowd: int | None = None,
 ) -> DataFrame:
     """``(node, component)`` for every node that has a similar one; the component is its smallest node.
 
     ``nodes`` has ``(node, bands)``: a unique long and its band keys.
     ``items_of`` gets a table of ``node`` and returns ``(node, item)``, and
     ``as_set`` turns an item into the array of distinct elements to compare.
-    ``items_of`` is called once, for nodes that share a band.
+    ``items_of`` is called once, for nodes that share a band. Bands that still
+    join different groups and have more than ``crowd`` members count as crowded.
     """
     banded = nodes.select("node", F.explode(F.array_distinct("bands")).alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
@@ -65,21 +98,25 @@ def similar_groups(
     )
     first = staged(_links(led, items, as_set, threshold), "leader-links")
     groups = connected_components(first)
-    if not compare_rest:
-        return groups
-
     placed = members.join(groups, "node", "left").select(
         "band", "node", F.coalesce("component", "node").alias("component")
     )
-    mixed = placed.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-    placed = staged(placed.join(mixed.where("_low < _high"), "band").select("band", "node", "component"), "mixed-bands")
+    mixed = placed.groupBy("band").agg(
+        F.min("component").alias("_low"), F.max("component").alias("_high"), F.count("*").alias("members")
+    )
+    placed = staged(
+        placed.join(mixed.where("_low < _high"), "band").select("band", "node", "component", "members"), "mixed-bands"
+    )
+    rare = None
+    if crowd is not None:
+        rare = _rare_pairs(placed.where(F.col("members") > crowd).select("node", "component").distinct(), items, as_set)
+        placed = placed.where(F.col("members") <= crowd)
     other = placed.select("band", F.col("node").alias("_node"), F.col("component").alias("_component"))
     apart = (
         placed.join(other, "band")
         .where("component < _component")
         .select(*_pair("node", "_node"))
-        .distinct()
-        .join(led, ["a", "b"], "left_anti")
     )
+    apart = (apart if rare is None else apart.union(rare)).distinct().join(led, ["a", "b"], "left_anti")
     second = _links(apart, items, as_set, threshold)
     return connected_components(first.union(second))

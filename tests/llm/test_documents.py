@@ -125,6 +125,15 @@ def test_repeated_lines_keep_their_first_place(spark, nothing):
     assert line_dedup.deduplicate_lines(nothing).count() == 0
 
 
+def test_near_copies_that_share_a_frequent_passage_are_linked(spark):
+    # Made up for the test: 15 of 20 words are common to all lines, and each line has a copy that differs in one letter.
+    rng, passage = random.Random(11), _prose(10, 15)
+    lines = [f"{passage} " + " ".join("".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(5)) for _ in range(300)]
+    rows = [(i, line) for i, line in enumerate(lines)] + [(1000 + i, line[:-1] + "z") for i, line in enumerate(lines)]
+    got = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["removed_lines"] for r in got} == {i: int(i >= 1000) for i, _ in rows}
+
+
 def test_tokens_equal_the_library(spark, docs, nothing):
     from tokenizers import Tokenizer
 
