@@ -1,10 +1,11 @@
 """Remove lines that occur, exactly or nearly, more than once in a corpus.
 
 Lines are compared by their character shingles. The MinHash signature samples the
-shingles that begin at a word start and keeps the smallest hashes. Bands of them
-propose pairs of lines, the pairs are compared by the Jaccard similarity of all
-their shingles, and connected components of similar lines keep their first
-occurrence only.
+shingles that begin at a word start and keeps the smallest hashes. Lines with few or
+long words have too few of those, so they get a second signature from all their
+shingles. Bands of the hashes propose pairs of lines, the pairs are compared by the
+Jaccard similarity of all their shingles, and connected components of similar lines
+keep their first occurrence only.
 """
 
 from __future__ import annotations
@@ -23,13 +24,17 @@ SHINGLE = 5
 # A sampled shingle runs from a word start this many characters into the next word.
 RUN_ON = 4
 
-# Signature length. Each choice of two or more of these smallest hashes is a band. At the
-# similarity 0.8, two lines share a band with probability 0.97.
+# Signature length. Each choice of two or more of these smallest hashes is a band. Two lines
+# that have 0.8 of the hashed shingles in common share a band with probability 0.97.
 SMALLEST = 4
 
+# Lines of fewer words, or of more characters a word, are also signed by all their shingles.
+FEW_WORDS = 12
+LONG_WORDS = 10
+
 SIMILARITY = 0.8
 
-# Bands with more lines than this are searched by the lines' rarest shingles, not by all pairs.
+# Bands with more lines than this are searched by the lines' rare shingles, not by all pairs.
 CROWD = 20
 
 # Scripts written without spaces; there every character starts a word.
@@ -40,11 +45,20 @@ def _words(line: Column) -> Column:
     return F.when(line.rlike(UNSPACED), F.split(line, f" |(?={UNSPACED})")).otherwise(F.split(line, " "))
 
 
+def _smallest(hashes: Column) -> Column:
+    return F.slice(F.sort_array(hashes), 1, SMALLEST)
+
+
 def _signature(words: Column) -> Column:
     """The smallest hashes of the shingles that begin at the words."""
     following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
-    sampled = F.zip_with(words, following, lambda a, b: F.xxhash64(a, F.left(b, F.lit(RUN_ON))))
-    return F.slice(F.sort_array(sampled), 1, SMALLEST)
+    return _smallest(F.array_distinct(F.zip_with(words, following, lambda a, b: F.xxhash64(a, F.left(b, F.lit(RUN_ON))))))
+
+
+def _full_signature(line: Column, words: Column) -> Column:
+    """The smallest hashes of all shingles of a line with few or long words; empty for other lines."""
+    sparse = (F.size(words) < FEW_WORDS) | (F.length(line) > LONG_WORDS * F.size(words))
+    return F.when(sparse, _smallest(_shingles(line))).otherwise(F.array().cast("array<bigint>"))
 
 
 def _bands(signature: Column) -> Column:
@@ -74,14 +88,22 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     filled = lines.where(F.trim("line") != "").withColumn("node", F.xxhash64("line"))
     marked = staged(
         filled.withColumn("words", _words(F.col("line"))).select(
-            "doc_id", "row", "at", "node", _signature(F.col("words")).alias("signature")
+            "doc_id",
+            "row",
+            "at",
+            "node",
+            _signature(F.col("words")).alias("signature"),
+            _full_signature(F.col("line"), F.col("words")).alias("full"),
         ),
         "lines",
     )
     place = F.struct(F.isnull("doc_id").alias("none"), "doc_id", "row", "at")
     nodes = staged(
         marked.groupBy("node").agg(
-            F.min(place).alias("first"), F.count("*").alias("times"), F.first("signature").alias("signature")
+            F.min(place).alias("first"),
+            F.count("*").alias("times"),
+            F.first("signature").alias("signature"),
+            F.first("full").alias("full"),
         ),
         "distinct-lines",
     )
@@ -94,9 +116,8 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
             .dropDuplicates(["node"])
         )
 
-    groups = similar_groups(
-        nodes.select("node", _bands(F.col("signature")).alias("bands")), items_of, _shingles, threshold, CROWD
-    )
+    bands = F.concat(_bands(F.col("signature")), _bands(F.col("full")))
+    groups = similar_groups(nodes.select("node", bands.alias("bands")), items_of, _shingles, threshold, CROWD)
     placed = nodes.join(groups, "node", "left").withColumn("class", F.coalesce("component", "node"))
     kept = placed.groupBy("class").agg(F.min("first").alias("kept"), F.sum("times").alias("all"))
     repeated = placed.join(kept.where("all > 1"), "class").select("node", "kept")

@@ -134,6 +134,15 @@ def test_near_copies_that_share_a_frequent_passage_are_linked(spark):
     assert {r["doc_id"]: r["removed_lines"] for r in got} == {i: int(i >= 1000) for i, _ in rows}
 
 
+def test_near_copies_without_spaces_are_linked(spark):
+    # Made up for the test: an address, a row of tab-separated fields, and two words; each has a copy with one change.
+    address = "https://www.example.org/" + _prose(12, 12).replace(" ", "/")
+    row, pair = _prose(13, 20).replace(" ", "\t"), _prose(14, 8).replace(" ", "", 6)
+    rows = [(1, address), (2, row), (3, pair), (4, address + "x"), (5, row.replace("\t", "\t7", 1)), (6, pair + "x")]
+    got = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["removed_lines"] for r in got} == {1: 0, 2: 0, 3: 0, 4: 1, 5: 1, 6: 1}
+
+
 def test_tokens_equal_the_library(spark, docs, nothing):
     from tokenizers import Tokenizer
 
