@@ -1,10 +1,11 @@
-"""Near-duplicate documents by ProbMinHash over weighted word shingles.
+"""Near-duplicate documents by ProbMinHash over word shingles.
 
-A document is the multiset of its five-word shingles. Each shingle sends out a
+A document is the set of its five-word shingles. Each shingle sends out a
 Poisson process of arrivals whose rate is its weight, each arrival falls on a
 random register, and a register keeps the shingle that arrives first. Two
 documents agree on a register with the probability-Jaccard similarity of their
-weighted shingles. A document is done once no arrival can come before the latest
+weighted shingles. All weights are 1, however often a shingle repeats, so that
+this is the Jaccard similarity by which documents are linked. A document is done once no arrival can come before the latest
 register, so long texts need few arrivals beyond the first of each shingle.
 Bands of registers propose pairs, which are then compared exactly.
 """
@@ -114,8 +115,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Ite
         done = 0
         for words in _chunks(batch.column("text")):
             n = len(words)
-            text, shingle, times = shingles(words)
-            registers = prob_minhash(text, shingle, times.astype(np.float64), n, bands * rows)
+            text, shingle, _ = shingles(words)
+            registers = prob_minhash(text, shingle, np.ones(len(text)), n, bands * rows)
             keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (n, 1))
             for r in range(rows):
                 keys = _mixed(keys * _MULTIPLIER + registers.reshape(n, bands, rows)[:, :, r])

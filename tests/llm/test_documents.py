@@ -113,6 +113,14 @@ def test_near_duplicates_form_classes(docs, nothing):
     assert near_duplicates.duplicate_classes(nothing).count() == 0
 
 
+def test_copies_with_a_repeated_passage_are_near_duplicates(spark):
+    # Made up for the test: each copy ends in one word many times over.
+    texts = [_prose(100 + i, 200) for i in range(12)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(100 + i, t + " again" * 400) for i, t in enumerate(texts)]
+    got = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i % 100 for i, _ in rows}
+
+
 def test_repeated_lines_keep_their_first_place(spark, nothing):
     first, other = _prose(7, 30), _prose(8, 30)
     near = first.replace(first.split()[4], "changed", 1)
