@@ -30,9 +30,6 @@ FREQUENT = 50_000
 # Characters of text counted at once within a task; bounds its memory.
 RUN = 8_000_000
 
-# The pieces' scores are adapted to words that learning has met this often.
-SETTLED = 5
-
 _START, _END, _BYTE = "▁", "</w>", "<byte>"
 
 
@@ -155,7 +152,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _adapted(words: DataFrame, scores: dict[str, float]) -> dict[str, float]:
-    """The piece scores after one round of expectation maximisation over all distinct settled words."""
+    """The piece scores after one round of expectation maximisation over all distinct learned words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelling, total = Spelling(scores), Counter()
@@ -167,7 +164,7 @@ def _adapted(words: DataFrame, scores: dict[str, float]) -> dict[str, float]:
         )
 
     # As many rows as the vocabulary has pieces, at most.
-    uses = words.where(F.col("learned") >= SETTLED).mapInArrow(count, "piece string, uses double").groupBy("piece").sum("uses").collect()
+    uses = words.where(F.col("learned") > 0).mapInArrow(count, "piece string, uses double").groupBy("piece").sum("uses").collect()
     counts = {r[0]: r[1] for r in uses}
     total = sum(counts.values())
     if not total:

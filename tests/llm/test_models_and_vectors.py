@@ -70,6 +70,13 @@ def test_spelling_sums_all_segmentations():
     assert uses["▁"] + uses["▁a"] == pytest.approx(1)
 
 
+def test_pieces_adapt_to_words_learned_once(spark):
+    scores = {p: math.log(w) for p, w in {"▁": 0.2, "a": 0.2, "b": 0.2, "</w>": 0.3, "<byte>": 1e-3}.items()}
+    words = spark.createDataFrame([(b"aa", 1, 1), (b"bbbb", 0, 3)], "word binary, learned long, seen long")
+    adapted = language_model._adapted(words, scores)
+    assert adapted["a"] > scores["a"] and adapted["b"] < scores["b"]
+
+
 def test_components(spark):
     rng = random.Random(4)
     links = [(rng.randrange(60), rng.randrange(60)) for _ in range(45)] + [(100, 100 + i) for i in range(1, 40)]
