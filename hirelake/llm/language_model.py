@@ -105,18 +105,24 @@ class Spelling:
 def vocabulary_scores(path: str) -> dict[str, float]:
     """Log probabilities of the pieces of a sentencepiece model.
 
-    Models that order their pieces by merges hold ranks for scores; by Zipf's law
-    the r-th piece then has a share in proportion to 1 / r.
+    A unigram model holds them. Models that order their pieces by merges hold ranks,
+    which are whole numbers; by Zipf's law the r-th piece then has a share in
+    proportion to 1 / r.
     """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     pieces = [i for i in range(model.get_piece_size()) if not (model.is_unknown(i) or model.is_control(i))]
     ranked = sorted((i for i in pieces if not model.is_byte(i)), key=lambda i: -model.get_score(i))
-    scores = {model.id_to_piece(i): -math.log(r + 2) for r, i in enumerate(ranked)}
+    if all(model.get_score(i).is_integer() for i in ranked):
+        scores = {model.id_to_piece(i): -math.log(r + 2) for r, i in enumerate(ranked)}
+        rarest = -math.log(len(scores) + 2)
+    else:
+        scores = {model.id_to_piece(i): model.get_score(i) for i in ranked}
+        rarest = min(scores.values())
     total = math.log(sum(map(math.exp, scores.values())) * 1.5)
     # A third of all choices ends the word; an unknown byte is as likely as the rarest piece.
-    return {p: s - total for p, s in scores.items()} | {_END: math.log(1 / 3), _BYTE: -math.log(len(scores) + 2) - total}
+    return {p: s - total for p, s in scores.items()} | {_END: math.log(1 / 3), _BYTE: rarest - total}
 
 
 def _words(text: str | None) -> list[bytes]:

@@ -77,6 +77,22 @@ def test_pieces_adapt_to_words_learned_once(spark):
     assert adapted["a"] > scores["a"] and adapted["b"] < scores["b"]
 
 
+def test_unigram_vocabulary_keeps_its_scores(tmp_path):
+    from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
+
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(["river", "stone", "window", "garden", "letter"], [9, 5, 3, 2, 1], k=12)) for _ in range(200)]
+    prefix = str(tmp_path / "unigram")
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(texts), model_prefix=prefix, vocab_size=40, model_type="unigram", hard_vocab_limit=False
+    )
+    model = SentencePieceProcessor(model_file=f"{prefix}.model")
+    scores = language_model.vocabulary_scores(f"{prefix}.model")
+    pieces = [i for i in range(model.get_piece_size()) if not (model.is_unknown(i) or model.is_control(i))]
+    shifts = [scores[model.id_to_piece(i)] - model.get_score(i) for i in pieces]
+    assert shifts == pytest.approx([shifts[0]] * len(shifts))
+
+
 def test_components(spark):
     rng = random.Random(4)
     links = [(rng.randrange(60), rng.randrange(60)) for _ in range(45)] + [(100, 100 + i) for i in range(1, 40)]
