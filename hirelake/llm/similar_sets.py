@@ -25,6 +25,9 @@ from hirelake.llm.tables import staged
 # share none of them in about 1 of 65,000 cases.
 SAMPLED = 16
 
+# Before that, larger sets are thinned by the hashes of their elements to between this many and twice as many.
+THINNED = 64
+
 
 def _links(pairs: DataFrame, items: DataFrame, as_set: Callable[[Column], Column], threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` whose sets have at least the Jaccard similarity ``threshold``."""
@@ -50,19 +53,23 @@ def _rare_pairs(crowded: DataFrame, items: DataFrame, as_set: Callable[[Column],
     An element that n sets hold is sampled with a weight of 1 / n, by the same
     random number in each set. So few sets sample it, however many hold it.
     """
+    sets = items.join(crowded, "node", "left_semi").select("node", as_set(F.col("item")).alias("set"))
+    # What a large set keeps, a smaller one that holds it keeps too.
+    halvings = F.floor(F.log2(F.greatest(F.size("set") / THINNED, F.lit(1.0))))
+    thinned = F.filter("set", lambda e: F.pmod(F.xxhash64(e), F.col("step")) == 0)
     elements = staged(
-        items.join(crowded, "node").select("node", "component", F.explode(as_set(F.col("item"))).alias("element")),
+        sets.withColumn("step", F.pow(F.lit(2.0), halvings).cast("long")).select("node", F.explode(thinned).alias("element")),
         "crowded-elements",
     )
     times = elements.groupBy("element").agg(F.count("*").alias("times")).where("times > 1")
     uniform = (F.shiftrightunsigned(F.xxhash64("element"), 11) + F.lit(0.5)) * F.lit(2.0**-53)
     sampled = (
         elements.join(times.withColumn("turn", -F.log(uniform) * F.col("times")), "element")
-        .groupBy("node", "component")
+        .groupBy("node")
         .agg(F.slice(F.sort_array(F.collect_list(F.struct("turn", "element"))), 1, SAMPLED).alias("sample"))
     )
     rare = staged(
-        sampled.select("node", "component", F.explode(F.transform("sample", lambda e: e["element"])).alias("element")),
+        sampled.join(crowded, "node").select("node", "component", F.explode(F.transform("sample", lambda e: e["element"])).alias("element")),
         "rare-elements",
     )
     other = rare.select("element", F.col("node").alias("_node"), F.col("component").alias("_component"))
