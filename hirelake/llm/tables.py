@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from hirelake.session import scratch_path
@@ -28,3 +29,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 def with_fields(schema: StructType, **types: DataType) -> StructType:
     """``schema`` with further nullable fields."""
     return StructType([*schema.fields, *[StructField(name, kind) for name, kind in types.items()]])
+
+
+def sampled_labels(labels: DataFrame, column: str, size: int) -> DataFrame:
+    """At most ``size`` rows ``(doc_id, <column>)`` with a label, those with the lowest hash of their id.
+
+    One row is kept for each id. Choosing ids first means that only the chosen
+    texts are read for training.
+    """
+    usable = labels.where(F.col(column).isNotNull() & F.col("doc_id").isNotNull())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    # Twice as many as needed pass this bar, so that tasks don't all send full samples to the last step.
+    bar = int((1 << 40) * min(1.0, (2 * size + 1000) / max(1, usable.count())))
+    one = usable.where(place < bar).groupBy("doc_id").agg(F.max(column).alias(column))
+    return one.orderBy(place, "doc_id").limit(size)
