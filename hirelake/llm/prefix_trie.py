@@ -94,12 +94,12 @@ def subtree_totals(tree: DataFrame, values: Sequence[str]) -> DataFrame:
     while not left.isEmpty():
         salt = F.lit(len(rounds))
         children = left.where("parent IS NOT NULL").groupBy(F.col("parent").alias("node"))
-        seen = left.join(children.agg(F.count("*").alias("n"), F.min("node").alias("child")), "node", "left")
+        seen = left.join(children.agg(F.count("*").alias("_children"), F.min("node").alias("_child")), "node", "left")
         mark = F.xxhash64("node", salt)
-        chained = (F.col("n") == 1) & (mark < F.xxhash64("parent", salt)) & (mark < F.xxhash64("child", salt))
+        chained = (F.col("_children") == 1) & (mark < F.xxhash64("parent", salt)) & (mark < F.xxhash64("_child", salt))
         seen = seen.withColumn("cut", F.coalesce(chained & F.col("parent").isNotNull(), F.lit(False)))
         cut = seen.where("cut").select(
-            F.col("child").alias("node"),
+            F.col("_child").alias("node"),
             F.col("node").alias("cut_node"),
             F.col("parent").alias("new_parent"),
             *[F.col(v).alias(f"{v}_cut") for v in values],
@@ -110,7 +110,7 @@ def subtree_totals(tree: DataFrame, values: Sequence[str]) -> DataFrame:
             seen.where("NOT cut").join(cut, "node", "left").select(
                 "node",
                 F.coalesce("new_parent", "parent").alias("parent"),
-                F.isnull("n").alias("leaf"),
+                F.isnull("_children").alias("leaf"),
                 "cut_node",
                 *values,
                 *[(F.col(f"{v}_up") + F.coalesce(F.col(f"{v}_cut") + F.col(f"{v}_cut_up"), F.lit(0))).alias(f"{v}_up") for v in values],
@@ -219,9 +219,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     )
     children = nodes.where("parent IS NOT NULL").groupBy(F.col("parent").alias("node"))
     children = children.agg(F.count("*").alias("n_children"), F.count_if(F.col("n_convs") == 1).alias("n_private"))
-    nodes = staged(
-        nodes.join(children, "node", "left").fillna(0, ["n_children", "n_private"]), "trie-nodes"
-    )
+    nodes = staged(nodes.join(children, "node", "left").fillna(0, ["n_children", "n_private"]), "trie-nodes")
     # Below a node with one member there is a single path that saves nothing, so only shared nodes need contraction.
     shared = nodes.where("n_convs > 1").select(
         "node",
