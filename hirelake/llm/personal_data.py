@@ -69,7 +69,7 @@ def rule_spans(text: str) -> list[Span]:
     if not _CLUE.search(text):
         return []
     found = list(_emails(text))
-    found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (q.lstrip("0") for q in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = "".join(_DIGIT.findall(m[0]))
         if 14 <= len(digits) <= 19 and luhn(digits):

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from hirelake.llm.tables import read, staged, with_fields
+from hirelake.llm.tables import read, sampled_labels, staged, with_fields
 
 # Labelled texts to learn from, at most; those with the lowest hash of their id.
 SAMPLE = 12_000
@@ -218,7 +218,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def trained_on(spark: SparkSession, folder: str) -> Classifier:
     """A classifier from the folder's ``labels`` and ``documents``, without the held-out ids."""
     labels = read(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    return train(read(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    chosen = F.broadcast(sampled_labels(labels, "toxic", SAMPLE))
+    return train(read(spark, folder, "documents").select("doc_id", "text").join(chosen, "doc_id"))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
