@@ -14,8 +14,11 @@ def truncate_chars(col: Column, width: int) -> Column:
 def truncate_bytes(col: Column, width: int) -> Column:
     """The longest prefix of the text whose UTF-8 encoding fits in ``width`` bytes.
 
-    A character cut in the middle is dropped rather than replaced.
+    The text is cut between characters: bytes that continue one stay with it.
     """
-    cut = F.substring(col.cast("binary"), 1, width).cast("string")
-    cut = F.regexp_replace(F.make_valid_utf8(cut), "\ufffd+$", "")
-    return F.when(F.octet_length(col) <= width, col).otherwise(cut)
+    data = col.cast("binary")
+    keep = F.lit(max(0, width - 3))
+    for n in range(max(0, width - 2), width + 1):
+        next_byte = F.hex(F.substring(data, n + 1, 1))
+        keep = F.when(~next_byte.rlike("^[89AB]"), n).otherwise(keep)
+    return F.when(F.octet_length(col) <= width, col).otherwise(F.substr(data, F.lit(1), keep).cast("string"))

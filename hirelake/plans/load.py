@@ -40,7 +40,7 @@ from hirelake.operators.cleaning import (
 from hirelake.session import run_id, work_root
 from hirelake.sources.files import path_exists, remove_own_folder
 from hirelake.sources.landed import read_landed
-from hirelake.sources.warehouse import Warehouse
+from hirelake.sources.warehouse import SOURCE, Warehouse
 from hirelake.sources.zones import read_zone, write_zone
 from hirelake.specs import NULL_MARKERS, PRESETS, TableSpec
 
@@ -91,6 +91,10 @@ class Zones:
     def rejects(self, table: str) -> str:
         return f"{self.root}/rejects/{table}"
 
+    def files(self, table: str) -> str:
+        """Line counts of each file of a load that takes files whole or not at all."""
+        return f"{self.root}/files/{table}"
+
 
 def results_frame(spark: SparkSession, results: Sequence[LoadResult]) -> DataFrame:
     """Load results as a DataFrame, one row per table in visiting order."""
@@ -124,6 +128,12 @@ def stage_lines(
     return staged, counts
 
 
+def typed_rows(valid: DataFrame) -> DataFrame:
+    """Table rows of valid staged lines, with the landed file they came from where it is known."""
+    source = [F.col("src_file").alias(SOURCE)] if "src_file" in valid.columns else []
+    return valid.select("typed.*", *source)
+
+
 def load_lines(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -158,7 +168,7 @@ def load_lines(
         write_zone(valid.select(clean_columns(spec)), zones.clean(spec.name))
         if n_bad and on_bad_value == FAIL:
             return LoadResult(spec.name, FAILED, n_read, n_rejected, n_bad, 0)
-        batch = warehouse.append(spec, valid.select("typed.*"), batch)
+        batch = warehouse.append(spec, typed_rows(valid), batch)
         if file_counts:
             staged.groupBy("src_file").agg(
                 F.count(F.lit(1)).alias("n_read"),
@@ -187,10 +197,11 @@ def merge_lines(spark: SparkSession, warehouse: Warehouse, spec: TableSpec, line
         newest = (
             staged.where(F.col("status") == VALID)
             .groupBy(F.col(f"typed.{spec.key}").alias("_key"))
-            .agg(F.max(F.struct("landed_at", "src_file", "line_no", "typed"))["typed"].alias("row"))
+            .agg(F.max(F.struct("landed_at", "src_file", "line_no", "typed")).alias("line"))
         )
-        others = warehouse.table(spec.name).join(newest, F.col(spec.key) == F.col("_key"), "left_anti")
-        warehouse.replace(spec, others.select(*spec.names).union(newest.select("row.*")))
+        others = warehouse.with_source(spec).join(newest, F.col(spec.key) == F.col("_key"), "left_anti")
+        merged = newest.select("line.typed.*", F.col("line.src_file").alias(SOURCE))
+        warehouse.replace(spec, others.select(*spec.names, SOURCE).union(merged))
         n_read, n_rejected, n_bad = counts["n_read"], counts["n_rejected"], counts["n_bad"]
         return LoadResult(spec.name, LOADED, n_read, n_rejected, n_bad, n_read - n_rejected - n_bad)
     finally:

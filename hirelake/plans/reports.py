@@ -76,7 +76,12 @@ def hires_by_quarter_all_years(hires: DataFrame, departments: DataFrame, jobs: D
 
 def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """``id, department, hired``: departments above the year's mean, largest first, then by id."""
-    per_id = group_count(in_year(hires, "fecha", year), ["departament_id"], "n").withColumn("mean", mean_group_size("n"))
+    return departments_above_mean_of(group_count(in_year(hires, "fecha", year), ["departament_id"], "n"), departments)
+
+
+def departments_above_mean_of(counts: DataFrame, departments: DataFrame) -> DataFrame:
+    """The above-mean report from the year's hires ``n`` per ``departament_id``."""
+    per_id = counts.withColumn("mean", mean_group_size("n"))
     d = departments.select("id", "departament")
     named = per_id.join(d, per_id["departament_id"] == d["id"]).groupBy("id", "departament", "mean").agg(
         F.sum("n").cast("bigint").alias("hired")

@@ -9,27 +9,61 @@ complete new version first and then points the table at it with one
 ``ALTER TABLE ... SET LOCATION``, so a failure while writing leaves the old
 rows in place and readers never see a half-written table. Earlier versions
 stay on storage for recovery; the jobs never delete them.
+
+A table's files may hold the column ``_src_file`` besides the declared ones: the
+landed file each row came from. Readers of the table never see it.
+
+Summaries are counts that the warehouse keeps with a table. Each append stores
+the counts of its own rows beside its batch, and a reader adds up those of the
+batches that are complete. Both thus change together, even if a job stops in
+between. A replaced table is written as a whole, so its counts are taken from the
+rows written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from hirelake.session import run_id
-from hirelake.sources.files import is_file
+from hirelake.sources.files import is_file, list_children, path_exists, read_text_file, write_text_file
 from hirelake.specs import TableSpec
 
+# The landed file of each row, kept in a table's files but not part of the table.
+SOURCE = "_src_file"
+
+# Folders of a compacted version, one for each calendar year of the column that the table is clustered by.
+_YEAR = "in_year"
 
 # Table property of tables registered over data that the warehouse doesn't own.
 _ATTACHED = "hirelake.attached"
 
+# Names of the batches whose rows came into a version when it was written.
+_TAKEN = "_taken_batches"
+
+
+@dataclass(frozen=True)
+class Summary:
+    """Counts kept with a table: ``build`` turns rows into ``counts`` for each of ``keys``."""
+
+    name: str
+    build: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
+    counts: tuple[str, ...]
+
 
 class Warehouse:
-    """A catalog database holding the declared tables."""
+    """A catalog database holding the declared tables, with the ``summaries`` kept for each."""
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    def __init__(
+        self, spark: SparkSession, database: str, location: str, summaries: Mapping[str, Sequence[Summary]] | None = None
+    ):
         self.spark = spark
+        self.summaries = summaries or {}
         self.database = database
         self.location = location.rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
@@ -67,7 +101,8 @@ class Warehouse:
 
     @staticmethod
     def _typed(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        typed = rows.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
+        source = [F.col(SOURCE).cast("string").alias(SOURCE)] if SOURCE in rows.columns else []
+        typed = rows.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns], *source)
         return typed.sortWithinPartitions(spec.cluster_by) if spec.cluster_by else typed
 
     def table_location(self, table: str) -> str:
@@ -97,19 +132,48 @@ class Warehouse:
                 f"{spec.name} is registered over the single file {location} and cannot take appends; "
                 "replace it first so it has a version folder"
             )
-        target = f"{location}/batch-{batch}"
-        self._typed(spec, rows).write.mode("overwrite").parquet(target)
+        if batch in (read_text_file(self.spark, f"{location}/{_TAKEN}") or "").split():
+            return batch
+        typed = self._typed(spec, rows)
+        for summary in self.summaries.get(spec.name, ()):
+            summary.build(typed).write.mode("overwrite").parquet(f"{location}/_{summary.name}/batch-{batch}")
+        typed.write.mode("overwrite").parquet(f"{location}/batch-{batch}")
         self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
         return batch
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> str:
-        """Replace the table's rows by writing a new version and switching to it.
-
-        Returns the new version's path. The old version is kept on storage.
-        """
-        path = self._new_version_path(spec.name)
-        self._typed(spec, rows).write.parquet(path)
-        if self.exists(spec.name):
+    def _complete_batches(self, location: str) -> list[str]:
+        folders = [name for name, is_dir in list_children(self.spark, location) if is_dir and name.startswith("batch-")]
+        return [name for name in folders if path_exists(self.spark, f"{location}/{name}/_SUCCESS")]
+
+    def summary(self, table: str, summary: Summary) -> DataFrame:
+        """The table's current counts: one row for each of the summary's keys that has rows."""
+        location = self.table_location(table).rstrip("/")
+        parts = [f"{location}/_{summary.name}/{part}" for part in ["all", *self._complete_batches(location)]]
+        parts = [p for p in parts if path_exists(self.spark, p)]
+        if not parts:
+            return summary.build(self.table(table))
+        totals = self.spark.read.parquet(*parts).groupBy(*summary.keys)
+        return totals.agg(*[F.sum(c).cast("bigint").alias(c) for c in summary.counts])
+
+    def with_source(self, spec: TableSpec) -> DataFrame:
+        """The table's rows with ``_src_file``, which is null where it isn't known."""
+        schema = spec.schema.add(SOURCE, StringType())
+        location = self.table_location(spec.name)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(location)
+
+    def _switch(self, spec: TableSpec, path: str) -> None:
+        """Make the complete version at ``path`` the table's current one."""
+        exists = self.exists(spec.name)
+        if exists and self.table_location(spec.name).rstrip("/").startswith(f"{self.location}/{spec.name}/"):
+            # A batch that is loaded again after this must not add its rows once more.
+            old = self.table_location(spec.name).rstrip("/")
+            taken = [name.removeprefix("batch-") for name in self._complete_batches(old)]
+            earlier = read_text_file(self.spark, f"{old}/{_TAKEN}") or ""
+            write_text_file(self.spark, f"{path}/{_TAKEN}", "\n".join([*earlier.split(), *taken]))
+        written = self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true").parquet(path)
+        for summary in self.summaries.get(spec.name, ()):
+            summary.build(written).write.parquet(f"{path}/_{summary.name}/all")
+        if exists:
             self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{path}'")
             self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} UNSET TBLPROPERTIES IF EXISTS ('{_ATTACHED}')")
             self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
@@ -118,10 +182,41 @@ class Warehouse:
                 f"CREATE TABLE {self.qualified(spec.name)} ({spec.ddl()}) "
                 f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
             )
+
+    def replace(self, spec: TableSpec, rows: DataFrame) -> str:
+        """Replace the table's rows by writing a new version and switching to it.
+
+        Returns the new version's path. The old version is kept on storage.
+        """
+        path = self._new_version_path(spec.name)
+        self._typed(spec, rows).write.parquet(path)
+        self._switch(spec, path)
         return path
 
+    def compact(self, spec: TableSpec) -> str:
+        """Rewrite a table of many appends so that each file holds rows of one calendar year.
+
+        The year is that of the column the table is clustered by. Rows are
+        range-partitioned by it, so a busy year is written by several tasks and
+        small files are joined. Later appends go beside the compacted files.
+        """
+        path = self._new_version_path(spec.name)
+        rows = self.with_source(spec).withColumn(_YEAR, F.year(spec.cluster_by))
+        ranges = rows.repartitionByRange(spec.cluster_by).sortWithinPartitions(_YEAR, spec.cluster_by)
+        ranges.write.partitionBy(_YEAR).parquet(path)
+        self._switch(spec, path)
+        return path
+
+
+def in_files_of_year(year: int) -> Column:
+    """True for rows in files that may hold the year; in a filter, Spark never opens the other files."""
+    path = F.col("_metadata.file_path")
+    return ~path.contains(f"/{_YEAR}=") | path.contains(f"/{_YEAR}={year}/")
+
 
-def fresh_warehouse(spark: SparkSession, root: str) -> Warehouse:
+def fresh_warehouse(
+    spark: SparkSession, root: str, summaries: Mapping[str, Sequence[Summary]] | None = None
+) -> Warehouse:
     """A new, empty warehouse database with a unique name under ``root``."""
     name = "hirelake_" + run_id().replace("-", "_").lower()
-    return Warehouse(spark, name, f"{root.rstrip('/')}/{name}")
+    return Warehouse(spark, name, f"{root.rstrip('/')}/{name}", summaries)

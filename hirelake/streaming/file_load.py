@@ -1,93 +1,62 @@
-"""Incremental hires load: files are loaded as they land, each exactly once.
+"""Incremental load: files are loaded as they land, each exactly once, into the same table as batch loads.
 
 The landing folder is read as a stream of text files; a file's lines always
-arrive together in one micro-batch. Each line is classified with the same
-rules as the batch load (bad lines are quarantined, never failing the stream).
-Two streaming queries share the source:
-
-* good rows go to a Parquet file sink, which is the table's data;
-* quarantined lines go to a reject zone partitioned by ``src_file``.
-
-Spark's file source records which files each batch took and the file sink
-records which batches it committed, both in the checkpoint, so a restart
-resumes after the last committed batch: no file is loaded twice or skipped,
-and readers of the sink see only committed batches.
+arrive together in one micro-batch. Each micro-batch goes through the batch
+load: the same rules, the same quarantine, the same append. It is appended under
+its own number. Spark's file source records in the checkpoint which files a
+micro-batch took, and a restart repeats an unfinished one with the same files
+and number, which replaces its rows instead of adding them twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.operators.cleaning import BAD, REJECTED, VALID, classify_lines, quarantine_columns
-from hirelake.sources.landed import parse_landed_lines
+from hirelake.plans.load import REJECT, Zones, load_lines
+from hirelake.sources.landed import landed_records, located_lines, parse_landed_lines
 from hirelake.sources.warehouse import Warehouse
-from hirelake.sources.zones import ZONE_CSV_OPTIONS
 from hirelake.specs import HIRED_EMPLOYEES, TableSpec
 
 
-def landed_stream(spark: SparkSession, landing_glob: str, spec: TableSpec, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Classified lines of files arriving under ``landing_glob``."""
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    text = reader.load(landing_glob).select(F.col("_metadata.file_name").alias("src_file"), "value")
-    return classify_lines(parse_landed_lines(text, spec.file_names), spec)
-
-
 def start_file_load(
     spark: SparkSession,
+    warehouse: Warehouse,
     landing_glob: str,
-    table_path: str,
-    rejects_path: str,
+    zones_root: str,
     checkpoint: str,
     spec: TableSpec = HIRED_EMPLOYEES,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
-    """Start the load and quarantine queries; with ``available_now`` they stop once caught up."""
-    lines = landed_stream(spark, landing_glob, spec, max_files_per_trigger)
-    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    loaded = (
-        lines.where(F.col("status") == VALID)
-        .select(*[F.col(f"typed.{c.name}").cast(c.dtype).alias(c.name) for c in spec.columns])
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/loaded")
-        .trigger(**trigger)
-        .start(table_path)
-    )
-    rejected = (
-        lines.where(F.col("status").isin(REJECTED, BAD))
-        .select("src_file", *quarantine_columns(spec))
-        .writeStream.format("csv")
-        .options(**ZONE_CSV_OPTIONS)
-        .partitionBy("src_file")
-        .option("checkpointLocation", f"{checkpoint}/rejected")
-        .trigger(**trigger)
-        .start(rejects_path)
-    )
-    return [loaded, rejected]
-
+    name: str = "stream",
+) -> StreamingQuery:
+    """Start loading files that land under ``landing_glob``; with ``available_now`` it stops once caught up.
 
-def register_streamed_table(warehouse: Warehouse, table_path: str, spec: TableSpec = HIRED_EMPLOYEES) -> None:
-    """Make the stream's output folder the warehouse table ``spec.name``.
-
-    Readers of the table see only batches the stream committed. The table is
-    written by its stream alone: batch appends would bypass the stream's
-    commit log and stay invisible.
+    Incomplete and bad lines are quarantined under ``<zones_root>/<name>-<number>``.
+    Streams that feed one table need different names.
     """
-    warehouse.attach(spec.name, table_path)
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+
+    def load(lines: DataFrame, number: int) -> None:
+        batch = f"{name}-{number}"
+        records = landed_records(lines.sparkSession, lines)
+        parsed = parse_landed_lines(records, spec.file_names)
+        load_lines(lines.sparkSession, warehouse, spec, parsed, Zones(f"{zones_root}/{batch}"), REJECT, batch)
+
+    return (
+        located_lines(reader.load(landing_glob))
+        .writeStream.foreachBatch(load)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**({"availableNow": True} if available_now else {"processingTime": "1 minute"}))
+        .start()
+    )
 
 
-def run_file_load_until_caught_up(
-    spark: SparkSession, landing_glob: str, table_path: str, rejects_path: str, checkpoint: str,
-    spec: TableSpec = HIRED_EMPLOYEES, max_files_per_trigger: int | None = None,
-) -> None:
-    """Process every file landed so far, then stop; call again after more files land."""
-    for q in start_file_load(
-        spark, landing_glob, table_path, rejects_path, checkpoint, spec, True, max_files_per_trigger
-    ):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+def run_file_load_until_caught_up(*args, **options) -> None:
+    """Load every file landed so far, then stop; call again after more files land. Takes what ``start_file_load`` takes."""
+    query = start_file_load(*args, **options)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()

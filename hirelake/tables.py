@@ -30,9 +30,11 @@ from hirelake.plans.load import (
     repair_duplicates,
     results_frame,
 )
+from hirelake.plans.whole_files import load_whole_files
 from hirelake.session import scratch_path
 from hirelake.sources.avro import read_avro
 from hirelake.sources.json_docs import read_json_document, write_json_document
+from hirelake.sources.landed import parse_landed_texts
 from hirelake.sources.snapshots import SnapshotStore
 from hirelake.sources.warehouse import fresh_warehouse
 from hirelake.sources.zones import read_zone
@@ -214,6 +216,14 @@ def load_hires_with_options(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table("hired_employees")
 
 
+def load_multiline_hires_files(spark: SparkSession, folder: str) -> DataFrame:
+    """hired_employees after loading whole landed files, refusing each file that holds a bad record."""
+    wh, zones, _ = _fresh_run(spark)
+    records = parse_landed_texts(read_table(spark, folder, "landed_hires_files"), HIRED_EMPLOYEES.file_names)
+    load_whole_files(spark, wh, HIRED_EMPLOYEES, records, zones)
+    return wh.table("hired_employees")
+
+
 def merge_hires_files(spark: SparkSession, folder: str) -> DataFrame:
     """hired_employees after merging the raw hires lines into it by id."""
     wh, _, root = _live_warehouse(spark, folder, ("hired_employees",))
