@@ -124,3 +124,18 @@ def snapshot_rows(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
         else:
             out.append(v.cast(c.dtype).alias(c.name))
     return snapshot.select(*out)
+
+
+def audit_after_append(before: DataFrame, batch: DataFrame, spec: TableSpec, n_breaches: int) -> DataFrame:
+    """The constraint audit after ``batch`` was appended to ``spec``'s table, from the one before.
+
+    Only the batch is read. ``n_breaches`` tells by how many rows it breaks the primary key.
+    """
+    added = table_rule_counts(batch, spec).select(
+        F.lit(spec.name).alias("table_name"),
+        "rule",
+        "column_name",
+        F.when(F.col("rule") == PRIMARY_KEY, F.lit(n_breaches)).otherwise(F.col("n_violations")).alias("n_violations"),
+    )
+    totals = before.unionByName(added).groupBy("table_name", "rule", "column_name")
+    return totals.agg(F.sum("n_violations").cast("bigint").alias("n_violations"))

@@ -41,6 +41,12 @@ def snapshot_at(log: DataFrame, table: str, point: datetime) -> int | None:
     return None if found is None else found[0]
 
 
+def complete_snapshots(log: DataFrame, table: str) -> list[int]:
+    """Ids of the complete snapshots of ``table``, oldest first; at equal times by id."""
+    complete = log.where((F.col("table_name") == table) & F.col("finished_at").isNotNull())
+    return [r["backup_id"] for r in complete.orderBy("taken_at", "backup_id").select("backup_id").collect()]
+
+
 def snapshot_changes(log: DataFrame, records: DataFrame, table: str, key: str = "id") -> DataFrame:
     """``backup_id, <key>, change`` for each key that differs between a snapshot and the complete one before it.
 

@@ -16,7 +16,7 @@ nothing is committed.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from pyspark.sql.types import (
 )
 
 from hirelake.functions.times import parse_time_text, whole_second_text
+from hirelake.specs import TableSpec
 
 # Lower-cased column-name fragments that mark a column as holding dates.
 DATE_HINTS = ("fecha", "date", "datetime")
@@ -74,6 +75,22 @@ def record_schema(schema: StructType, table: str, hints: Sequence[str] = DATE_HI
     }
 
 
+def reader_schema(spec: TableSpec, renamed: Mapping[str, str], added: Mapping[str, object]) -> dict:
+    """The Avro schema that reads a snapshot of an older declaration under today's column names.
+
+    ``renamed`` gives the old name of a column as an alias, ``added`` the value of a
+    column that the snapshot doesn't have.
+    """
+    schema = record_schema(spec.schema, spec.name)
+    for entry in schema["fields"]:
+        name = entry["name"]
+        if name in renamed:
+            entry["aliases"] = [renamed[name]]
+        if name in added:
+            entry["default"] = added[name]
+    return schema
+
+
 def record_schema_rows(schema: StructType, table: str, hints: Sequence[str] = DATE_HINTS) -> list[tuple]:
     """``(table_name, position, field, avro_type, nullable)`` per column, positions from 1."""
     return [

@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -20,11 +21,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.audit import restore_check, snapshot_rows
+from hirelake.operators.audit import PRIMARY_KEY, restore_check, snapshot_rows, table_rule_counts
 from hirelake.operators.history import snapshot_at
-from hirelake.operators.snapshot import DATE_HINTS, snapshot_records
+from hirelake.operators.snapshot import DATE_HINTS, reader_schema, snapshot_records
 from hirelake.session import run_id
-from hirelake.sources.avro import write_avro
+from hirelake.sources.avro import read_avro, write_avro
 from hirelake.sources.snapshots import SnapshotStore
 from hirelake.sources.warehouse import Warehouse
 from hirelake.specs import PRESETS, TableSpec
@@ -106,6 +107,28 @@ def restore_from_point(
     return restore_table(warehouse, spec, None if found is None else records.where(F.col("backup_id") == found))
 
 
+def restore_older_declaration(
+    warehouse: Warehouse, spec: TableSpec, path: str, renamed: Mapping[str, str], added: Mapping[str, object]
+) -> tuple[RestoreResult, str | None]:
+    """Restore a table from the Avro snapshot at ``path``, taken before columns were renamed or added.
+
+    ``renamed`` maps today's column names to the old ones, ``added`` gives a value for
+    each column that the snapshot lacks. The table stays as it is when a column can't
+    be filled or a record breaks a rule; the second result then says which.
+    """
+    spark = warehouse.spark
+    held = read_avro(spark, path).columns
+    lacking = [n for n in spec.names if renamed.get(n, n) not in held and n not in added]
+    if lacking:
+        return RestoreResult(spec.name, REFUSED), f"the snapshot has no column for {', '.join(lacking)}"
+    snapshot = read_avro(spark, path, json.dumps(reader_schema(spec, renamed, added)))
+    result = restore_table(warehouse, spec, snapshot)
+    if result.status != REFUSED:
+        return result, None
+    broken = table_rule_counts(snapshot, spec, snapshot=True).where((F.col("rule") != PRIMARY_KEY) & (F.col("n_violations") > 0))
+    return result, "; ".join(f"{r['column_name']} breaks {r['rule']} in {r['n_violations']} records" for r in broken.collect())
+
+
 def restore_tables(
     warehouse: Warehouse,
     snapshots: Mapping[str, DataFrame | None],

@@ -42,6 +42,7 @@ def write_avro(df: DataFrame, path: str, avro_schema: str | None = None, mode: s
     writer.save(path)
 
 
-def read_avro(spark: SparkSession, path: str) -> DataFrame:
-    """Read Avro files under ``path``; fields keep their record names."""
-    return spark.read.format(avro_format(spark)).load(path)
+def read_avro(spark: SparkSession, path: str | list[str], schema: str | None = None) -> DataFrame:
+    """Read Avro files under ``path``; fields keep their record names, or take those of the reader ``schema``."""
+    reader = spark.read.format(avro_format(spark))
+    return (reader.option("avroSchema", schema) if schema else reader).load(path)

@@ -157,9 +157,15 @@ class Warehouse:
 
     def with_source(self, spec: TableSpec) -> DataFrame:
         """The table's rows with ``_src_file``, which is null where it isn't known."""
+        return self._read_with_source(spec, self.table_location(spec.name))
+
+    def batch_with_source(self, spec: TableSpec, batch: str) -> DataFrame:
+        """The rows of one appended batch of the current version, with ``_src_file``."""
+        return self._read_with_source(spec, f"{self.table_location(spec.name).rstrip('/')}/batch-{batch}")
+
+    def _read_with_source(self, spec: TableSpec, path: str) -> DataFrame:
         schema = spec.schema.add(SOURCE, StringType())
-        location = self.table_location(spec.name)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(location)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
     def _switch(self, spec: TableSpec, path: str) -> None:
         """Make the complete version at ``path`` the table's current one."""

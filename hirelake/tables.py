@@ -11,11 +11,15 @@ from __future__ import annotations
 
 from dataclasses import asdict
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.operators import audit, diagnostics, history, snapshot
+from hirelake.operators.cleaning import VALID
 from hirelake.plans import backup, report_docs, reports
+from hirelake.plans.key_index import KeyIndex
 from hirelake.plans.load import (
     FAIL,
     LOAD_ORDER,
@@ -29,14 +33,17 @@ from hirelake.plans.load import (
     merge_lines,
     repair_duplicates,
     results_frame,
+    stage_lines,
+    typed_rows,
 )
 from hirelake.plans.whole_files import load_whole_files
-from hirelake.session import scratch_path
+from hirelake.session import run_id, scratch_path
 from hirelake.sources.avro import read_avro
+from hirelake.sources.increments import IncrementStore, record_changes
 from hirelake.sources.json_docs import read_json_document, write_json_document
 from hirelake.sources.landed import parse_landed_texts
 from hirelake.sources.snapshots import SnapshotStore
-from hirelake.sources.warehouse import fresh_warehouse
+from hirelake.sources.warehouse import SOURCE, fresh_warehouse
 from hirelake.sources.zones import read_zone
 from hirelake.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 
@@ -231,6 +238,33 @@ def merge_hires_files(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table("hired_employees")
 
 
+def key_breaches_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """By how many rows each raw hires file breaks the primary key when the files are appended in turn."""
+    wh, zones, _ = _fresh_run(spark)
+    wh.replace(HIRED_EMPLOYEES, read_table(spark, folder, "hired_employees"))
+    index = KeyIndex(wh, HIRED_EMPLOYEES)
+    index.ensure_current()
+    lines = read_table(spark, folder, "raw_hired_employees")
+    batch = run_id()
+    load_lines(spark, wh, HIRED_EMPLOYEES, lines, zones, REJECT, batch)
+    files = lines.groupBy("src_file").agg(F.max("landed_at").alias("landed_at"))
+    rows = wh.batch_with_source(HIRED_EMPLOYEES, batch).withColumnRenamed(SOURCE, "src_file").join(files, "src_file")
+    breaches = index.add(rows, batch, ["landed_at", "src_file"]).drop("landed_at")
+    counted = files.join(breaches, "src_file", "left").fillna(0, ["n_appended", "n_breaches"])
+    return counted.select("src_file", "landed_at", "n_appended", "n_breaches")
+
+
+def compact_hires_table(spark: SparkSession, folder: str) -> DataFrame:
+    """hired_employees after one append for each raw hires file and a rewrite by year, with the file of each row."""
+    wh, _, root = _fresh_run(spark)
+    wh.replace(HIRED_EMPLOYEES, read_table(spark, folder, "hired_employees"))
+    staged, _ = stage_lines(spark, HIRED_EMPLOYEES, read_table(spark, folder, "raw_hired_employees"), f"{root}/lines")
+    for (name,) in staged.select("src_file").distinct().collect():
+        wh.append(HIRED_EMPLOYEES, typed_rows(staged.where((F.col("src_file") == name) & (F.col("status") == VALID))))
+    wh.compact(HIRED_EMPLOYEES)
+    return wh.table("hired_employees").select("*", F.col("_metadata.file_path").alias("data_file"))
+
+
 def repair_duplicate_hires(spark: SparkSession, folder: str) -> DataFrame:
     """hired_employees with one row per id, ids with different rows quarantined."""
     wh, _, root = _live_warehouse(spark, folder, ("hired_employees",))
@@ -389,6 +423,18 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.snapshot_changes(log, records, "hired_employees")
 
 
+def incremental_hires_backup(spark: SparkSession, folder: str) -> DataFrame:
+    """Back each complete state of hired_employees up as an increment, and read the increments back."""
+    store = IncrementStore(spark, scratch_path(spark, "increments"))
+    log, records = (read_table(spark, folder, t) for t in ("backup_log", "hires_backups"))
+    written = {}
+    for backup_id in history.complete_snapshots(log, "hired_employees"):
+        written[backup_id] = store.back_up("hired_employees", records.where(F.col("backup_id") == backup_id).drop("backup_id"))
+    parts = [read_avro(spark, path).select(F.lit(i).cast("bigint").alias("backup_id"), "*") for i, path in written.items()]
+    empty = record_changes(None, records.limit(0).withColumn("copies", F.lit(0))).select("backup_id", "change", *records.drop("backup_id").columns, "copies")
+    return reduce(DataFrame.union, parts, empty)
+
+
 def restore_from_point(spark: SparkSession, folder: str, point: datetime = RESTORE_POINT) -> DataFrame:
     """hired_employees after restoring it from its latest complete snapshot up to ``point``."""
     wh, _, _ = _live_warehouse(spark, folder, ("hired_employees",))
