@@ -81,3 +81,21 @@ def snapshot_changes(log: DataFrame, records: DataFrame, table: str, key: str =
         .select("backup_id", key, change)
         .where("change IS NOT NULL")
     )
+
+
+def record_history(log: DataFrame, records: DataFrame, table: str) -> DataFrame:
+    """Every version of a record, with ``from_backup_id``, ``valid_from`` and ``valid_to`` of each period it held.
+
+    A version is a distinct record. Its period lasts over consecutive complete
+    snapshots that hold it, and ends when the next one, even an empty one, is taken.
+    """
+    taken = log.where((F.col("table_name") == table) & F.col("finished_at").isNotNull()).select(
+        "backup_id", "taken_at", F.row_number().over(Window.partitionBy("table_name").orderBy("taken_at", "backup_id")).alias("_k")
+    )
+    fields = [c for c in records.columns if c != "backup_id"]
+    held = records.join(taken, "backup_id").select(*fields, "_k").distinct()
+    run = F.col("_k") - F.row_number().over(Window.partitionBy(*fields).orderBy("_k"))
+    runs = held.withColumn("_run", run).groupBy(*fields, "_run").agg(F.min("_k").alias("_first"), F.max("_k").alias("_last"))
+    start = taken.select(F.col("_k").alias("_first"), F.col("backup_id").alias("from_backup_id"), F.col("taken_at").alias("valid_from"))
+    end = taken.select((F.col("_k") - 1).alias("_last"), F.col("taken_at").alias("valid_to"))
+    return runs.join(start, "_first").join(end, "_last", "left").select(*fields, "from_backup_id", "valid_from", "valid_to")

@@ -17,6 +17,9 @@ by summing the counts again after the join.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +55,17 @@ def hires_by_quarter(
     return sort_by_keys(sum_quarters(named, ["departament", "job"]), ["departament", "job"])
 
 
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of two quarterly reports whose counts differ: ``departament, job, old_Q1..old_Q4, new_Q1..new_Q4``.
+
+    A department and job that one report lacks counts 0 there.
+    """
+    names = ["departament", "job"]
+    sides = [r.select(*names, *[F.col(q).alias(f"{side}_{q}") for q in QUARTERS]) for side, r in (("old", old), ("new", new))]
+    both = sides[0].join(sides[1], names, "full").fillna(0)
+    return both.where(reduce(or_, [F.col(f"old_{q}") != F.col(f"new_{q}") for q in QUARTERS]))
+
+
 def hires_by_job_quarter(
     hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR
 ) -> DataFrame:

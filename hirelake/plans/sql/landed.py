@@ -253,6 +253,14 @@ SELECT v_id AS id, substr(name, 1, 255) AS name, v_dt AS fecha, v_dep AS departa
 UNION ALL
 SELECT id, name, fecha, departament_id, job_id FROM hired_employees WHERE id NOT IN (SELECT v_id FROM newest)"""
 
+KEY_BREACHES_BY_FILE = HIRES_LINES + """, first AS (
+    SELECT v_id, min((landed_at, src_file)) AS part FROM classified
+    WHERE valid AND v_id NOT IN (SELECT id FROM hired_employees) GROUP BY v_id
+), fresh AS (SELECT part, count(*) AS n FROM first GROUP BY part)
+SELECT src_file, landed_at, CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS n_appended,
+    CAST(count(*) FILTER (WHERE valid) - coalesce(max(n), 0) AS BIGINT) AS n_breaches
+FROM classified LEFT JOIN fresh ON part = (landed_at, src_file) GROUP BY src_file, landed_at"""
+
 QUARTERLY_COUNT_REVISIONS = HIRES_LINES + """, counts AS (
     SELECT CAST(year(v_dt) AS INT) AS year, CAST(quarter(v_dt) AS INT) AS quarter,
            CAST(date_trunc('month', landed_at) AS DATE) AS landed_month, count(*) AS n_new
@@ -262,6 +270,7 @@ SELECT *, CAST(sum(n_new) OVER (PARTITION BY year, quarter ORDER BY landed_month
 
 STATEMENTS = {
     "merge_hires_files": MERGE_HIRES_FILES,
+    "key_breaches_by_file": KEY_BREACHES_BY_FILE,
     "quarterly_count_revisions": QUARTERLY_COUNT_REVISIONS,
     "load_hiring_files": LOAD_HIRING_FILES,
     "resent_hire_files": RESENT_HIRE_FILES,

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.times import parse_whole_second_text
 from hirelake.operators import audit, diagnostics, history, snapshot
 from hirelake.operators.cleaning import VALID
 from hirelake.plans import backup, report_docs, reports
@@ -423,6 +424,32 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.snapshot_changes(log, records, "hired_employees")
 
 
+def hire_record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each hire's record with the period it held, from the snapshots."""
+    log, records = (read_table(spark, folder, t) for t in ("backup_log", "hires_backups"))
+    return history.record_history(log, records, "hired_employees")
+
+
+# The two moments whose quarterly reports are compared by default.
+COMPARED_POINTS = (datetime(2022, 2, 1), datetime(2024, 12, 31))
+
+
+def explain_report_changes(spark: SparkSession, folder: str, points: tuple[datetime, datetime] = COMPARED_POINTS) -> DataFrame:
+    """Every department and job whose counts differ between the quarterly reports at two past moments."""
+    log = read_table(spark, folder, "backup_log")
+
+    def report(point: datetime) -> DataFrame:
+        state = {}
+        for table, name in BACKUP_TABLES.items():
+            records = read_table(spark, folder, name)
+            found = history.snapshot_at(log, table, point)
+            state[table] = records.where(F.lit(False) if found is None else F.col("backup_id") == found)
+        hires = state["hired_employees"].withColumn("fecha", parse_whole_second_text(F.col("fecha")))
+        return reports.hires_by_quarter(hires, state["departments"], state["jobs"])
+
+    return reports.report_changes(*map(report, points))
+
+
 def incremental_hires_backup(spark: SparkSession, folder: str) -> DataFrame:
     """Back each complete state of hired_employees up as an increment, and read the increments back."""
     store = IncrementStore(spark, scratch_path(spark, "increments"))
