@@ -47,9 +47,9 @@ class KeyIndex:
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_VERSION}' = '{version}')")
 
     def unseen(self, keys: DataFrame, batch: str) -> DataFrame:
-        """Rows of ``keys`` whose ``key`` no other batch has brought."""
+        """Rows of ``keys`` whose ``key`` is filled and has come with no other batch."""
         held = self.warehouse.table(self.name).where(F.col("batch") != batch).select(F.col("key").alias("_held"))
-        return keys.join(held, F.col("key").eqNullSafe(F.col("_held")), "left_anti")
+        return keys.where("key IS NOT NULL").join(held, F.col("key") == F.col("_held"), "left_anti")
 
     def add(self, rows: DataFrame, batch: str, part: Sequence[str]) -> DataFrame:
         """Note the keys of an appended batch; returns ``part, n_appended, n_breaches``.

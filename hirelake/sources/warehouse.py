@@ -113,6 +113,9 @@ class Warehouse:
                 return r["data_type"]
         raise ValueError(f"{table} has no location")
 
+    def _attached(self, table: str) -> bool:
+        return not self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").where(F.col("key") == _ATTACHED).isEmpty()
+
     def append(self, spec: TableSpec, rows: DataFrame, batch: str | None = None) -> str:
         """Append rows, taken by column name and cast to the declared types; returns the batch name.
 
@@ -124,7 +127,7 @@ class Warehouse:
         """
         self.create_if_absent(spec)
         batch = batch or run_id()
-        if self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(spec.name)}").where(F.col("key") == _ATTACHED).count():
+        if self._attached(spec.name):
             raise ValueError(f"{spec.name} reads attached data, which is never written; replace the table first")
         location = self.table_location(spec.name).rstrip("/")
         if is_file(self.spark, location):
@@ -170,7 +173,7 @@ class Warehouse:
     def _switch(self, spec: TableSpec, path: str) -> None:
         """Make the complete version at ``path`` the table's current one."""
         exists = self.exists(spec.name)
-        if exists and self.table_location(spec.name).rstrip("/").startswith(f"{self.location}/{spec.name}/"):
+        if exists and not self._attached(spec.name):
             # A batch that is loaded again after this must not add its rows once more.
             old = self.table_location(spec.name).rstrip("/")
             taken = [name.removeprefix("batch-") for name in self._complete_batches(old)]

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from hirelake.plans import reports
 from hirelake.sources.warehouse import fresh_warehouse
+from hirelake.specs import HIRED_EMPLOYEES
 from hirelake.streaming.file_load import run_file_load_until_caught_up
 from hirelake.streaming.quarter_counts import QUARTERLY_COUNTS, start_quarter_counts
 
@@ -15,21 +16,36 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_file_stream_loads_each_file_once(spark, scratch):
+def test_file_stream_loads_each_file_once_beside_batch_loads(spark, scratch):
     landing = Path(scratch.replace("file:", "")) / "landing"
     landing.mkdir(parents=True)
-    args = (spark, f"{landing}/*.csv", f"{scratch}/table", f"{scratch}/rejects", f"{scratch}/checkpoint")
+    wh = fresh_warehouse(spark, f"{scratch}/wh")
+    args = (spark, wh, f"{landing}/*.csv", f"{scratch}/zones", f"{scratch}/checkpoint")
     (landing / "hired_employees_1.csv").write_text("1,Ana,2021-01-15T09:00:00Z,1,1\n2,NA,2021-01-15,1,1\n")
     run_file_load_until_caught_up(*args)
+    wh.append(HIRED_EMPLOYEES, spark.createDataFrame([(9, "Di", dt.datetime(2021, 1, 1), 1, 1)], HIRED_EMPLOYEES.schema))
     # A restart after more files land: the first file is not loaded again; a re-sent copy is.
     (landing / "hired_employees_2.csv").write_text("3,Bo,2021-02-01,2,1\n4,Cy,2021-02-30,2,1\n")
     (landing / "hired_employees_1_resend.csv").write_text("1,Ana,2021-01-15T09:00:00Z,1,1\n")
     run_file_load_until_caught_up(*args)
     run_file_load_until_caught_up(*args)
-    got = spark.read.parquet(f"{scratch}/table")
-    assert sorted(r["id"] for r in got.collect()) == [1, 1, 3]
-    rejects = spark.read.option("header", "true").option("sep", "|").csv(f"{scratch}/rejects")
-    assert sorted(r["src_file"] for r in rejects.collect()) == ["hired_employees_1.csv", "hired_employees_2.csv"]
+    assert sorted(r["id"] for r in wh.table("hired_employees").collect()) == [1, 1, 3, 9]
+    rejects = spark.read.option("header", "true").option("sep", "|").csv(f"{scratch}/zones/*/rejects/hired_employees")
+    assert sorted(r["id"] for r in rejects.collect()) == ["2", "4"]
+
+
+def test_a_repeated_micro_batch_adds_nothing(spark, scratch):
+    root = Path(scratch.replace("file:", ""))
+    (root / "landing").mkdir(parents=True)
+    (root / "landing" / "hires.csv").write_text("1,Ana,2021-01-15T09:00:00Z,1,1\n")
+    wh = fresh_warehouse(spark, f"{scratch}/wh")
+    args = (spark, wh, f"{scratch}/landing/*.csv", f"{scratch}/zones", f"{scratch}/checkpoint")
+    run_file_load_until_caught_up(*args)
+    # Without its commit mark the micro-batch counts as unfinished, as after a crash between append and commit.
+    for mark in (root / "checkpoint" / "commits").iterdir():
+        mark.unlink()
+    run_file_load_until_caught_up(*args)
+    assert [r["id"] for r in wh.table("hired_employees").collect()] == [1]
 
 
 def test_quarter_counts_stream_matches_batch(spark, scratch):
