@@ -85,6 +85,7 @@ class Encoder:
         self._prepare_pairs(parts)
         self._known: dict[str, tuple[int, ...]] = {}
         self._words: dict[str, tuple[int, ...]] = {}
+        self._joined: tuple[dict[str, str], dict[str, str]] = ({}, {})
 
     def _prepare_pairs(self, parts: dict[int, tuple[int, int, int]]) -> None:
         """Per token, the pieces at its right and left border, each with the merge that ends it."""
@@ -251,6 +252,23 @@ class Encoder:
         self._encode_chunks(set(chain.from_iterable(split)) - self._known.keys())
         return [list(chain.from_iterable(map(self._known.__getitem__, chunks))) for chunks in split]
 
+    def encode_joined(self, texts: list[str]) -> tuple[list[str], list[str]]:
+        """The token ids of each text, and the decoded text, both as text joined by spaces.
+
+        What each chunk adds is remembered as text, so a document costs two joins of its chunks.
+        """
+        split = [_SPACES.split(t) for t in texts]
+        ids, tokens = self._joined
+        if len(ids) > REMEMBERED:
+            for remembered in (ids, tokens, self._known, self._words):
+                remembered.clear()
+        new = set(chain.from_iterable(split)) - ids.keys()
+        self._encode_chunks(new)
+        for chunk in new:
+            found = self._known.pop(chunk)
+            ids[chunk], tokens[chunk] = " ".join(map(str, found)), self.decode(found)
+        return tuple([" ".join(filter(None, map(known.__getitem__, chunks))) for chunks in split] for known in (ids, tokens))
+
     def decode(self, ids: list[int]) -> str:
         """The tokens joined by spaces, as the library joins them without a decoder."""
         return " ".join(map(self.tokens.__getitem__, ids))
@@ -286,10 +304,11 @@ def _runs(column: pa.Array, characters: int = 4_000_000) -> Iterator[list[str]]:
         yield run
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, joined: bool = False) -> DataFrame:
     """Add ``ids``, the tokens of each whole text, and ``decoded``, the text the tokens stand for.
 
     ``tokenizer`` is the path of a tokenizer definition, read once on the driver.
+    With ``joined``, ``ids`` is text with a space between the ids, which is cheaper to make.
     Null counts as the empty text, which has no tokens. Rows may repeat. Columns
     of ``docs`` named ``ids`` or ``decoded`` are replaced. An empty table gives no rows.
     """
@@ -301,13 +320,17 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             done = 0
             for texts in _runs(batch.column("text")):
-                ids = encoder.encode(texts)
+                if joined:
+                    ids, decoded = encoder.encode_joined(texts)
+                else:
+                    ids = encoder.encode(texts)
+                    decoded = map(encoder.decode, ids)
                 part = batch.slice(done, len(texts))
-                columns = [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(map(encoder.decode, ids), pa.string())]
+                columns = [*part.columns, pa.array(ids, pa.string() if joined else pa.list_(pa.int32())), pa.array(decoded, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "ids", "decoded"])
                 done += len(texts)
 
-    schema = with_fields(kept.schema, ids=ArrayType(IntegerType()), decoded=StringType())
+    schema = with_fields(kept.schema, ids=StringType() if joined else ArrayType(IntegerType()), decoded=StringType())
     return kept.mapInArrow(run, schema)
 
 
@@ -317,9 +340,10 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer: str | None =
     ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode(read(spark, folder, "documents").select("doc_id", "text"), path).select(
+    spaces = F.length("ids") - F.length(F.replace("ids", F.lit(" "), F.lit("")))
+    return encode(read(spark, folder, "documents").select("doc_id", "text"), path, joined=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.when(F.col("ids") == "", 0).otherwise(spaces + 1).cast("long").alias("n_tokens"),
+        F.sha2(F.col("ids").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -164,6 +164,10 @@ def test_tokens_equal_the_library(spark, docs, nothing):
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert row["ids"] == ids
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
+    for row in bpe.encode(frame, path, joined=True).collect():
+        ids = library.encode(row["text"] or "", add_special_tokens=False).ids
+        assert row["ids"] == " ".join(map(str, ids))
+        assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
     assert bpe.encode(nothing, path).count() == 0
 
 
