@@ -32,6 +32,9 @@ SIMILARITY = 0.8
 BANDS = 30
 BAND_ROWS = 8
 
+# Rounds in which bands choose leaders; each joins most of the similar texts that are still apart.
+ROUNDS = 6
+
 # Words handled at once within a task; bounds its memory.
 CHUNK_WORDS = 400_000
 
@@ -164,7 +167,7 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BA
         texts = noted.join(one, same, "left_semi").select("node", "text")
         return texts.mapInArrow(_sets, "node long, item array<long>").dropDuplicates(["node"])
 
-    groups = similar_groups(nodes.select("node", "bands"), items_of, lambda item: item, threshold)
+    groups = similar_groups(nodes.select("node", "bands"), items_of, lambda item: item, threshold, rounds=ROUNDS)
     placed = nodes.join(groups, "node", "left").select(
         "node", "first_id", F.coalesce("component", "node").alias("class")
     )

@@ -3,7 +3,8 @@
 A band shared by many sets isn't expanded into all its pairs. First each set is
 compared with one leader of each of its bands: the member that shares bands with
 the most others, which stands near the middle of its group. Links found that way
-join most members. Afterwards only pairs that share a band and are still in
+join most members. Further rounds take other leaders and compare them with the
+members that are still in different groups. Afterwards only pairs that share a band and are still in
 different groups are compared, all of them, so no link that the bands show is lost.
 Where a passage common to many sets fills bands with unlike ones, the sets of such
 crowded bands are compared when they share an element of a sample that prefers rare
@@ -76,12 +77,24 @@ def _rare_pairs(crowded: DataFrame, items: DataFrame, as_set: Callable[[Column],
     return rare.join(other, "element").where("component < _component").select(*_pair("node", "_node")).distinct()
 
 
+def _mixed_bands(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``band, node, component, members`` of the bands whose members are in different groups."""
+    placed = members.join(connected_components(links), "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("component")
+    )
+    mixed = placed.groupBy("band").agg(
+        F.min("component").alias("_low"), F.max("component").alias("_high"), F.count("*").alias("members")
+    )
+    return staged(placed.join(mixed.where("_low < _high"), "band").select("band", "node", "component", "members"), "mixed-bands")
+
+
 def similar_groups(
     nodes: DataFrame,
     items_of: Callable[[DataFrame], DataFrame],
     as_set: Callable[[Column], Column],
     threshold: float,
     crowd: int | None = None,
+    rounds: int = 1,
 ) -> DataFrame:
     """``(node, component)`` for every node that has a similar one; the component is its smallest node.
 
@@ -90,6 +103,8 @@ def similar_groups(
     ``as_set`` turns an item into the array of distinct elements to compare.
     ``items_of`` is called once, for nodes that share a band. Bands that still
     join different groups and have more than ``crowd`` members count as crowded.
+    In each of ``rounds``, every band has one leader, so a round costs no more than
+    one comparison for each member of a band.
     """
     banded = nodes.select("node", F.explode(F.array_distinct("bands")).alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
@@ -104,16 +119,17 @@ def similar_groups(
         members.join(leaders, "band").where("node <> leader").select(*_pair("node", "leader")).distinct(), "leader-pairs"
     )
     first = staged(_links(led, items, as_set, threshold), "leader-links")
-    groups = connected_components(first)
-    placed = members.join(groups, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")
-    )
-    mixed = placed.groupBy("band").agg(
-        F.min("component").alias("_low"), F.max("component").alias("_high"), F.count("*").alias("members")
-    )
-    placed = staged(
-        placed.join(mixed.where("_low < _high"), "band").select("band", "node", "component", "members"), "mixed-bands"
-    )
+    placed = _mixed_bands(members, first)
+    for turn in range(1, rounds):
+        leaders = placed.groupBy("band").agg(F.max(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("leader"))
+        more = placed.join(leaders, "band").where("component <> leader.component").select(*_pair("node", "leader.node"))
+        more = staged(more.distinct().join(led, ["a", "b"], "left_anti"), "leader-pairs")
+        found = staged(_links(more, items, as_set, threshold), "leader-links")
+        led = led.union(more)
+        if found.isEmpty():
+            break
+        first = first.union(found)
+        placed = _mixed_bands(members, first)
     rare = None
     if crowd is not None:
         rare = _rare_pairs(placed.where(F.col("members") > crowd).select("node", "component").distinct(), items, as_set)
