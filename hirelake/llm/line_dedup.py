@@ -136,15 +136,15 @@ def deduplicate_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
     least ``threshold``) the first by document id and line number stays. Blank
     lines stay. A document all of whose lines are repeated keeps an empty text.
     Null text stays null. Rows equal in id and text count as one document, and
-    null ids come last. An empty table gives no rows.
+    null ids come last. A column named ``removed_lines`` is replaced. An empty table gives no rows.
     """
-    repeated = repeated_lines(docs, threshold)
-    numbered = docs.withColumn("_row", _row_key())
-    rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col("lines"), i))
+    repeated = repeated_lines(docs, threshold).select(F.col("row").alias("_row"), F.col("lines").alias("_lines"))
+    rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col("_lines"), i))
     return (
-        numbered.join(repeated, numbered["_row"] == repeated["row"], "left")
-        .withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
-        .select(*docs.columns, F.coalesce(F.size("lines"), F.lit(0)).alias("removed_lines"))
+        docs.withColumn("_row", _row_key())
+        .join(repeated, "_row", "left")
+        .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
+        .select(*[c for c in docs.columns if c != "removed_lines"], F.coalesce(F.size("_lines"), F.lit(0)).alias("removed_lines"))
     )
 
 

@@ -174,14 +174,15 @@ def mix(docs: DataFrame, schedule: DataFrame | None = None, max_repeats: int = M
 
     Returns the columns of ``docs``. A copy that the target cuts short is kept whole.
     """
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("_document"))
     pass_start = F.col("_pass") * F.col("source_size") + F.col("_start")
     return (
-        plan_mix(measured(docs), schedule, max_repeats)
+        plan_mix(measured(rows), schedule, max_repeats)
         .where("copies > 0")
         .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         .withColumn("_at", _moment(F.least(pass_start / F.col("target"), F.lit(1.0))))
         .orderBy("_at", F.xxhash64("doc_id"))
-        .select(*docs.columns)
+        .select("_document.*")
     )
 
 

@@ -198,9 +198,9 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
 
 def deduplicate(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """One document of each class of ``duplicate_classes``, with the columns of ``docs``."""
-    kept = text_classes(docs, threshold).where("kept").select(F.col("node").alias("_kept"), "first_id")
+    kept = text_classes(docs, threshold).where("kept").select(F.col("node").alias("_kept"), F.col("first_id").alias("_first"))
     rows = docs.withColumn("_node", F.xxhash64(F.coalesce(F.col("text"), F.lit(""))))
-    same = (F.col("_node") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    same = (F.col("_node") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_first"))
     return rows.join(kept, same, "left_semi").dropDuplicates(["_node"]).select(*docs.columns)
 
 

@@ -151,6 +151,22 @@ def test_near_copies_without_spaces_are_linked(spark):
     assert {r["doc_id"]: r["removed_lines"] for r in got} == {1: 0, 2: 0, 3: 0, 4: 1, 5: 1, 6: 1}
 
 
+def test_columns_of_the_caller_are_kept(spark):
+    # Made up for the test: columns named like those that the operators use themselves.
+    names = ["size", "target", "taken", "copies", "position", "source_size", "first_id", "node", "lines", "row", "removed_lines"]
+    rows = [(i, _prose(50 + i, 20), "s", *[f"{n} {i}" for n in names]) for i in range(4)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    for result in (mixing.mix(docs), near_duplicates.deduplicate(docs)):
+        assert {tuple(r) for r in result.collect()} == set(rows)
+    found = line_dedup.deduplicate_lines(docs).collect()
+    assert {tuple(r)[:-1] for r in found} == {r[:-1] for r in rows} and {r["removed_lines"] for r in found} == {0}
+
+
+def test_address_parts_may_have_very_many_zeros():
+    text = f"at {'0' * 5000}10.1.1.1 or {'0' * 5000}999.1.1.1"
+    assert [text[a:b].lstrip("0") for a, b, _ in personal_data.rule_spans(text)] == ["10.1.1.1"]
+
+
 def test_tokens_equal_the_library(spark, docs, nothing):
     from tokenizers import Tokenizer
 
