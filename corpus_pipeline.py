@@ -51,9 +51,26 @@ STAGES = [
 ]
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Number the rows of Parquet files by the order in which a sorted result was written, as ``position``.
+
+    Spark reads files in an order of its own. Their names begin with the number of
+    the task that wrote them, and tasks follow the sort.
+    """
+    task = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("long")
+    return docs.select("*", F.col("_metadata.row_index").alias("_row"), task.alias("_task")).select(
+        *[c for c in docs.columns if c != "position"], (F.col("_task") * 2**40 + F.col("_row")).cast("long").alias("position")
+    )
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents.
+
+    The result is in training order; ``position`` keeps that order for readers of its files.
+    """
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), f"pipeline/{name.replace(' ', '-')}")
-    return docs
+        if stage is mix_sources:
+            docs = in_written_order(docs)
+    return docs.orderBy("position")
