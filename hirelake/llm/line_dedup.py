@@ -10,8 +10,6 @@ keep their first occurrence only.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +22,10 @@ SHINGLE = 5
 # A sampled shingle runs from a word start this many characters into the next word.
 RUN_ON = 4
 
-# Signature length. Each choice of two or more of these smallest hashes is a band. Two lines
-# that have 0.8 of the hashed shingles in common share a band with probability 0.97.
-SMALLEST = 4
+# Signature length, and how many neighbours in the order of the signature make a band. Two lines that
+# have 0.8 of the hashed shingles in common share a band with probability 0.98, two with 0.2 in 0.08.
+SMALLEST = 12
+BAND = 3
 
 # Lines of fewer words, or of more characters a word, are also signed by all their shingles.
 FEW_WORDS = 12
@@ -34,9 +33,12 @@ LONG_WORDS = 10
 
 SIMILARITY = 0.8
 
-# Bands with more lines than this are searched by the lines' rare shingles, not by all pairs.
+# In bands with more lines than this, pairs are found by the lines' rarest shingles instead of comparing all.
 CROWD = 20
 
+# Rounds in which bands choose leaders; each joins most of the similar lines that are still apart.
+ROUNDS = 3
+
 # Scripts written without spaces; there every character starts a word.
 UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿]"
 
@@ -46,7 +48,8 @@ def _words(line: Column) -> Column:
 
 
 def _smallest(hashes: Column) -> Column:
-    return F.slice(F.sort_array(hashes), 1, SMALLEST)
+    """The smallest hashes in their order, shortened to 32 bits; a band joins several, so that is enough."""
+    return F.transform(F.slice(F.sort_array(hashes), 1, SMALLEST), lambda h: F.hash(h))
 
 
 def _signature(words: Column) -> Column:
@@ -58,14 +61,17 @@ def _signature(words: Column) -> Column:
 def _full_signature(line: Column, words: Column) -> Column:
     """The smallest hashes of all shingles of a line with few or long words; empty for other lines."""
     sparse = (F.size(words) < FEW_WORDS) | (F.length(line) > LONG_WORDS * F.size(words))
-    return F.when(sparse, _smallest(_shingles(line))).otherwise(F.array().cast("array<bigint>"))
+    return F.when(sparse, _smallest(_shingles(line))).otherwise(F.array().cast("array<int>"))
 
 
 def _bands(signature: Column) -> Column:
-    """A key for each choice of two or more hashes; a line with a single hash has that one."""
-    choices = [c for n in range(2, SMALLEST + 1) for c in combinations(range(SMALLEST), n)]
-    keys = [F.when(F.size(signature) > c[-1], F.xxhash64(*[signature[i] for i in c])) for c in choices]
-    return F.when(F.size(signature) == 1, signature).otherwise(F.array_compact(F.array(*keys)))
+    """A key for each run of ``BAND`` neighbours; a shorter signature is one band."""
+    runs = [
+        F.when(F.size(signature) >= at + BAND, F.xxhash64(*[signature[at + i] for i in range(BAND)]))
+        for at in range(SMALLEST - BAND + 1)
+    ]
+    short = F.when(F.size(signature).between(1, BAND - 1), F.xxhash64(signature))
+    return F.array_compact(F.array(short, *runs))
 
 
 def _shingles(line: Column) -> Column:
@@ -117,7 +123,7 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         )
 
     bands = F.concat(_bands(F.col("signature")), _bands(F.col("full")))
-    groups = similar_groups(nodes.select("node", bands.alias("bands")), items_of, _shingles, threshold, CROWD)
+    groups = similar_groups(nodes.select("node", bands.alias("bands")), items_of, _shingles, threshold, CROWD, ROUNDS)
     placed = nodes.join(groups, "node", "left").withColumn("class", F.coalesce("component", "node"))
     kept = placed.groupBy("class").agg(F.min("first").alias("kept"), F.sum("times").alias("all"))
     repeated = placed.join(kept.where("all > 1"), "class").select("node", "kept")

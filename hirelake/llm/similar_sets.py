@@ -6,10 +6,9 @@ the most others, which stands near the middle of its group. Links found that way
 join most members. Further rounds take other leaders and compare them with the
 members that are still in different groups. Afterwards only pairs that share a band and are still in
 different groups are compared, all of them, so no link that the bands show is lost.
-Where a passage common to many sets fills bands with unlike ones, the sets of such
-crowded bands are compared when they share an element of a sample that prefers rare
-ones. Common passages then hardly count, and similar sets share a sampled element
-almost surely.
+Where a passage common to many sets fills bands with unlike ones, all pairs would be
+too many. The sets of such crowded bands are joined on their rarest elements: similar
+sets must have one of them in common, so this finds every similar pair.
 """
 
 from __future__ import annotations
@@ -22,12 +21,8 @@ from pyspark.sql import functions as F
 from hirelake.llm.components import connected_components
 from hirelake.llm.tables import staged
 
-# Elements sampled from each set of a crowded band. Sets that have half of their weight in common
-# share none of them in about 1 of 65,000 cases.
-SAMPLED = 16
-
-# Before that, larger sets are thinned by the hashes of their elements to between this many and twice as many.
-THINNED = 64
+# Keeps rounding errors from cutting off a pair exactly at the threshold.
+SLACK = 1e-6
 
 
 def _links(pairs: DataFrame, items: DataFrame, as_set: Callable[[Column], Column], threshold: float) -> DataFrame:
@@ -48,33 +43,48 @@ def _pair(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
-def _rare_pairs(crowded: DataFrame, items: DataFrame, as_set: Callable[[Column], Column]) -> DataFrame:
-    """Pairs ``(a, b)`` of different components that share an element of their samples.
+def _rare_pairs(crowded: DataFrame, items: DataFrame, as_set: Callable[[Column], Column], threshold: float) -> DataFrame:
+    """Pairs ``(a, b)`` of different components, among them all with at least the similarity ``threshold``.
 
-    An element that n sets hold is sampled with a weight of 1 / n, by the same
-    random number in each set. So few sets sample it, however many hold it.
+    All sets order their elements alike, from the rarest to the most frequent.
+    Similar sets have so much in common that their first common element stands
+    near the beginning of both, and nearer still in the smaller set. Only these
+    beginnings are joined.
     """
-    sets = items.join(crowded, "node", "left_semi").select("node", as_set(F.col("item")).alias("set"))
-    # What a large set keeps, a smaller one that holds it keeps too.
-    halvings = F.floor(F.log2(F.greatest(F.size("set") / THINNED, F.lit(1.0))))
-    thinned = F.filter("set", lambda e: F.pmod(F.xxhash64(e), F.col("step")) == 0)
+    sets = items.join(crowded, "node").select("node", "component", as_set(F.col("item")).alias("set"))
     elements = staged(
-        sets.withColumn("step", F.pow(F.lit(2.0), halvings).cast("long")).select("node", F.explode(thinned).alias("element")),
-        "crowded-elements",
+        sets.select("node", "component", F.size("set").alias("size"), F.explode("set").alias("element")), "crowded-elements"
     )
     times = elements.groupBy("element").agg(F.count("*").alias("times")).where("times > 1")
-    uniform = (F.shiftrightunsigned(F.xxhash64("element"), 11) + F.lit(0.5)) * F.lit(2.0**-53)
-    sampled = (
-        elements.join(times.withColumn("turn", -F.log(uniform) * F.col("times")), "element")
-        .groupBy("node")
-        .agg(F.slice(F.sort_array(F.collect_list(F.struct("turn", "element"))), 1, SAMPLED).alias("sample"))
+    ordered = (
+        elements.join(times, "element")
+        .groupBy("node", "component", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("times", "element"))).alias("shared"))
+        # Elements that no other set has come first in the order, but can't match.
+        .withColumn("alone", F.col("size") - F.size("shared"))
     )
-    rare = staged(
-        sampled.join(crowded, "node").select("node", "component", F.explode(F.transform("sample", lambda e: e["element"])).alias("element")),
+    reach = F.floor((1 - threshold) * F.col("size") + SLACK).cast("int") + 1 - F.col("alone")
+    beginnings = staged(
+        ordered.where(reach > 0)
+        .select("node", "component", "size", "alone", F.posexplode(F.slice("shared", F.lit(1), reach)).alias("turn", "entry"))
+        .select("node", "component", "size", F.col("entry.element").alias("element"), (F.col("alone") + F.col("turn")).alias("at")),
         "rare-elements",
     )
-    other = rare.select("element", F.col("node").alias("_node"), F.col("component").alias("_component"))
-    return rare.join(other, "element").where("component < _component").select(*_pair("node", "_node")).distinct()
+    spread = beginnings.groupBy("element").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+    larger = beginnings.join(spread.where("_low < _high"), "element", "left_semi")
+    smaller = larger.where(F.col("at") <= (1 - threshold) / (1 + threshold) * F.col("size") + SLACK).select(
+        "element", *[F.col(c).alias(f"_{c}") for c in ("node", "component", "size", "at")]
+    )
+    # The first common element and all that follow it must suffice for the similarity.
+    most = F.least(F.col("size") - F.col("at"), F.col("_size") - F.col("_at"))
+    needed = threshold / (1 + threshold) * (F.col("size") + F.col("_size")) - SLACK
+    return (
+        larger.join(smaller, "element")
+        .where("component <> _component AND (_size < size OR (_size = size AND _node < node))")
+        .where(most >= needed)
+        .select(*_pair("node", "_node"))
+        .distinct()
+    )
 
 
 def _mixed_bands(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -132,7 +142,7 @@ def similar_groups(
         placed = _mixed_bands(members, first)
     rare = None
     if crowd is not None:
-        rare = _rare_pairs(placed.where(F.col("members") > crowd).select("node", "component").distinct(), items, as_set)
+        rare = _rare_pairs(placed.where(F.col("members") > crowd).select("node", "component").distinct(), items, as_set, threshold)
         placed = placed.where(F.col("members") <= crowd)
     other = placed.select("band", F.col("node").alias("_node"), F.col("component").alias("_component"))
     apart = (
