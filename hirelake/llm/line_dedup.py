@@ -33,11 +33,12 @@ LONG_WORDS = 10
 
 SIMILARITY = 0.8
 
-# In bands with more lines than this, pairs are found by the lines' rarest shingles instead of comparing all.
-CROWD = 20
+# In bands with more lines than this outside the largest group, pairs are found by the lines' rarest shingles
+# instead of comparing all.
+CROWD = 5000
 
 # Rounds in which bands choose leaders; each joins most of the similar lines that are still apart.
-ROUNDS = 3
+ROUNDS = 1
 
 # Scripts written without spaces; there every character starts a word.
 UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿]"

@@ -6,9 +6,11 @@ the most others, which stands near the middle of its group. Links found that way
 join most members. Further rounds take other leaders and compare them with the
 members that are still in different groups. Afterwards only pairs that share a band and are still in
 different groups are compared, all of them, so no link that the bands show is lost.
-Where a passage common to many sets fills bands with unlike ones, all pairs would be
-too many. The sets of such crowded bands are joined on their rarest elements: similar
-sets must have one of them in common, so this finds every similar pair.
+A short mask of each set gives a lower bound of the difference of two sets, so that
+only pairs that may be similar leave this comparison. Where a passage common to many
+sets fills bands with unlike ones, all pairs would still be too many. The sets of such
+crowded bands are joined on their rarest elements: similar sets must have one of them
+in common, so this finds every similar pair.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from hirelake.llm.tables import staged
 # Keeps rounding errors from cutting off a pair exactly at the threshold.
 SLACK = 1e-6
 
+# Columns of 64 bits each that make up the mask of a set.
+MASK = [f"mask{i}" for i in range(16)]
+
 
 def _links(pairs: DataFrame, items: DataFrame, as_set: Callable[[Column], Column], threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` whose sets have at least the Jaccard similarity ``threshold``."""
@@ -87,15 +92,86 @@ def _rare_pairs(crowded: DataFrame, items: DataFrame, as_set: Callable[[Column],
     )
 
 
+def _masks(items: DataFrame, as_set: Callable[[Column], Column]) -> DataFrame:
+    """``node, size`` and the mask of each set; every element turns over one bit of the mask."""
+    elements = items.select("node", F.explode(as_set(F.col("item"))).alias("element"))
+    word = F.shiftright("element", 6).bitwiseAND(len(MASK) - 1)
+    bit = F.expr("shiftleft(1L, cast(element & 63 AS int))")
+    words = [F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(m) for i, m in enumerate(MASK)]
+    return elements.groupBy("node").agg(F.count("*").alias("size"), *words)
+
+
+def _gap() -> Column:
+    """How many elements two sets differ in at least: the bits in which their masks differ."""
+    return sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"_{m}"))) for m in MASK), F.lit(0))
+
+
+def _may_be_similar(threshold: float) -> Column:
+    """False for sets that differ in more elements than similar ones of their sizes can."""
+    return _gap() <= (1 - threshold) / (1 + threshold) * (F.col("size") + F.col("_size")) + SLACK
+
+
+def _side(sets: DataFrame, *keys: str) -> DataFrame:
+    """The other set of a pair: its columns with an underscore before their names, except ``keys``."""
+    return sets.select(*keys, *[F.col(c).alias(f"_{c}") for c in ("node", "component", "size", *MASK)])
+
+
+def _candidate() -> list:
+    groups = [F.least("component", "_component").alias("one"), F.greatest("component", "_component").alias("other")]
+    return [*_pair("node", "_node"), *groups, (_gap() / (F.col("size") + F.col("_size"))).alias("gap")]
+
+
 def _mixed_bands(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``band, node, component, members`` of the bands whose members are in different groups."""
+    """``band, node, component, home, outside`` of the bands whose members are in different groups.
+
+    ``home`` is the group with most members of the band, ``outside`` the number of its other members.
+    """
     placed = members.join(connected_components(links), "node", "left").select(
         "band", "node", F.coalesce("component", "node").alias("component")
     )
-    mixed = placed.groupBy("band").agg(
-        F.min("component").alias("_low"), F.max("component").alias("_high"), F.count("*").alias("members")
+    groups = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    mixed = groups.groupBy("band").agg(
+        F.max(F.struct("n", "component"))["component"].alias("home"), (F.sum("n") - F.max("n")).alias("outside")
     )
-    return staged(placed.join(mixed.where("_low < _high"), "band").select("band", "node", "component", "members"), "mixed-bands")
+    return staged(placed.join(mixed.where("outside > 0"), "band").select("band", "node", "component", "home", "outside"), "mixed-bands")
+
+
+def _apart_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different groups that share a band and may be similar: ``a, b``, their groups and the gap of their masks.
+
+    One set of such a pair is outside the band's home group, so only those are compared with all.
+    """
+    outside = _side(sets.where("component <> home"), "band")
+    return (
+        sets.join(outside, "band")
+        .where("component <> _component AND (component = home OR component < _component)")
+        .where(_may_be_similar(threshold))
+        .select(*_candidate())
+    )
+
+
+def _links_of_groups(
+    apart: DataFrame, items: DataFrame, as_set: Callable[[Column], Column], threshold: float
+) -> DataFrame:
+    """Links among the candidate pairs ``apart`` that join all groups which any of the pairs joins.
+
+    First each group is compared with the nearest other one, by their nearest pair.
+    Most groups are joined by that, and only pairs of groups that are still apart remain.
+    """
+    group = F.explode(F.array("one", "other")).alias("group")
+    nearest = apart.select("*", group).groupBy("group").agg(F.min(F.struct("gap", "a", "b", "one", "other")).alias("pair"))
+    closest = staged(nearest.select("pair.a", "pair.b", "pair.one", "pair.other").distinct(), "closest-pairs")
+    found = staged(_links(closest.select("a", "b"), items, as_set, threshold), "closest-links")
+    joined = connected_components(closest.join(found, ["a", "b"]).select(F.col("one").alias("a"), F.col("other").alias("b")))
+    one = joined.select(F.col("node").alias("one"), F.col("component").alias("_one"))
+    other = joined.select(F.col("node").alias("other"), F.col("component").alias("_other"))
+    rest = (
+        apart.join(closest, ["a", "b"], "left_anti")
+        .join(one, "one", "left")
+        .join(other, "other", "left")
+        .where(F.coalesce("_one", "one") != F.coalesce("_other", "other"))
+    )
+    return found.union(_links(rest.select("a", "b"), items, as_set, threshold))
 
 
 def similar_groups(
@@ -111,8 +187,8 @@ def similar_groups(
     ``nodes`` has ``(node, bands)``: a unique long and its band keys.
     ``items_of`` gets a table of ``node`` and returns ``(node, item)``, and
     ``as_set`` turns an item into the array of distinct elements to compare.
-    ``items_of`` is called once, for nodes that share a band. Bands that still
-    join different groups and have more than ``crowd`` members count as crowded.
+    ``items_of`` is called once, for nodes that share a band. Bands in which more than
+    ``crowd`` members are still outside the largest group count as crowded.
     In each of ``rounds``, every band has one leader, so a round costs no more than
     one comparison for each member of a band.
     """
@@ -140,16 +216,17 @@ def similar_groups(
             break
         first = first.union(found)
         placed = _mixed_bands(members, first)
-    rare = None
-    if crowd is not None:
-        rare = _rare_pairs(placed.where(F.col("members") > crowd).select("node", "component").distinct(), items, as_set, threshold)
-        placed = placed.where(F.col("members") <= crowd)
-    other = placed.select("band", F.col("node").alias("_node"), F.col("component").alias("_component"))
-    apart = (
-        placed.join(other, "band")
-        .where("component < _component")
-        .select(*_pair("node", "_node"))
-    )
-    apart = (apart if rare is None else apart.union(rare)).distinct().join(led, ["a", "b"], "left_anti")
-    second = _links(apart, items, as_set, threshold)
-    return connected_components(first.union(second))
+    masks = staged(_masks(items.join(placed.select("node").distinct(), "node", "left_semi"), as_set), "masks")
+    # Columns known to be filled are compared faster.
+    masks = masks.select("node", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("size", *MASK)])
+    if crowd is None:
+        apart = _apart_pairs(placed.join(masks, "node"), threshold)
+    else:
+        apart = _apart_pairs(placed.where(F.col("outside") <= crowd).join(masks, "node"), threshold)
+        crowded = placed.where(F.col("outside") > crowd).select("node", "component").distinct()
+        sets = crowded.join(masks, "node")
+        rare = _rare_pairs(crowded, items, as_set, threshold)
+        rare = rare.join(sets, F.col("a") == F.col("node")).join(_side(sets), F.col("b") == F.col("_node"))
+        apart = apart.union(rare.where(_may_be_similar(threshold)).select(*_candidate()))
+    apart = staged(apart.dropDuplicates(["a", "b"]).join(led, ["a", "b"], "left_anti"), "pairs-apart")
+    return connected_components(first.union(_links_of_groups(apart, items, as_set, threshold)))

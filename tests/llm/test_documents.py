@@ -7,8 +7,9 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from hirelake.llm import bpe, line_dedup, mixing, near_duplicates, personal_data, sharding
+from hirelake.llm import bpe, line_dedup, mixing, near_duplicates, personal_data, sharding, similar_sets
 
 SCHEMA = "doc_id long, text string, source string, size string"
 
@@ -151,6 +152,40 @@ def test_near_copies_without_spaces_are_linked(spark):
     assert {r["doc_id"]: r["removed_lines"] for r in got} == {1: 0, 2: 0, 3: 0, 4: 1, 5: 1, 6: 1}
 
 
+def test_few_pairs_of_unlike_groups_are_compared_and_no_link_is_lost(spark, monkeypatch):
+    # Sets made up for the test: three families around common cores, and sets that have only half of a core.
+    rng = random.Random(5)
+    sets = {}
+    for family in range(3):
+        core = [rng.getrandbits(60) for _ in range(200)]
+        for i in range(120):
+            kept = rng.sample(core, 190 if i % 3 else 110)
+            sets[family * 1000 + i] = kept + [rng.getrandbits(60) for _ in range(200 - len(kept))]
+    parent = {n: n for n in sets}
+
+    def root(n):
+        while parent[n] != n:
+            n = parent[n]
+        return n
+
+    for a, b in combinations(sets, 2):
+        common = len(set(sets[a]) & set(sets[b]))
+        if common >= 0.8 * (400 - common):
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
+    compared = []
+    links = similar_sets._links
+    monkeypatch.setattr(similar_sets, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    items = spark.createDataFrame(list(sets.items()), "node long, item array<long>")
+    nodes = items.select("node", F.array((F.col("node") / 1000).cast("long")).alias("bands"))
+    for crowd in (None, 10):
+        compared.clear()
+        found = similar_sets.similar_groups(nodes, lambda wanted: items.join(wanted, "node"), lambda item: item, 0.8, crowd)
+        linked = {n for n in sets if sum(root(m) == root(n) for m in sets) > 1}
+        assert {r["node"]: r["component"] for r in found.collect()} == {n: root(n) for n in linked}
+        assert sum(compared) < 3 * len(sets)
+
+
 def test_columns_of_the_caller_are_kept(spark):
     # Made up for the test: columns named like those that the operators use themselves.
     names = ["size", "target", "taken", "copies", "position", "source_size", "first_id", "node", "lines", "row", "removed_lines"]
