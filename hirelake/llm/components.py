@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.tables import staged
+from hirelake.llm.tables import concluded, staged
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
@@ -39,6 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest neighbour of each node, which Spark combines before the shuffle,
     so a node with very many links needs no task of its own.
     """
+    return concluded(lambda: _components(links), "component-of-node")
+
+
+def _components(links: DataFrame) -> DataFrame:
     ordered = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     edges = staged(ordered.distinct(), "components")
     state = _state(edges)

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from hirelake.session import scratch_path
+from hirelake.sources.files import remove_own_folder
+
+# Makes Spark delete the shuffle files of a job when the job ends, not when the driver collects garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Folders staged within the innermost ``concluded`` call.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,14 +28,43 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
 
     Cuts the lineage: a lost executor costs a re-read, not a recomputation,
-    and the next joins are planned from the real size.
+    and the next joins are planned from the real size. The shuffle files behind
+    the result are deleted at once.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLES)
+        else:
+            spark.conf.set(_FREE_SHUFFLES, before)
+    steps = _steps.get()
+    if steps is not None:
+        steps.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def concluded(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Stage the result of ``build`` and remove the folders that ``build`` staged on the way to it.
+
+    Nothing else that ``build`` made may be read afterwards.
+    """
+    steps: list[str] = []
+    outer = _steps.set(steps)
+    try:
+        result = build()
+    finally:
+        _steps.reset(outer)
+    result = staged(result, purpose)
+    for path in steps:
+        remove_own_folder(result.sparkSession, path)
+    return result
+
+
 def with_fields(schema: StructType, **types: DataType) -> StructType:
     """``schema`` with further nullable fields."""
     return StructType([*schema.fields, *[StructField(name, kind) for name, kind in types.items()]])

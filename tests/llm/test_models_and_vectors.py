@@ -9,9 +9,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.llm import inner_products, language_model, toxicity, vector_links
 from hirelake.llm.components import connected_components
+from hirelake.llm.tables import concluded, staged
+from hirelake.session import work_root
+from hirelake.sources.files import list_children
 
 
 def test_toxicity_separates_held_out_texts_and_ignores_groups(spark):
@@ -129,6 +133,17 @@ def test_vector_links_equal_brute_force(spark):
     got = vector_links.linked_vectors(frame, 0.95, part=20).collect()
     assert {r["id"]: (r["n_links"], r["component_id"]) for r in got} == expected
     assert vector_links.linked_vectors(frame.limit(0), 0.95).count() == 0
+    in_rounds = vector_links.linked_vectors(frame, 0.95, part=20, visits=5).collect()
+    assert sorted(map(tuple, in_rounds)) == sorted(map(tuple, got))
+
+
+def test_work_on_the_way_leaves_no_files(spark):
+    def build():
+        return staged(spark.range(50).groupBy((F.col("id") % 5).alias("k")).count(), "step-of-test").where("k > 2")
+
+    result = concluded(build, "result-of-test")
+    assert sorted(map(tuple, result.collect())) == [(3, 10), (4, 10)]
+    assert list_children(spark, f"{work_root(spark)}/hirelake/step-of-test") == []
 
 
 def test_top_products_equal_brute_force(spark):
