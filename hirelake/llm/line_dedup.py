@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.similar_sets import similar_groups
-from hirelake.llm.tables import read, staged
+from hirelake.llm.tables import concluded, read, staged
 
 # Length of a character shingle when lines are compared.
 SHINGLE = 5
@@ -89,6 +89,10 @@ def _row_key() -> Column:
 
 def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``(row, lines)``: per row of ``docs``, by hash of id and text, the numbers of the lines to remove (from 0)."""
+    return concluded(lambda: _repeated_lines(docs, threshold), "repeated-lines")
+
+
+def _repeated_lines(docs: DataFrame, threshold: float) -> DataFrame:
     lines = docs.where("text IS NOT NULL").select(
         "doc_id", _row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("at", "line")
     )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.similar_sets import similar_groups
-from hirelake.llm.tables import read, staged
+from hirelake.llm.tables import concluded, read, staged
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -155,6 +155,10 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BA
     ``node`` is the hash of the text, ``first_id`` its smallest ``doc_id``, and
     ``class_id`` the smallest of its class. One text of each class is ``kept``.
     """
+    return concluded(lambda: _text_classes(docs, threshold, bands, rows), "text-classes")
+
+
+def _text_classes(docs: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
     noted = _noted(docs)
     signed = noted.mapInArrow(lambda b: _signatures(b, bands, rows), "doc_id long, node long, bands array<long>")
     nodes = staged(
@@ -172,11 +176,8 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BA
         "node", "first_id", F.coalesce("component", "node").alias("class")
     )
     first = placed.groupBy("class").agg(F.min(F.struct(F.isnull("first_id").alias("none"), "first_id", "node")).alias("f"))
-    return staged(
-        placed.join(first, "class").select(
-            "node", "first_id", F.col("f.first_id").alias("class_id"), (F.col("node") == F.col("f.node")).alias("kept")
-        ),
-        "text-classes",
+    return placed.join(first, "class").select(
+        "node", "first_id", F.col("f.first_id").alias("class_id"), (F.col("node") == F.col("f.node")).alias("kept")
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.components import connected_components
-from hirelake.llm.tables import staged
+from hirelake.llm.tables import concluded, staged
 
 # Keeps rounding errors from cutting off a pair exactly at the threshold.
 SLACK = 1e-6
@@ -192,6 +192,17 @@ def similar_groups(
     In each of ``rounds``, every band has one leader, so a round costs no more than
     one comparison for each member of a band.
     """
+    return concluded(lambda: _groups(nodes, items_of, as_set, threshold, crowd, rounds), "similar-groups")
+
+
+def _groups(
+    nodes: DataFrame,
+    items_of: Callable[[DataFrame], DataFrame],
+    as_set: Callable[[Column], Column],
+    threshold: float,
+    crowd: int | None,
+    rounds: int,
+) -> DataFrame:
     banded = nodes.select("node", F.explode(F.array_distinct("bands")).alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     members = staged(banded.join(shared, "band"), "shared-bands")
