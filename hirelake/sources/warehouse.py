@@ -42,6 +42,9 @@ _YEAR = "in_year"
 # Table property of tables registered over data that the warehouse doesn't own.
 _ATTACHED = "hirelake.attached"
 
+# Folders within a batch whose rows are kept apart.
+_PART = "part_of_batch"
+
 # Names of the batches whose rows came into a version when it was written.
 _TAKEN = "_taken_batches"
 
@@ -116,7 +119,7 @@ class Warehouse:
     def _attached(self, table: str) -> bool:
         return not self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").where(F.col("key") == _ATTACHED).isEmpty()
 
-    def append(self, spec: TableSpec, rows: DataFrame, batch: str | None = None) -> str:
+    def append(self, spec: TableSpec, rows: DataFrame, batch: str | None = None, apart: bool = False) -> str:
         """Append rows, taken by column name and cast to the declared types; returns the batch name.
 
         The rows go to the batch sub-folder ``batch-<batch>`` of the current
@@ -124,6 +127,8 @@ class Warehouse:
         for the table's contents. Without ``batch`` a fresh one is used.
         With ``spec.cluster_by`` each task sorts its rows by that column before
         writing (no shuffle), which keeps row-group ranges tight for range filters.
+        With ``apart`` the rows of each ``_src_file`` are appended to files of their
+        own, so that very many landed files take one job and not one each.
         """
         self.create_if_absent(spec)
         batch = batch or run_id()
@@ -140,7 +145,12 @@ class Warehouse:
         typed = self._typed(spec, rows)
         for summary in self.summaries.get(spec.name, ()):
             summary.build(typed).write.mode("overwrite").parquet(f"{location}/_{summary.name}/batch-{batch}")
-        typed.write.mode("overwrite").parquet(f"{location}/batch-{batch}")
+        writer = typed.write
+        if apart:
+            parted = typed.withColumn(_PART, F.col(SOURCE))
+            order = [_PART, spec.cluster_by] if spec.cluster_by else [_PART]
+            writer = parted.sortWithinPartitions(*order).write.partitionBy(_PART)
+        writer.mode("overwrite").parquet(f"{location}/batch-{batch}")
         self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
         return batch
 

@@ -260,8 +260,7 @@ def compact_hires_table(spark: SparkSession, folder: str) -> DataFrame:
     wh, _, root = _fresh_run(spark)
     wh.replace(HIRED_EMPLOYEES, read_table(spark, folder, "hired_employees"))
     staged, _ = stage_lines(spark, HIRED_EMPLOYEES, read_table(spark, folder, "raw_hired_employees"), f"{root}/lines")
-    for (name,) in staged.select("src_file").distinct().collect():
-        wh.append(HIRED_EMPLOYEES, typed_rows(staged.where((F.col("src_file") == name) & (F.col("status") == VALID))))
+    wh.append(HIRED_EMPLOYEES, typed_rows(staged.where(F.col("status") == VALID)), apart=True)
     wh.compact(HIRED_EMPLOYEES)
     return wh.table("hired_employees").select("*", F.col("_metadata.file_path").alias("data_file"))
 

@@ -22,7 +22,7 @@ from hirelake.plans.whole_files import load_deliveries, load_whole_files
 from hirelake.sources import landed
 from hirelake.sources.increments import IncrementStore
 from hirelake.sources.snapshots import SnapshotStore
-from hirelake.sources.warehouse import fresh_warehouse, in_files_of_year
+from hirelake.sources.warehouse import SOURCE, fresh_warehouse, in_files_of_year
 from hirelake.specs import HIRED_EMPLOYEES
 from hirelake.streaming.file_load import run_file_load_until_caught_up
 from tests.conftest import rows
@@ -205,6 +205,17 @@ def test_a_compacted_table_opens_only_the_files_of_the_year(spark, scratch):
     assert wh.table("hired_employees").where(in_files_of_year(2021)).where("year(fecha) = 2021").count() == 51
 
 
+def test_many_files_are_appended_apart_in_one_go(spark, scratch):
+    wh = fresh_warehouse(spark, f"{scratch}/wh")
+    day = dt.datetime(2021, 1, 1)
+    people = [(i, "Ana", day, 1, 1, f"{i % 5}.csv" if i % 6 else None) for i in range(60)]
+    lines = spark.createDataFrame(people, f"{HIRES}, {SOURCE} string").coalesce(1)
+    wh.append(HIRED_EMPLOYEES, lines, apart=True)
+    assert Counter(rows(wh.with_source(HIRED_EMPLOYEES))) == Counter(people)
+    files = wh.with_source(HIRED_EMPLOYEES).groupBy("_metadata.file_path").agg(F.count_distinct(F.coalesce(SOURCE, F.lit(""))).alias("n"))
+    assert [n for _, n in rows(files)] == [1] * 6
+
+
 def test_increments_give_back_every_state(spark, scratch):
     store = IncrementStore(spark, scratch)
     assert store.records("people") is None
