@@ -28,16 +28,21 @@ def start_file_load(
     spec: TableSpec = HIRED_EMPLOYEES,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     name: str = "stream",
 ) -> StreamingQuery:
     """Start loading files that land under ``landing_glob``; with ``available_now`` it stops once caught up.
 
     Incomplete and bad lines are quarantined under ``<zones_root>/<name>-<number>``.
-    Streams that feed one table need different names.
+    Streams that feed one table need different names. A micro-batch takes at most
+    ``max_files_per_trigger`` files, or files of about ``max_bytes_per_trigger`` bytes
+    in all, so that many small files don't cost a micro-batch for every few.
     """
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
 
     def load(lines: DataFrame, number: int) -> None:
         batch = f"{name}-{number}"

@@ -216,6 +216,18 @@ def test_many_files_are_appended_apart_in_one_go(spark, scratch):
     assert [n for _, n in rows(files)] == [1] * 6
 
 
+def test_a_stream_takes_small_files_together(spark, scratch):
+    wh = fresh_warehouse(spark, f"{scratch}/wh")
+    Path(f"{scratch}/landing").mkdir(parents=True)
+    for i in range(30):
+        Path(f"{scratch}/landing/{i}.csv").write_text(f"{i},Ana,2021-01-01,1,1\n")
+    run_file_load_until_caught_up(
+        spark, wh, f"{scratch}/landing/*.csv", f"{scratch}/zones", f"{scratch}/checkpoint", max_bytes_per_trigger=2**20
+    )
+    assert wh.table("hired_employees").count() == 30
+    assert len(list(Path(f"{scratch}/zones").iterdir())) == 1
+
+
 def test_increments_give_back_every_state(spark, scratch):
     store = IncrementStore(spark, scratch)
     assert store.records("people") is None
