@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirelake.llm.tables import staged as set_aside
 from hirelake.operators.cleaning import (
     BAD,
     REJECTED,
@@ -208,19 +209,30 @@ def merge_lines(spark: SparkSession, warehouse: Warehouse, spec: TableSpec, line
         remove_own_folder(spark, stage)
 
 
+# Repeated keys, at most, that are sent to every task of a repair.
+FEW_KEYS = 2_000_000
+
+
 def repair_duplicates(warehouse: Warehouse, spec: TableSpec, quarantine: str) -> None:
     """Give a table its primary key back after loads that ran twice.
 
     Equal rows of a key become one. A key with different rows can't be decided
     from the table, so all its rows go to a new Parquet folder ``quarantine``,
-    which is written before the table changes.
+    which is written before the table changes. Only keys are shuffled to find the
+    repeated ones; rows whose key is unique are copied as they are.
     """
     rows = warehouse.table(spec.name)
     whole = F.struct(*spec.names)
-    per_key = rows.groupBy(F.col(spec.key).alias("_key")).agg(F.min(whole).alias("low"), F.max(whole).alias("high"))
-    undecided = per_key.where("low <> high")
-    rows.join(undecided, F.col(spec.key).eqNullSafe(F.col("_key")), "left_semi").write.parquet(quarantine)
-    warehouse.replace(spec, per_key.where("low = high").select("low.*"))
+    keys = rows.groupBy(F.col(spec.key).alias("_key")).agg(F.count(F.lit(1)).alias("n"))
+    repeated = set_aside(keys.where("n > 1").select("_key"), "repeated-keys")
+    if repeated.count() <= FEW_KEYS:
+        repeated = F.broadcast(repeated)
+    same = F.col(spec.key).eqNullSafe(F.col("_key"))
+    several = set_aside(rows.join(repeated, same, "left_semi"), "repeated-rows")
+    per_key = several.groupBy(F.col(spec.key).alias("_key")).agg(F.min(whole).alias("low"), F.max(whole).alias("high"))
+    several.join(per_key.where("low <> high"), same, "left_semi").write.parquet(quarantine)
+    unique = rows.join(repeated, same, "left_anti").select(*spec.names)
+    warehouse.replace(spec, unique.union(per_key.where("low = high").select("low.*")))
 
 
 def load_tables(

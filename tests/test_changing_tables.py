@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import audit
 from hirelake.operators.snapshot import record_schema
-from hirelake.plans import backup, current_reports, reports
+from hirelake.plans import backup, current_reports, load, reports
 from hirelake.plans.key_index import KeyIndex
 from hirelake.plans.load import REJECT, Zones, load_lines, merge_lines, repair_duplicates
 from hirelake.plans.whole_files import load_deliveries, load_whole_files
@@ -228,6 +228,19 @@ def test_a_stream_takes_small_files_together(spark, scratch):
     assert len(list(Path(f"{scratch}/zones").iterdir())) == 1
 
 
+@pytest.mark.parametrize("few_keys", [0, 100])
+def test_a_repair_touches_only_repeated_keys(spark, scratch, monkeypatch, few_keys):
+    monkeypatch.setattr(load, "FEW_KEYS", few_keys)
+    wh = fresh_warehouse(spark, f"{scratch}/wh")
+    day = dt.datetime(2021, 1, 1)
+    unique = [(i, None if i % 2 else "Ana", day, 1, 1) for i in range(20)]
+    same, unlike = (30, "Bo", None, 1, 1), [(40, "Cy", day, 1, 1), (40, "Cy", day, 1, 2), (None, "Di", day, 1, 1), (None, "Ed", day, 1, 1)]
+    wh.replace(HIRED_EMPLOYEES, spark.createDataFrame([*unique, same, same, *unlike, unlike[0]], HIRES))
+    repair_duplicates(wh, HIRED_EMPLOYEES, f"{scratch}/undecided")
+    assert Counter(rows(wh.table("hired_employees"))) == Counter([*unique, same])
+    assert Counter(rows(spark.read.parquet(f"{scratch}/undecided"))) == Counter([*unlike, unlike[0]])
+
+
 def test_increments_give_back_every_state(spark, scratch):
     store = IncrementStore(spark, scratch)
     assert store.records("people") is None
