@@ -11,12 +11,13 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from ahocorasick import Automaton
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,20 +28,52 @@ from hirelake.llm.tables import read, with_fields
 # Stands for the word-end mark within a word; byte-level text never holds it.
 _END = "\n"
 
-# Chunks of text whose tokens a worker remembers; it forgets all when full.
+# Chunks of text, and words, whose tokens a worker remembers; it forgets all when full.
 REMEMBERED = 600_000
 
+# Bytes of text that are encoded at once, or a single text if that is longer.
+RUN = 4_000_000
+
 # Stands between words that are searched together; words hold no ASCII white space.
 _BETWEEN = "\t"
 
 _NEVER = np.iinfo(np.int64).max
 
 
-def _per_word(ids: np.ndarray, owner: np.ndarray, words: int) -> list[tuple[int, ...]]:
-    """The ids of each word, given the word that each belongs to, in order."""
-    values = ids.tolist()
-    ends = np.cumsum(np.bincount(owner, minlength=words)).tolist()
-    return [tuple(values[start:end]) for start, end in zip([0, *ends], ends)]
+def _listed(ids: np.ndarray, owner: np.ndarray, owners: int) -> pa.ListArray:
+    """The ids of each owner, in the order in which they are given."""
+    ends = np.cumsum(np.bincount(owner, minlength=owners))
+    order = np.argsort(owner, kind="stable")
+    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[order].astype(np.int32))
+
+
+class _Memory:
+    """Looks up the token ids of strings, and has those of new strings made.
+
+    Strings and ids are kept in Arrow arrays, which take a fraction of the memory of Python objects.
+    """
+
+    def __init__(self, make: Callable[[list[str]], pa.ListArray]) -> None:
+        self._make = make
+        self._forget()
+
+    def _forget(self) -> None:
+        self._strings = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def ids(self, strings: pa.StringArray) -> pa.ListArray:
+        """The token ids of each string."""
+        if len(self._strings) > REMEMBERED:
+            self._forget()
+        coded = strings.dictionary_encode()
+        at = pc.fill_null(pc.index_in(coded.dictionary, self._strings), -1).to_numpy(zero_copy_only=False).copy()
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            at[new] = len(self._strings) + np.arange(len(new))
+            added = coded.dictionary.take(pa.array(new))
+            self._ids = pa.concat_arrays([self._ids, self._make(added.to_pylist())])
+            self._strings = pa.concat_arrays([self._strings, added])
+        return self._ids.take(pa.array(at).take(coded.indices))
 
 
 class Encoder:
@@ -73,7 +106,7 @@ class Encoder:
         def inner(token: str) -> str:
             return token[: -len(suffix)] + _END if suffix and token.endswith(suffix) else token
 
-        self.tokens = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self._special.items()}
+        tokens = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self._special.items()}
         self._ids = {inner(t): i for t, i in model["vocab"].items()}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self._ranks = {}
@@ -83,9 +116,11 @@ class Encoder:
             self._ranks.setdefault((a, b), (rank, whole))
             parts.setdefault(whole, (a, b, rank))
         self._prepare_pairs(parts)
-        self._known: dict[str, tuple[int, ...]] = {}
-        self._words: dict[str, tuple[int, ...]] = {}
-        self._joined: tuple[dict[str, str], dict[str, str]] = ({}, {})
+        known = range(max(tokens, default=-1) + 1)
+        self._texts = pa.array([tokens.get(i) for i in known], pa.string())
+        self._numbers = pa.array(map(str, known), pa.string())
+        self._chunks = _Memory(self._encode_chunks)
+        self._words = _Memory(self._encode_words)
 
     def _prepare_pairs(self, parts: dict[int, tuple[int, int, int]]) -> None:
         """Per token, the pieces at its right and left border, each with the merge that ends it."""
@@ -157,8 +192,8 @@ class Encoder:
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
         return ids, np.searchsorted(ends, last, side="right")
 
-    def _merge(self, words: list[str]) -> list[tuple[int, ...]]:
-        """The tokens of each word by the merges themselves, lowest rank and leftmost first.
+    def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens by the merges themselves, lowest rank and leftmost first, and the number of the word of each.
 
         Each round does the next merge of every word that has one.
         """
@@ -182,12 +217,11 @@ class Encoder:
             stays[place + 1] = False
             ids, owner = ids[stays], owner[stays]
         finished.append((ids, owner))
-        ids, owner = (np.concatenate(x) for x in zip(*finished))
-        order = np.argsort(owner, kind="stable")
-        return _per_word(ids[order], owner[order], len(words))
+        return tuple(np.concatenate(x) for x in zip(*finished))
 
-    def _encode_words(self, words: list[str]) -> None:
-        """Put the tokens of new words into the cache."""
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """The tokens of each word."""
+        words = [w + self._suffix for w in words]
         ids, owner = self._propose(words)
         left = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, which = np.unique(ids[left] * self._size + ids[left + 1], return_inverse=True)
@@ -196,9 +230,10 @@ class Encoder:
         covered = np.bincount(owner, self._lengths[ids], len(words))
         wrong = covered != np.fromiter(map(len, words), np.int64, len(words))
         wrong[owner[left[clash[which]]]] = True
-        self._words.update(zip(words, _per_word(ids, owner, len(words))))
-        failing = [words[i] for i in np.flatnonzero(wrong)]
-        self._words.update(zip(failing, self._merge(failing)))
+        failing = np.flatnonzero(wrong)
+        merged, place = self._merge([words[i] for i in failing])
+        fine = ~wrong[owner]
+        return _listed(np.append(ids[fine], merged), np.append(owner[fine], failing[place]), len(words))
 
     def _normalised(self, parts: list[str]) -> list[str]:
         """Each part normalised, together where that leaves their borders intact."""
@@ -212,70 +247,50 @@ class Encoder:
         half = len(parts) // 2
         return self._normalised(parts[:half]) + self._normalised(parts[half:])
 
-    def _split_words(self, parts: list[str]) -> dict[str, list[str]]:
-        """The words of each part, which holds no ASCII white space."""
+    def _split_words(self, parts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+        """The words of parts without ASCII white space, and the number of the part that each belongs to."""
         if not parts:
-            return {}
+            return pa.array([], pa.string()), np.zeros(0, np.int64)
         normal = self._normalised(parts)
-        ends = np.cumsum([len(n) + 1 for n in normal])
-        words: list[list[str]] = [[] for _ in parts]
+        ends = np.cumsum(np.fromiter(map(len, normal), np.int64, len(normal)) + 1)
         pieces = self._split(" ".join(normal))
-        owners = np.searchsorted(ends, [start for _, (start, _) in pieces], side="right").tolist()
-        for (word, _), owner in zip(pieces, owners):
-            words[owner].append(word + self._suffix)
-        return dict(zip(parts, words))
-
-    def _encode_chunks(self, chunks: set[str]) -> None:
-        """Put the tokens of new chunks (runs without white space) into the cache."""
-        special, pattern = self._special, self._special_pattern
-        mixed = {}
-        if pattern and pattern.search(" ".join(chunks)):
-            mixed = {c: [p for p in pattern.split(c) if p] for c in chunks if pattern.search(c)}
-        plain = chunks - mixed.keys()
-        words = self._split_words(list(plain.union(*mixed.values()) - special.keys() - {""}))
-        self._encode_words(list({w for found in words.values() for w in found} - self._words.keys()))
-        tokens = self._words
-
-        def joined(found: list[str]) -> tuple[int, ...]:
-            return tokens[found[0]] if len(found) == 1 else tuple(i for w in found for i in tokens[w])
-
-        self._known.update((c, joined(words[c]) if c else ()) for c in plain)
-        for chunk, parts in mixed.items():
-            self._known[chunk] = tuple(i for p in parts for i in ((special[p],) if p in special else joined(words[p])))
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
+        starts = np.fromiter((start for _, (start, _) in pieces), np.int64, len(pieces))
+        return pa.array((word for word, _ in pieces), pa.string()), np.searchsorted(ends, starts, side="right")
+
+    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
+        """The tokens of each chunk (a run without ASCII white space)."""
+        parts, owner = chunks, np.arange(len(chunks))
+        if self._special_pattern and self._special_pattern.search(" ".join(chunks)):
+            split = [self._special_pattern.split(c) for c in chunks]
+            parts, owner = list(chain.from_iterable(split)), np.repeat(owner, list(map(len, split)))
+        special = np.fromiter(map(self._special.get, parts, repeat(-1)), np.int64, len(parts))
+        plain, marks = np.flatnonzero(special < 0), np.flatnonzero(special >= 0)
+        words, place = self._split_words([parts[i] for i in plain])
+        found = self._words.ids(words)
+        ids = np.append(found.flatten().to_numpy(), special[marks])
+        part = np.append(np.repeat(plain[place], found.value_lengths().to_numpy()), marks)
+        order = np.argsort(part, kind="stable")
+        return _listed(ids[order], owner[part[order]], len(chunks))
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The token ids of each text."""
-        split = [_SPACES.split(t) for t in texts]
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-            self._words.clear()
-        self._encode_chunks(set(chain.from_iterable(split)) - self._known.keys())
-        return [list(chain.from_iterable(map(self._known.__getitem__, chunks))) for chunks in split]
+        # Words never cross ASCII white space, so chunks between it can be encoded one by one.
+        split = pc.ascii_split_whitespace(texts)
+        found = self._chunks.ids(split.values)
+        return pa.ListArray.from_arrays(found.offsets.take(split.offsets), found.values)
 
-    def encode_joined(self, texts: list[str]) -> tuple[list[str], list[str]]:
-        """The token ids of each text, and the decoded text, both as text joined by spaces.
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The tokens of each list joined by spaces, as the library joins them without a decoder."""
+        return _joined(ids, self._texts)
+
+    def written(self, ids: pa.ListArray) -> pa.StringArray:
+        """The ids of each list as decimal numbers joined by spaces."""
+        return _joined(ids, self._numbers)
+
+
+def _joined(ids: pa.ListArray, names: pa.StringArray) -> pa.StringArray:
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, names.take(ids.values)), " ")
 
-        What each chunk adds is remembered as text, so a document costs two joins of its chunks.
-        """
-        split = [_SPACES.split(t) for t in texts]
-        ids, tokens = self._joined
-        if len(ids) > REMEMBERED:
-            for remembered in (ids, tokens, self._known, self._words):
-                remembered.clear()
-        new = set(chain.from_iterable(split)) - ids.keys()
-        self._encode_chunks(new)
-        for chunk in new:
-            found = self._known.pop(chunk)
-            ids[chunk], tokens[chunk] = " ".join(map(str, found)), self.decode(found)
-        return tuple([" ".join(filter(None, map(known.__getitem__, chunks))) for chunks in split] for known in (ids, tokens))
-
-    def decode(self, ids: list[int]) -> str:
-        """The tokens joined by spaces, as the library joins them without a decoder."""
-        return " ".join(map(self.tokens.__getitem__, ids))
-
-
-# Words never cross ASCII white space, so chunks between it can be encoded one by one.
-_SPACES = re.compile("[\t-\r ]+")
 
 # A normaliser may turn these into plain spaces or drop them.
 _OTHER_SPACES = re.compile(r"[^\S\t-\r ]")
@@ -291,17 +306,12 @@ def _definition(path: str) -> str:
         return file.read()
 
 
-def _runs(column: pa.Array, characters: int = 4_000_000) -> Iterator[list[str]]:
-    """The texts of a batch in runs of bounded length; null is the empty text."""
-    run, size = [], 0
-    for text in column:
-        run.append(text.as_py() or "")
-        size += len(run[-1])
-        if size >= characters:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of bounded text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // RUN)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
+        yield batch.slice(start, end - start)
 
 
 def encode(docs: DataFrame, tokenizer: str, joined: bool = False) -> DataFrame:
@@ -317,18 +327,10 @@ def encode(docs: DataFrame, tokenizer: str, joined: bool = False) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in batches:
-            done = 0
-            for texts in _runs(batch.column("text")):
-                if joined:
-                    ids, decoded = encoder.encode_joined(texts)
-                else:
-                    ids = encoder.encode(texts)
-                    decoded = map(encoder.decode, ids)
-                part = batch.slice(done, len(texts))
-                columns = [*part.columns, pa.array(ids, pa.string() if joined else pa.list_(pa.int32())), pa.array(decoded, pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "ids", "decoded"])
-                done += len(texts)
+        for part in chain.from_iterable(map(_runs, batches)):
+            ids = encoder.encode(pc.fill_null(part.column("text").cast(pa.string()), ""))
+            columns = [*part.columns, encoder.written(ids) if joined else ids, encoder.decode(ids)]
+            yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "ids", "decoded"])
 
     schema = with_fields(kept.schema, ids=StringType() if joined else ArrayType(IntegerType()), decoded=StringType())
     return kept.mapInArrow(run, schema)

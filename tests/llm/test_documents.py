@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -222,6 +224,23 @@ def test_tokens_equal_the_library(spark, docs, nothing):
     assert bpe.encode(nothing, path).count() == 0
 
 
+def test_remembered_tokens_take_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.Encoder(file.read())
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aeinorst", k=9)) for _ in range(50_000)]
+    texts = pa.array([" ".join(words[i : i + 500]) for i in range(0, len(words), 500)])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        first = encoder.encode(texts).to_pylist()
+        assert encoder.encode(texts).to_pylist() == first
+        del first
+        assert tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before < 150 * len(words)
+    finally:
+        tracemalloc.stop()
+
+
 def test_personal_data_rules_and_field(spark, docs, nothing):
     # Made up for the test; none of it belongs to anybody.
     text = "mail a.b@mail.example.org, host 10.0.0.300 or 10.0.0.30. card 4111 1111 1111 1111 call +1 (212) 555-0100 now"
