@@ -34,6 +34,9 @@ REMEMBERED = 600_000
 # Bytes of text that are encoded at once, or a single text if that is longer.
 RUN = 4_000_000
 
+# New chunks that are split into words at once; the library takes about a kilobyte for each.
+AT_ONCE = 20_000
+
 # Stands between words that are searched together; words hold no ASCII white space.
 _BETWEEN = "\t"
 
@@ -249,13 +252,15 @@ class Encoder:
 
     def _split_words(self, parts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
         """The words of parts without ASCII white space, and the number of the part that each belongs to."""
-        if not parts:
-            return pa.array([], pa.string()), np.zeros(0, np.int64)
-        normal = self._normalised(parts)
-        ends = np.cumsum(np.fromiter(map(len, normal), np.int64, len(normal)) + 1)
-        pieces = self._split(" ".join(normal))
-        starts = np.fromiter((start for _, (start, _) in pieces), np.int64, len(pieces))
-        return pa.array((word for word, _ in pieces), pa.string()), np.searchsorted(ends, starts, side="right")
+        words, owners = [pa.array([], pa.string())], [np.zeros(0, np.int64)]
+        for first in range(0, len(parts), AT_ONCE):
+            normal = self._normalised(parts[first : first + AT_ONCE])
+            ends = np.cumsum(np.fromiter(map(len, normal), np.int64, len(normal)) + 1)
+            pieces = self._split(" ".join(normal))
+            starts = np.fromiter((start for _, (start, _) in pieces), np.int64, len(pieces))
+            words.append(pa.array((word for word, _ in pieces), pa.string()))
+            owners.append(first + np.searchsorted(ends, starts, side="right"))
+        return pa.concat_arrays(words), np.concatenate(owners)
 
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
         """The tokens of each chunk (a run without ASCII white space)."""

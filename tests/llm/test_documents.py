@@ -241,6 +241,17 @@ def test_remembered_tokens_take_little_memory():
         tracemalloc.stop()
 
 
+def test_new_chunks_are_split_a_few_at_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.Encoder(file.read())
+    split, seen = encoder._split, []
+    monkeypatch.setattr(encoder, "_split", lambda text: seen.append(len(text.split())) or split(text))
+    words = [f"{'x' * (i % 7)}{i}" for i in range(2 * bpe.AT_ONCE + 5)]
+    whole = encoder.encode(pa.array([" ".join(words)])).to_pylist()[0]
+    assert sum(seen) == len(words) and max(seen) <= bpe.AT_ONCE
+    assert whole == [i for ids in encoder.encode(pa.array(words)).to_pylist() for i in ids]
+
+
 def test_personal_data_rules_and_field(spark, docs, nothing):
     # Made up for the test; none of it belongs to anybody.
     text = "mail a.b@mail.example.org, host 10.0.0.300 or 10.0.0.30. card 4111 1111 1111 1111 call +1 (212) 555-0100 now"
