@@ -31,6 +31,9 @@ FEATURES = 800
 
 PREFIXES = range(4, 9)
 
+# Texts whose features are held in double precision at once while fitting; bounds the memory of the fit.
+FIT_ROWS = 500
+
 # A score from here on marks a text as toxic.
 THRESHOLD = 0.3
 
@@ -109,21 +112,30 @@ def fit(
     ``changes`` has a row for each counterfactual: its features less those of the text.
     """
     n, m = x.shape
-    x = np.hstack([x, np.ones((n, 1), x.dtype)])
+    parts = [slice(at, at + FIT_ROWS) for at in range(0, max(1, n), FIT_ROWS)]
     penalty = np.zeros((m + 1, m + 1))
     penalty[:m, :m] = fairness * (changes.T @ changes) / max(1, len(changes)) + ridge / max(1, n) ** 0.5 * np.eye(m)
     penalty[m, m] = 1e-6
     w = np.zeros(m + 1)
 
+    def rows(part: slice) -> np.ndarray:
+        return np.hstack([x[part], np.ones((len(x[part]), 1))])
+
+    def evidence(v: np.ndarray) -> np.ndarray:
+        return np.concatenate([rows(part) @ v for part in parts])
+
     def loss(v: np.ndarray) -> float:
-        z = x @ v
+        z = evidence(v)
         return float(np.mean(np.logaddexp(0, z) - y * z) + v @ penalty @ v / 2)
 
     now = loss(w)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) / n + penalty @ w
-        curve = (x * (p * (1 - p))[:, None]).T @ x / n + penalty + 1e-9 * np.eye(m + 1)
+        p = 1 / (1 + np.exp(-np.clip(evidence(w), -30, 30)))
+        slope, curve = penalty @ w, penalty + 1e-9 * np.eye(m + 1)
+        for part in parts:
+            own, q = rows(part), p[part]
+            slope += own.T @ (q - y[part]) / n
+            curve += (own * (q * (1 - q))[:, None]).T @ own / n
         step, size = np.linalg.solve(curve, slope), 1.0
         while size > 1e-4 and loss(w - size * step) > now:
             size /= 2
@@ -189,6 +201,7 @@ def train(labelled: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
             for i, v in change:
                 changes[-1][i] = v
     y = np.array([min(1, max(0, r["toxic"])) for r in rows], np.float64)
+    del rows
     weights, bias = fit(x, y, np.array(changes, np.float32).reshape(-1, len(names)))
     return Classifier(dict(zip(names, weights.tolist())), bias)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -157,3 +158,16 @@ def test_top_products_equal_brute_force(spark):
             best = sorted((-int(v @ w), j) for j, w in sound if j != i)[:3]
             expected += [(i, r + 1, j, -s) for r, (s, j) in enumerate(best)]
     assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_fitting_takes_less_memory_than_its_features():
+    rng = np.random.default_rng(4)
+    x = rng.random((6000, 400), np.float32)
+    y = (x[:, 0] > 0.5).astype(np.float64)
+    tracemalloc.start()
+    try:
+        weights, _ = toxicity.fit(x, y, x[:0], rounds=2)
+        assert tracemalloc.get_traced_memory()[1] < x.nbytes
+    finally:
+        tracemalloc.stop()
+    assert weights.argmax() == 0
