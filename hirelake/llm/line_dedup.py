@@ -37,15 +37,13 @@ SIMILARITY = 0.8
 # instead of comparing all.
 CROWD = 5000
 
-# Rounds in which bands choose leaders; each joins most of the similar lines that are still apart.
-ROUNDS = 1
-
 # Scripts written without spaces; there every character starts a word.
 UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿]"
 
 
 def _words(line: Column) -> Column:
-    return F.when(line.rlike(UNSPACED), F.split(line, f" |(?={UNSPACED})")).otherwise(F.split(line, " "))
+    # Plain ASCII lines, as long in bytes as in characters, need no search for such scripts.
+    return F.when((F.octet_length(line) > F.length(line)) & line.rlike(UNSPACED), F.split(line, f" |(?={UNSPACED})")).otherwise(F.split(line, " "))
 
 
 def _smallest(hashes: Column) -> Column:
@@ -66,13 +64,13 @@ def _full_signature(line: Column, words: Column) -> Column:
 
 
 def _bands(signature: Column) -> Column:
-    """A key for each run of ``BAND`` neighbours; a shorter signature is one band."""
+    """A key for each run of ``BAND`` neighbours, or null; a shorter signature is one band."""
     runs = [
         F.when(F.size(signature) >= at + BAND, F.xxhash64(*[signature[at + i] for i in range(BAND)]))
         for at in range(SMALLEST - BAND + 1)
     ]
     short = F.when(F.size(signature).between(1, BAND - 1), F.xxhash64(signature))
-    return F.array_compact(F.array(short, *runs))
+    return F.array(short, *runs)
 
 
 def _shingles(line: Column) -> Column:
@@ -93,47 +91,35 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
 
 
 def _repeated_lines(docs: DataFrame, threshold: float) -> DataFrame:
-    lines = docs.where("text IS NOT NULL").select(
-        "doc_id", _row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("at", "line")
-    )
+    # The key is taken before the lines are spread out, so that no line carries the whole text.
+    split = docs.where("text IS NOT NULL").select("doc_id", _row_key().alias("row"), F.split("text", "\n").alias("lines"))
+    lines = split.select("doc_id", "row", F.posexplode("lines").alias("at", "line"))
     filled = lines.where(F.trim("line") != "").withColumn("node", F.xxhash64("line"))
-    marked = staged(
-        filled.withColumn("words", _words(F.col("line"))).select(
-            "doc_id",
-            "row",
-            "at",
+    place = F.struct(F.isnull("doc_id").alias("none"), "doc_id", "row", "at")
+    distinct = filled.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.first("line").alias("line"))
+    nodes = staged(
+        distinct.withColumn("words", _words(F.col("line"))).select(
             "node",
+            "first",
+            "times",
+            "line",
             _signature(F.col("words")).alias("signature"),
             _full_signature(F.col("line"), F.col("words")).alias("full"),
         ),
-        "lines",
-    )
-    place = F.struct(F.isnull("doc_id").alias("none"), "doc_id", "row", "at")
-    nodes = staged(
-        marked.groupBy("node").agg(
-            F.min(place).alias("first"),
-            F.count("*").alias("times"),
-            F.first("signature").alias("signature"),
-            F.first("full").alias("full"),
-        ),
         "distinct-lines",
     )
 
     def items_of(wanted: DataFrame) -> DataFrame:
-        one = nodes.join(wanted, "node", "left_semi").select("node", "first.row", "first.at")
-        return (
-            filled.join(one, ["node", "row", "at"], "left_semi")
-            .select("node", F.col("line").alias("item"))
-            .dropDuplicates(["node"])
-        )
+        return nodes.join(wanted, "node", "left_semi").select("node", F.col("line").alias("item"))
 
     bands = F.concat(_bands(F.col("signature")), _bands(F.col("full")))
-    groups = similar_groups(nodes.select("node", bands.alias("bands")), items_of, _shingles, threshold, CROWD, ROUNDS)
-    placed = nodes.join(groups, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    groups = similar_groups(nodes.select("node", bands.alias("bands")), items_of, _shingles, threshold, CROWD)
+    placed = nodes.select("node", "first", "times").join(groups, "node", "left").withColumn("class", F.coalesce("component", "node"))
     kept = placed.groupBy("class").agg(F.min("first").alias("kept"), F.sum("times").alias("all"))
     repeated = placed.join(kept.where("all > 1"), "class").select("node", "kept")
     return (
-        marked.join(repeated, "node")
+        filled.select("row", "at", "node")
+        .join(repeated, "node")
         .where((F.col("row") != F.col("kept.row")) | (F.col("at") != F.col("kept.at")))
         .groupBy("row")
         .agg(F.collect_set("at").alias("lines"))

@@ -3,11 +3,12 @@
 A band shared by many sets isn't expanded into all its pairs. First each set is
 compared with one leader of each of its bands: the member that shares bands with
 the most others, which stands near the middle of its group. Links found that way
-join most members. Further rounds take other leaders and compare them with the
-members that are still in different groups. Afterwards only pairs that share a band and are still in
-different groups are compared, all of them, so no link that the bands show is lost.
-A short mask of each set gives a lower bound of the difference of two sets, so that
-only pairs that may be similar leave this comparison. Where a passage common to many
+join most members. Those that are still outside are compared with a few more members
+of the band, which joins groups whose sets are barely similar enough. Afterwards only
+pairs that share a band and are still in different groups are compared, all of them,
+so no link that the bands show is lost. A short mask of each set gives a lower bound
+of the difference of two sets, so that only pairs that may be similar leave these
+comparisons. Where a passage common to many
 sets fills bands with unlike ones, all pairs would still be too many. The sets of such
 crowded bands are joined on their rarest elements: similar sets must have one of them
 in common, so this finds every similar pair.
@@ -26,6 +27,9 @@ from hirelake.llm.tables import concluded, staged
 # Keeps rounding errors from cutting off a pair exactly at the threshold.
 SLACK = 1e-6
 
+# Members of a band with which all that are outside its largest group are compared, before pairs of those are.
+DELEGATES = 16
+
 # Columns of 64 bits each that make up the mask of a set.
 MASK = [f"mask{i}" for i in range(16)]
 
@@ -150,6 +154,26 @@ def _apart_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _delegate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(a, b)`` that may be similar, of sets outside their band's home group with delegates of the band.
+
+    Each set is paired with the nearest delegate of each other group.
+    """
+    turn = F.pmod(F.xxhash64("node"), F.lit(DELEGATES))
+    chosen = sets.groupBy("band", turn.alias("turn")).agg(F.min("node").alias("node")).select("band", "node")
+    delegates = _side(sets.join(chosen, ["band", "node"], "left_semi"), "band")
+    return (
+        sets.where("component <> home")
+        .join(delegates, "band")
+        .where("component <> _component")
+        .where(_may_be_similar(threshold))
+        .groupBy("node", "_component")
+        .agg(F.min(F.struct(_gap().alias("gap"), "_node"))["_node"].alias("_node"))
+        .select(*_pair("node", "_node"))
+        .distinct()
+    )
+
+
 def _links_of_groups(
     apart: DataFrame, items: DataFrame, as_set: Callable[[Column], Column], threshold: float
 ) -> DataFrame:
@@ -180,7 +204,6 @@ def similar_groups(
     as_set: Callable[[Column], Column],
     threshold: float,
     crowd: int | None = None,
-    rounds: int = 1,
 ) -> DataFrame:
     """``(node, component)`` for every node that has a similar one; the component is its smallest node.
 
@@ -189,10 +212,8 @@ def similar_groups(
     ``as_set`` turns an item into the array of distinct elements to compare.
     ``items_of`` is called once, for nodes that share a band. Bands in which more than
     ``crowd`` members are still outside the largest group count as crowded.
-    In each of ``rounds``, every band has one leader, so a round costs no more than
-    one comparison for each member of a band.
     """
-    return concluded(lambda: _groups(nodes, items_of, as_set, threshold, crowd, rounds), "similar-groups")
+    return concluded(lambda: _groups(nodes, items_of, as_set, threshold, crowd), "similar-groups")
 
 
 def _groups(
@@ -201,9 +222,8 @@ def _groups(
     as_set: Callable[[Column], Column],
     threshold: float,
     crowd: int | None,
-    rounds: int,
 ) -> DataFrame:
-    banded = nodes.select("node", F.explode(F.array_distinct("bands")).alias("band"))
+    banded = nodes.select("node", F.explode(F.array_distinct("bands")).alias("band")).where("band IS NOT NULL")
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     members = staged(banded.join(shared, "band"), "shared-bands")
     reach = members.groupBy("node").agg(F.sum("members").alias("reach"))
@@ -217,24 +237,19 @@ def _groups(
     )
     first = staged(_links(led, items, as_set, threshold), "leader-links")
     placed = _mixed_bands(members, first)
-    for turn in range(1, rounds):
-        leaders = placed.groupBy("band").agg(F.max(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("leader"))
-        more = placed.join(leaders, "band").where("component <> leader.component").select(*_pair("node", "leader.node"))
-        more = staged(more.distinct().join(led, ["a", "b"], "left_anti"), "leader-pairs")
-        found = staged(_links(more, items, as_set, threshold), "leader-links")
-        led = led.union(more)
-        if found.isEmpty():
-            break
-        first = first.union(found)
-        placed = _mixed_bands(members, first)
     masks = staged(_masks(items.join(placed.select("node").distinct(), "node", "left_semi"), as_set), "masks")
     # Columns known to be filled are compared faster.
     masks = masks.select("node", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("size", *MASK)])
-    if crowd is None:
+    more = _delegate_pairs(placed.join(masks, "node"), threshold).join(led, ["a", "b"], "left_anti")
+    more = staged(more, "delegate-pairs")
+    first = first.union(staged(_links(more, items, as_set, threshold), "delegate-links"))
+    led = led.union(more)
+    placed = _mixed_bands(members, first)
+    crowded = None if crowd is None else placed.where(F.col("outside") > crowd).select("node", "component").distinct()
+    if crowded is None or crowded.isEmpty():
         apart = _apart_pairs(placed.join(masks, "node"), threshold)
     else:
         apart = _apart_pairs(placed.where(F.col("outside") <= crowd).join(masks, "node"), threshold)
-        crowded = placed.where(F.col("outside") > crowd).select("node", "component").distinct()
         sets = crowded.join(masks, "node")
         rare = _rare_pairs(crowded, items, as_set, threshold)
         rare = rare.join(sets, F.col("a") == F.col("node")).join(_side(sets), F.col("b") == F.col("_node"))

@@ -188,6 +188,21 @@ def test_few_pairs_of_unlike_groups_are_compared_and_no_link_is_lost(spark, monk
         assert sum(compared) < 3 * len(sets)
 
 
+def test_barely_similar_sets_are_not_compared_in_all_pairs(spark, monkeypatch):
+    # Sets made up for the test: about half of all pairs are similar enough for a link.
+    rng = random.Random(6)
+    core = [rng.getrandbits(60) for _ in range(200)]
+    sets = {i: rng.sample(core, 189) + [rng.getrandbits(60) for _ in range(11)] for i in range(300)}
+    left = []
+    join = similar_sets._links_of_groups
+    monkeypatch.setattr(similar_sets, "_links_of_groups", lambda apart, *rest: left.append(apart.count()) or join(apart, *rest))
+    items = spark.createDataFrame(list(sets.items()), "node long, item array<long>")
+    nodes = items.select("node", F.array(F.lit(1).cast("long")).alias("bands"))
+    found = similar_sets.similar_groups(nodes, lambda wanted: items.join(wanted, "node"), lambda item: item, 0.8)
+    assert {r["node"]: r["component"] for r in found.collect()} == dict.fromkeys(sets, 0)
+    assert sum(left) < 2 * len(sets)
+
+
 def test_columns_of_the_caller_are_kept(spark):
     # Made up for the test: columns named like those that the operators use themselves.
     names = ["size", "target", "taken", "copies", "position", "source_size", "first_id", "node", "lines", "row", "removed_lines"]
